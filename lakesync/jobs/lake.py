@@ -101,7 +101,7 @@ c AS (
 SYNC_ORDERS_SQL = _ORDER_RUNS_SQL + f"""
 SELECT {', '.join(ORDER_COLUMNS)} FROM c
 QUALIFY row_number() OVER (PARTITION BY order_id, order_status
-        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC) = 1
+        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1
     AND Op <> 'D'
 """
 
@@ -128,7 +128,7 @@ c AS (
 SELECT {', '.join(MEMBER_COLUMNS)} FROM c
 WHERE schema_name = 'shop' AND table_name = 'members' AND Op IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY member_id
-        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC) = 1
+        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1
     AND Op <> 'D'
 UNION ALL
 SELECT {', '.join(MEMBER_COLUMNS)} FROM c WHERE schema_name = 'crm' AND table_name = 'members'
@@ -143,18 +143,18 @@ def route_changes(spark: SparkSession, folder: str) -> DataFrame:
 ROUTE_CHANGES_SQL = f"""
 WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
 c AS (
-  SELECT o.schema_name, o.table_name, o.change_seq, o.Op, CAST(o.order_id AS VARCHAR) AS record_key,
+  SELECT o.schema_name, o.table_name, o.change_seq, o.Op, o.file_id, CAST(o.order_id AS VARCHAR) AS record_key,
          nullif(o.order_status, '') AS partition_value,
          {change_time_sql('o.update_ts_dms')} AS ts, r.run_at
   FROM order_changes o JOIN runs r USING (file_id)
   UNION ALL
-  SELECT m.schema_name, m.table_name, m.change_seq, m.Op, CAST(m.member_id AS VARCHAR), NULL,
+  SELECT m.schema_name, m.table_name, m.change_seq, m.Op, m.file_id, CAST(m.member_id AS VARCHAR), NULL,
          {change_time_sql('m.update_ts_dms')}, r.run_at
   FROM member_changes m JOIN runs r USING (file_id))
 SELECT schema_name, table_name, change_seq, record_key, partition_value FROM c
 WHERE Op IS NOT NULL AND ((schema_name = 'shop' AND table_name IN ('orders', 'members')))
 QUALIFY row_number() OVER (PARTITION BY schema_name, table_name, record_key, partition_value
-        ORDER BY run_at DESC, (Op = 'D') DESC, ts DESC NULLS LAST, change_seq DESC) = 1 AND Op <> 'D'
+        ORDER BY run_at DESC, (Op = 'D') DESC, ts DESC NULLS LAST, change_seq DESC, file_id DESC) = 1 AND Op <> 'D'
 UNION ALL
 SELECT schema_name, table_name, change_seq, NULL, NULL FROM c
 WHERE schema_name = 'crm' AND table_name = 'members'
@@ -214,7 +214,8 @@ def discover_partitions(spark: SparkSession, folder: str) -> DataFrame:
     Read through the catalog: the data table's partitions are registered and the view
     reads them with the table's current schema.
     """
-    synced_orders(spark, folder)
+    router = synced_orders(spark, folder)
+    router.publish(router.spec("shop", "orders"))
     published = spark.table("`shop`.`orders`")
     return published.groupBy(F.col("order_status").alias("partition_value")).agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -263,10 +264,153 @@ def reprocess_all_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 REPROCESS_ALL_ORDERS_SQL = f"""
 WITH c AS (
-  SELECT order_id, nullif(order_status, '') AS order_status, change_seq, Op,
+  SELECT order_id, nullif(order_status, '') AS order_status, change_seq, Op, file_id,
          {change_time_sql('update_ts_dms')} AS ts
   FROM order_changes WHERE schema_name = 'shop' AND table_name = 'orders' AND Op IS NOT NULL)
 SELECT order_id, order_status, change_seq FROM c
 QUALIFY row_number() OVER (PARTITION BY order_id, order_status
-        ORDER BY (Op = 'D') DESC, ts DESC NULLS LAST, change_seq DESC) = 1 AND Op <> 'D'
+        ORDER BY (Op = 'D') DESC, ts DESC NULLS LAST, change_seq DESC, file_id DESC) = 1 AND Op <> 'D'
+"""
+
+
+def event_time_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """shop.orders by event time across daily runs, deletes kept as tombstones."""
+    from lakesync.plans.storage import VersionedTable
+    from lakesync.plans.sync import TableSpec, deletes_dropped, event_time_run
+
+    def build():
+        source = change_source(spark, folder, "order_changes", ("shop", "orders"))
+        spec = TableSpec("shop", "orders", key="order_id", partition="order_status")
+        table = VersionedTable(spark, new_work_dir(spark, "orders-event-time"), spec.partition)
+        for run_at, files in source.plan():
+            event_time_run(table, source.read(files), spec, run_at, tag=run_at.isoformat())
+        return table
+
+    key = (id(spark), folder, "orders-event-time")
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return deletes_dropped(_BUILT[key].read()).select(*ORDER_COLUMNS)
+
+
+EVENT_TIME_MERGE_SQL = _ORDER_RUNS_SQL + f"""
+SELECT {', '.join(ORDER_COLUMNS)} FROM c
+QUALIFY row_number() OVER (PARTITION BY order_id, order_status
+        ORDER BY update_ts_dms DESC NULLS LAST, change_seq DESC, run_at, file_id) = 1 AND Op <> 'D'
+"""
+
+
+# ---- merge-on-read ---------------------------------------------------------------------
+
+def mor_orders(spark: SparkSession, folder: str):
+    return synced_orders(spark, folder, storage="MoR").tables["shop.orders"]
+
+
+def log_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of every delta commit of merge-on-read shop.orders."""
+    table = mor_orders(spark, folder)
+    runs = table.state().where(F.col("kind") == "delta").select("commit_no", "run_at")
+    return table.delta_log().join(runs, "commit_no").select(
+        "commit_no", "run_at", "order_id", "order_status", "change_seq",
+        F.col("_is_delete").alias("is_delete"))
+
+
+# Delta commit k is the k-th run with shop.orders rows after the first (which loads the base).
+_MOR_RUNS_SQL = f"""
+WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
+all_rows AS (SELECT o.*, r.run_at FROM order_changes o JOIN runs r USING (file_id)
+             WHERE o.schema_name = 'shop' AND o.table_name = 'orders'),
+numbered AS (SELECT run_at, CAST(row_number() OVER (ORDER BY run_at) - 1 AS INTEGER) AS commit_no
+             FROM (SELECT DISTINCT run_at FROM all_rows)),
+c AS (SELECT a.* EXCLUDE (update_ts_dms, order_status), {change_time_sql('a.update_ts_dms')} AS update_ts_dms,
+             nullif(a.order_status, '') AS order_status, n.commit_no
+      FROM all_rows a JOIN numbered n USING (run_at) WHERE a.Op IS NOT NULL),
+base_cut AS (SELECT max(commit_no) // 20 * 20 AS k FROM numbered)
+"""
+
+LOG_CHANGES_SQL = _MOR_RUNS_SQL + """
+SELECT commit_no, run_at, order_id, order_status,
+       CASE WHEN any_d THEN max_seq ELSE change_seq END AS change_seq, any_d AS is_delete
+FROM (SELECT *, bool_or(Op = 'D') OVER w AS any_d, max(change_seq) OVER w AS max_seq FROM c
+      WINDOW w AS (PARTITION BY commit_no, order_id, order_status))
+WHERE commit_no > 0
+QUALIFY row_number() OVER (PARTITION BY commit_no, order_id, order_status
+                           ORDER BY update_ts_dms DESC NULLS LAST, change_seq DESC) = 1
+"""
+
+
+def realtime_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge-on-read shop.orders, real-time view: base merged with pending delta commits."""
+    return mor_orders(spark, folder).realtime().select(*ORDER_COLUMNS)
+
+
+REALTIME_VIEW_SQL = SYNC_ORDERS_SQL
+
+
+def read_optimized_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge-on-read shop.orders, read-optimized view: the base alone."""
+    return mor_orders(spark, folder).read_optimized().select(*ORDER_COLUMNS)
+
+
+READ_OPTIMIZED_VIEW_SQL = _MOR_RUNS_SQL + f"""
+SELECT {', '.join(ORDER_COLUMNS)} FROM c WHERE commit_no <= (SELECT k FROM base_cut)
+QUALIFY row_number() OVER (PARTITION BY order_id, order_status
+        ORDER BY commit_no DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1
+    AND Op <> 'D'
+"""
+
+
+def compact(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per compaction of merge-on-read shop.orders: commit, run time, base rows."""
+    return mor_orders(spark, folder).compactions()
+
+
+COMPACT_SQL = _MOR_RUNS_SQL + """,
+cuts AS (SELECT commit_no AS cut, run_at FROM numbered WHERE commit_no > 0 AND commit_no % 20 = 0),
+states AS (
+  SELECT cuts.cut, cuts.run_at, c.Op FROM cuts JOIN c ON c.commit_no <= cuts.cut
+  QUALIFY row_number() OVER (PARTITION BY cuts.cut, c.order_id, c.order_status
+          ORDER BY c.commit_no DESC, (c.Op = 'D') DESC, c.update_ts_dms DESC NULLS LAST, c.change_seq DESC) = 1)
+SELECT cut AS commit_no, run_at, count(*) FILTER (WHERE Op <> 'D') AS base_rows FROM states GROUP BY cut, run_at
+"""
+
+
+def pending_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merge-on-read keyed table: delta commits, last compaction point, pending commits."""
+    router = synced_lake(spark, folder, storage="MoR")
+    rows = []
+    for name in ("shop.orders", "shop.members"):
+        target = router.tables[name]
+        commits, through = target.counters()
+        db, table = name.split(".")
+        rows.append((db, table, commits, through, commits - (through or 0)))
+    return spark.createDataFrame(rows, "schema_name string, table_name string, delta_commits int, "
+                                       "last_compacted int, pending int")
+
+
+PENDING_COMPACTION_SQL = f"""
+WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
+t AS (SELECT schema_name, table_name, run_at FROM order_changes JOIN runs USING (file_id)
+      UNION ALL SELECT schema_name, table_name, run_at FROM member_changes JOIN runs USING (file_id)),
+d AS (SELECT schema_name, table_name, CAST(count(DISTINCT run_at) - 1 AS INTEGER) AS delta_commits FROM t
+      WHERE schema_name = 'shop' AND table_name IN ('orders', 'members') GROUP BY ALL)
+SELECT schema_name, table_name, delta_commits,
+       CASE WHEN delta_commits >= 20 THEN CAST(delta_commits // 20 * 20 AS INTEGER) END AS last_compacted,
+       CAST(delta_commits - delta_commits // 20 * 20 AS INTEGER) AS pending
+FROM d
 """
+
+
+def route_changes_mor(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge-on-read router: live rows of the rt and ro views of each keyed table."""
+    router = synced_lake(spark, folder, storage="MoR")
+    out = None
+    for name in ("shop.orders", "shop.members"):
+        target = router.tables[name]
+        spec = target.spec
+        part = F.col(spec.partition).cast("string") if spec.partition else F.lit(None).cast("string")
+        for view, df in (("rt", target.realtime()), ("ro", target.read_optimized())):
+            rows = df.select(F.lit(view).alias("view"), F.lit(spec.database).alias("schema_name"),
+                             F.lit(spec.table).alias("table_name"), "change_seq",
+                             F.col(spec.key).cast("string").alias("record_key"), part.alias("partition_value"))
+            out = rows if out is None else out.unionByName(rows)
+    return out

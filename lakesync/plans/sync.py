@@ -82,7 +82,12 @@ def prepare(batch: DataFrame, spec: TableSpec) -> DataFrame:
 def batch_net(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Per identity the batch touches: its winning row image and ``_is_delete``."""
     rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
-    net = net_changes(rows, spec.identity, spec.order(), deletes=spec.deletes)
+    order = spec.order()
+    if "file_id" in rows.columns:
+        # Copies of one change in two files of a batch: the later file wins, as a later
+        # batch would.
+        order = order + [F.col("file_id").desc()]
+    net = net_changes(rows, spec.identity, order, deletes=spec.deletes)
     return strip_envelope(net, spec.drop)
 
 
@@ -261,3 +266,31 @@ class MergeOnReadTable:
 
 def deletes_dropped(df: DataFrame, op: str = "Op") -> DataFrame:
     return df.where(~is_delete(op))
+
+
+def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
+                   run_at: datetime | None = None, tag: str | None = None) -> Version:
+    """Merge a batch into event-time state and publish one version.
+
+    The state keeps one row per identity including deletes (tombstones, with their Op),
+    and a stored row is replaced only by a change that ranks higher, so the state is
+    the same for any split of the changes into batches. Read live rows with
+    :func:`deletes_dropped`.
+    """
+    from lakesync.operators import event_time_state
+
+    rows = prepare(batch, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
+    arrival = "file_id" if "file_id" in rows.columns else None
+    rows = strip_envelope(rows, tuple(c for c in spec.drop if c not in ("Op", arrival)))
+    touched = touched_values(rows, spec.partition) if spec.partition else None
+    if table.exists():
+        stored = table.read(partitions=touched)
+    else:
+        stored = empty_like(rows.sparkSession, rows.drop(*[c for c in [arrival] if c]).schema)
+    # Copies of one change (equal rank) keep the one that arrived first: stored rows have
+    # no file and sort first, then the smaller file id within a batch.
+    order = spec.order() + ([F.col(arrival).asc_nulls_first()] if arrival else [])
+    state = event_time_state(stored, rows, spec.identity, order)
+    if arrival:
+        state = state.drop(arrival)
+    return table.commit(state, touched, run_at, tag)
