@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.plans.catalog import ensure_databases, register_external
+
+# Raw folders nest files by date (<table>/<yyyy>/<mm>/<dd>/...), so raw tables list
+# their files recursively; JSON files that share a folder are never read as Parquet.
+RAW_TABLE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 from lakesync.session import new_work_dir
 from lakesync.sources.folder import read_table
 from lakesync.sources.schemas import (
@@ -56,7 +60,8 @@ def crawl(spark: SparkSession, file_columns: DataFrame, files: DataFrame, raw_ro
     rows = []
     for (dataset, table), merged in sorted(tables.items()):
         database = f"{dataset}_raw"
-        register_external(spark, database, table, f"{raw_root}/{dataset}/{table}", merged.schema())
+        register_external(spark, database, table, f"{raw_root}/{dataset}/{table}", merged.schema(),
+                          options=RAW_TABLE_OPTIONS)
         for c in spark.catalog.listColumns(f"{database}.{table}"):
             rows.append((database, table, c.name, c.dataType))
     return spark.createDataFrame(rows, "database string, table_name string, column_name string, data_type string")

@@ -26,6 +26,7 @@ from lakesync.functions import is_delete, is_upsert
 from lakesync.operators.ranking import top_per_key
 
 DELETE_FLAG = "_is_delete"
+_ORIGIN = "__lakesync_origin"
 
 
 def identity_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -140,18 +141,22 @@ def replay_runs(changes: DataFrame, keys: Sequence[str], run: str, order: Sequen
 
 
 def event_time_state(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                     order: Sequence[Column], op: str = "Op") -> DataFrame:
+                     order: Sequence[Column], op: str = "Op", skip_null_op: bool = True) -> DataFrame:
     """Merge a batch into event-time state that keeps deletes as tombstones.
 
     ``stored`` holds one row per identity, deletes included (the tombstones). A batch
     row replaces it only when it ranks higher, so a late, older update never revives a
-    deleted identity. Rows with a NULL Op are not applied. Returns the new state,
+    deleted identity. Rows with a NULL Op are not applied unless ``skip_null_op`` is
+    False (then they write their image like any upsert). Returns the new state,
     tombstones included; filter ``~is_delete`` to read the live rows.
     """
-    incoming = batch.where(F.col(op).isNotNull())
+    incoming = batch.where(F.col(op).isNotNull()) if skip_null_op else batch
     touched = top_per_key(incoming, keys, order)
-    contenders = union_rows(semi_join(stored, touched, keys), touched)
-    return union_rows(anti_join(stored, touched, keys), top_per_key(contenders, keys, order))
+    # On equal rank the stored row stays: it arrived first.
+    held = semi_join(stored, touched, keys).withColumn(_ORIGIN, F.lit(0))
+    contenders = union_rows(held, touched.withColumn(_ORIGIN, F.lit(1)))
+    winners = top_per_key(contenders, keys, [*order, F.col(_ORIGIN).asc()]).drop(_ORIGIN)
+    return union_rows(anti_join(stored, touched, keys), winners)
 
 
 def semi_join(stored: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

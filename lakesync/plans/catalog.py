@@ -48,7 +48,8 @@ def column_ddl(schema: StructType) -> str:
 
 
 def register_external(spark: SparkSession, database: str, table: str, location: str,
-                      schema: StructType, partition_cols: Sequence[str] = ()) -> None:
+                      schema: StructType, partition_cols: Sequence[str] = (),
+                      options: dict[str, str] | None = None) -> None:
     """Create or widen an external Parquet table; its files are never touched.
 
     An existing entry keeps all its columns: new top-level columns are added; when a
@@ -56,23 +57,41 @@ def register_external(spark: SparkSession, database: str, table: str, location:
     """
     name = qualified(database, table)
     ensure_databases(spark, [database])
+    if spark.catalog.tableExists(f"{database}.{table}") and spark.catalog.getTable(
+            f"{database}.{table}").tableType == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(name).schema
         known = {f.name for f in current.fields}
         new = [f for f in schema.fields if f.name not in known]
         changed = [f for f in schema.fields if f.name in known and f.dataType != current[f.name].dataType]
-        if not changed:
+        if not changed and table_location(spark, name) == location.rstrip("/"):
             if new:
                 spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_ddl(StructType(new))})")
             return
+        if not changed:
+            # Same columns elsewhere: keep every registered column, in its place.
+            schema = StructType(list(current.fields) + new)
         spark.sql(f"DROP TABLE {name}")
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet{parts} "
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+    spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet{opts}{parts} "
               f"LOCATION '{location}'")
     if partition_cols:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location a catalog table is registered at."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Location":
+            loc = row[1].rstrip("/")
+            return loc[len("file:"):] if loc.startswith("file:") and not loc.startswith("file://") else loc
+    return None
+
+
 def replace_view(spark: SparkSession, database: str, view: str, select_sql: str) -> None:
     """Point a view at a new definition in one catalog call (readers switch atomically)."""
     ensure_databases(spark, [database])

@@ -269,18 +269,24 @@ def deletes_dropped(df: DataFrame, op: str = "Op") -> DataFrame:
 
 
 def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
-                   run_at: datetime | None = None, tag: str | None = None) -> Version:
+                   run_at: datetime | None = None, tag: str | None = None,
+                   arrival: str | None = "file_id") -> Version:
     """Merge a batch into event-time state and publish one version.
 
     The state keeps one row per identity including deletes (tombstones, with their Op),
     and a stored row is replaced only by a change that ranks higher, so the state is
-    the same for any split of the changes into batches. Read live rows with
-    :func:`deletes_dropped`.
+    the same for any split of the changes into batches. ``arrival`` names a column
+    ordering copies of one change within the batch (earliest first). Rows with a NULL Op
+    are skipped when ``spec.deletes`` is 'last' and applied as upserts when 'ranked'.
+    Read live rows with :func:`deletes_dropped`.
     """
     from lakesync.operators import event_time_state
 
-    rows = prepare(batch, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
-    arrival = "file_id" if "file_id" in rows.columns else None
+    skip_null_op = spec.deletes == "last"
+    rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
+    if skip_null_op:
+        rows = rows.where(F.col("Op").isNotNull())
+    arrival = arrival if arrival in rows.columns else None
     rows = strip_envelope(rows, tuple(c for c in spec.drop if c not in ("Op", arrival)))
     touched = touched_values(rows, spec.partition) if spec.partition else None
     if table.exists():
@@ -290,7 +296,7 @@ def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
     # Copies of one change (equal rank) keep the one that arrived first: stored rows have
     # no file and sort first, then the smaller file id within a batch.
     order = spec.order() + ([F.col(arrival).asc_nulls_first()] if arrival else [])
-    state = event_time_state(stored, rows, spec.identity, order)
+    state = event_time_state(stored, rows, spec.identity, order, skip_null_op=skip_null_op)
     if arrival:
         state = state.drop(arrival)
     return table.commit(state, touched, run_at, tag)
