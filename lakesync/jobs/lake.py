@@ -414,3 +414,12 @@ def route_changes_mor(spark: SparkSession, folder: str) -> DataFrame:
                              F.col(spec.key).cast("string").alias("record_key"), part.alias("partition_value"))
             out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def route_changes_verbatim_first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The router with verbatim first loads: each keyed table's first batch is written as
+    given (delete rows and repeated keys become live rows); later runs upsert and delete."""
+    def make():
+        return Router(spark, routed_source(spark, folder), read_table(spark, folder, "table_configs"),
+                      new_work_dir(spark, "lake-verbatim"), first_load="verbatim")
+    return _built(spark, folder, "lake-verbatim", make).live_rows()

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lakesync.functions import record_key
 from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
 from lakesync.plans.storage import COMMIT, VersionedTable
-from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run
+from lakesync.operators import strip_envelope
+from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
 from lakesync.sources.changes import ChangeSource
 from lakesync.sources.configs import router_configs
 
@@ -74,7 +75,12 @@ def publish(spark: SparkSession, table: VersionedTable, database: str, name: str
 
 @dataclass
 class Router:
-    """Sync every routed table of a raw layer into ``root/<schema>/<table>``."""
+    """Sync every routed table of a raw layer into ``root/<schema>/<table>``.
+
+    ``first_load="rules"`` applies a keyed table's first batch like any other (to an
+    empty table); ``"verbatim"`` writes it as given, deletes and repeated keys included,
+    after which upserts replace every stored row of a key they touch.
+    """
 
     spark: SparkSession
     source: ChangeSource
@@ -82,6 +88,7 @@ class Router:
     root: str
     storage: str = "CoW"
     reprocess: bool = False
+    first_load: str = "rules"
     publish_tables: bool = True
     only: set | None = None
     specs: dict = field(init=False)
@@ -141,6 +148,11 @@ class Router:
             if isinstance(target, MergeOnReadTable):
                 target.write_run(batch, run_at)
                 target.compact(run_at)
+            elif spec.keyed and mode == "bulk_load" and self.first_load == "verbatim":
+                # The first load writes its batch as given: deletes and repeated keys
+                # become rows, as a bulk insert without key lookup does.
+                target.commit(strip_envelope(prepare(batch, spec), spec.drop), None, run_at, tag)
+                target.expire(spec.retain)
             elif spec.keyed:
                 keyed_run(target, batch, spec, run_at, tag)
                 target.expire(spec.retain)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lakesync.functions import blank_to_null
+from lakesync.sources.schemas import merge_types
 
 COMMIT = "_commit"
 
@@ -183,7 +184,8 @@ class VersionedTable:
                tag: str | None = None) -> Version:
         """Publish a new version.
 
-        ``touched=None`` replaces the whole table with ``rows``. Otherwise ``rows`` holds
+        New columns are appended to the table schema and integer columns widen (int to
+        bigint); older files read NULL for columns they lack. ``touched=None`` replaces the whole table with ``rows``. Otherwise ``rows`` holds
         the complete new content of the ``touched`` partition values; partitions not
         listed keep their current files, and a touched partition left with no rows
         disappears from the new version.
@@ -217,8 +219,13 @@ class VersionedTable:
         if old is None:
             fields = list(new.fields)
         else:
+            incoming = {f.name: f.dataType for f in new.fields}
+            fields = []
+            for f in old.fields:
+                wider = merge_types(f.dataType, incoming[f.name]) if f.name in incoming else None
+                fields.append(StructField(f.name, wider, True) if wider is not None else f)
             known = {f.name for f in old.fields}
-            fields = list(old.fields) + [f for f in new.fields if f.name not in known]
+            fields += [f for f in new.fields if f.name not in known]
         if self.partition:
             fields = [StructField(f.name, StringType()) if f.name == self.partition else f for f in fields]
         return StructType(fields)
