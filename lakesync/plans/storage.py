@@ -23,7 +23,7 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -69,6 +69,8 @@ class VersionedTable:
     partition: str | None = None
     _latest: Version | None = field(default=None, init=False, repr=False)
     _loaded: bool = field(default=False, init=False, repr=False)
+    _oldest: int | None = field(default=None, init=False, repr=False)
+    _tags: set | None = field(default=None, init=False, repr=False)
 
     @property
     def data_path(self) -> str:
@@ -130,11 +132,21 @@ class VersionedTable:
                      F.first("tag").alias("tag")))
 
     def oldest_readable(self) -> int:
-        try:
-            got = self.spark.read.parquet(f"{self.location}/_retention").agg(F.max("min_version")).collect()[0][0]
-        except AnalysisException:
-            got = None
-        return got or 0
+        """Oldest version still readable (this writer's own expiries are remembered)."""
+        if self._oldest is None:
+            try:
+                got = (self.spark.read.parquet(f"{self.location}/_retention")
+                       .agg(F.max("min_version")).collect()[0][0])
+            except AnalysisException:
+                got = None
+            self._oldest = got or 0
+        return self._oldest
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a published version carries ``tag`` (a run or micro-batch identity)."""
+        if self._tags is None:
+            self._tags = {r[0] for r in self.history().select("tag").distinct().collect()}
+        return tag in self._tags
 
     def _check_readable(self, number: int) -> None:
         if number < self.oldest_readable():
@@ -199,12 +211,34 @@ class VersionedTable:
         out = f"{self.data_path}/{COMMIT}={commit_no}"
         writer = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in schema.fields])
+        # Rows per partition are counted while writing when the partitions are known in
+        # advance; otherwise they are read back from the new files' footers.
+        known = [] if not self.partition else (list(touched) if touched else None)
+        observation = Observation(f"commit-{commit_no}") if known is not None else None
+        if observation is not None:
+            metrics = [F.count(F.lit(1)).alias("rows")]
+            metrics += [F.count_if(F.col(self.partition).eqNullSafe(F.lit(v))).alias(f"p{i}")
+                        for i, v in enumerate(known)]
+            writer = writer.observe(observation, *metrics)
         if self.partition:
             writer.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(
                 self.partition).parquet(out)
         else:
             writer.write.mode("overwrite").parquet(out)
-        written = self._count_written(schema, commit_no)
+        got = None
+        if observation is not None:
+            try:
+                got = observation.get
+            except Exception:
+                # An input Spark proves empty is optimized away with its metrics.
+                got = None
+        if got:
+            if self.partition:
+                written = [Pair(commit_no, v, got[f"p{i}"]) for i, v in enumerate(known) if got[f"p{i}"] > 0]
+            else:
+                written = [Pair(commit_no, None, got["rows"])] if got["rows"] > 0 else []
+        else:
+            written = self._count_written(schema, commit_no)
         kept: list[Pair] = []
         if current is not None and touched is not None:
             replaced = set(touched)
@@ -213,6 +247,8 @@ class VersionedTable:
         version = Version(number, pairs, schema, run_at, tag)
         self._write_log(version)
         self._latest, self._loaded = version, True
+        if self._tags is not None:
+            self._tags.add(tag)
         return version
 
     def _merged_schema(self, old: StructType | None, new: StructType) -> StructType:
@@ -266,6 +302,7 @@ class VersionedTable:
         if oldest > self.oldest_readable():
             (self.spark.createDataFrame([(oldest,)], "min_version int")
              .write.mode("append").parquet(f"{self.location}/_retention"))
+            self._oldest = oldest
         return oldest
 
     def retained(self, keep: int = 10) -> DataFrame:

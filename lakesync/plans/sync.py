@@ -131,7 +131,7 @@ def append_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
 
 
 def has_tag(table: VersionedTable, tag: str) -> bool:
-    return table.history().where(F.col("tag") == tag).limit(1).count() > 0
+    return table.has_tag(tag)
 
 
 # ---- merge-on-read ---------------------------------------------------------------------
