@@ -19,8 +19,10 @@ from lakesync.sources.changes import RawFileSource
 from lakesync.sources.configs import table_job_entries
 from lakesync.sources.folder import read_table
 
-# Ranking of rating changes: ts (NULL last), change_seq, then the later file for copies.
-RATING_ORDER = rank_order(["ts"], ["change_seq"]) + [F.col("file_id").desc()]
+
+def rating_order():
+    """Ranking of rating changes: ts (NULL last), change_seq, then the later file for copies."""
+    return rank_order(["ts"], ["change_seq"]) + [F.col("file_id").desc()]
 
 # The parameter-store entry of the deployed ratings job.
 RATINGS_ENTRY = "etl-processed-personality"
@@ -33,9 +35,9 @@ def apply_changes_ranked(spark: SparkSession, folder: str) -> DataFrame:
     jan = rows_between(spark, folder, "rating_changes", None, FEBRUARY).where(F.col("userid").isNotNull())
     feb = rows_between(spark, folder, "rating_changes", FEBRUARY, MARCH).where(F.col("userid").isNotNull())
     table = VersionedTable(spark, new_work_dir(spark, "ratings"))
-    table.commit(replay(jan, keys, RATING_ORDER), None, tag="first load")
+    table.commit(replay(jan, keys, rating_order()), None, tag="first load")
     stored = table.read()
-    table.commit(apply_changes(stored, feb, keys, RATING_ORDER, deletes="ranked"), None, tag="apply")
+    table.commit(apply_changes(stored, feb, keys, rating_order(), deletes="ranked"), None, tag="apply")
     return table.read().select(*RATING_COLUMNS)
 
 
@@ -66,7 +68,7 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     files = read_table(spark, folder, "raw_files", "file_id", "arrived_at")
     rows = changes_with_runs(read_table(spark, folder, "rating_changes").where(F.col("userid").isNotNull()),
                              files, DAILY)
-    winners = top_per_key(rows, ["userid", "run_at"], RATING_ORDER).select(
+    winners = top_per_key(rows, ["userid", "run_at"], rating_order()).select(
         "userid", "run_at", "change_seq", "ts", "Op")
     w = Window.partitionBy("userid").orderBy("run_at")
     prev = winners.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_op", F.lag("Op").over(w)) \

@@ -35,9 +35,11 @@ from lakesync.sources.folder import read_table
 FEBRUARY_8 = datetime(2026, 2, 8, tzinfo=timezone.utc)
 MARCH = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
-# Ranking of routed changes: parsed change time (NULL last), then change_seq, then the
-# later file for copies of one change.
-ROUTED_ORDER = rank_order(["update_ts_dms"], ["change_seq"]) + [F.col("file_id").desc()]
+
+def routed_order():
+    """Ranking of routed changes: parsed change time (NULL last), then change_seq, then
+    the later file for copies of one change."""
+    return rank_order(["update_ts_dms"], ["change_seq"]) + [F.col("file_id").desc()]
 
 
 def rows_between(spark: SparkSession, folder: str, table: str, start: datetime | None,
@@ -60,7 +62,7 @@ def typed(df: DataFrame, partition: str | None = None) -> DataFrame:
 
 def first_load_state(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Per identity the top row among non-NULL operations, absent when it is a delete."""
-    return replay(rows.where(F.col("Op").isNotNull()), identity, ROUTED_ORDER)
+    return replay(rows.where(F.col("Op").isNotNull()), identity, routed_order())
 
 
 def _store(spark: SparkSession, purpose: str, state: DataFrame, partition: str | None,
@@ -125,7 +127,7 @@ def _orders_stored(spark, folder, end=FEBRUARY_8):
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert a February batch into shop.members: matching keys replaced, the rest inserted."""
     table, batch = _members_stored(spark, folder)
-    winners = strip_envelope(top_per_key(upserts_of(batch), ["member_id"], ROUTED_ORDER),
+    winners = strip_envelope(top_per_key(upserts_of(batch), ["member_id"], routed_order()),
                              ("db", "table_name", "Op", "file_id"))
     stored = table.read()
     table.commit(union_rows(anti_join(stored, winners, ["member_id"]), winners), None, tag="upsert")
@@ -156,7 +158,7 @@ def upsert_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert a February batch into shop.orders within partitions, rewriting only touched ones."""
     identity = ["order_id", "order_status"]
     table, batch = _orders_stored(spark, folder)
-    winners = strip_envelope(top_per_key(upserts_of(batch), identity, ROUTED_ORDER),
+    winners = strip_envelope(top_per_key(upserts_of(batch), identity, routed_order()),
                              ("db", "table_name", "Op", "file_id"))
     touched = touched_values(winners, "order_status")
     stored = table.read(partitions=touched)
@@ -227,7 +229,7 @@ def apply_changes_deletes_last(spark: SparkSession, folder: str) -> DataFrame:
     changes = batch.where(F.col("Op").isNotNull())
     touched = touched_values(changes, "order_status")
     stored = table.read(partitions=touched)
-    result = strip_envelope(apply_changes(stored, changes, identity, ROUTED_ORDER, deletes="last"),
+    result = strip_envelope(apply_changes(stored, changes, identity, routed_order(), deletes="last"),
                             ("db", "table_name", "Op", "file_id"))
     table.commit(result, touched, tag=f"upserts and deletes; skipped NULL Op rows: {skipped}")
     return table.read().select(*ORDER_COLUMNS)

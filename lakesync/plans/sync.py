@@ -38,6 +38,8 @@ class TableSpec:
     last), then ``tiebreak``. ``rank_is_text`` parses the rank from change-time text.
     ``deletes`` is 'last' (any delete in a batch removes the identity; NULL-Op rows are
     skipped) or 'ranked' (the top row's own Op decides). ``storage`` is 'CoW' or 'MoR'.
+    ``arrival`` names a column ordering files by arrival, used only to choose between
+    copies of one change.
     """
 
     database: str
@@ -49,9 +51,10 @@ class TableSpec:
     rank_is_text: bool = True
     deletes: str = "last"
     storage: str = "CoW"
-    drop: tuple = ENVELOPE_DROP + ("file_id",)
+    drop: tuple = ENVELOPE_DROP + ("file_id", "__arrival")
     retain: int = 10
     compact_after: int = 20
+    arrival: str = "file_id"
 
     @property
     def keyed(self) -> bool:
@@ -83,10 +86,10 @@ def batch_net(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Per identity the batch touches: its winning row image and ``_is_delete``."""
     rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
     order = spec.order()
-    if "file_id" in rows.columns:
+    if spec.arrival in rows.columns:
         # Copies of one change in two files of a batch: the later file wins, as a later
         # batch would.
-        order = order + [F.col("file_id").desc()]
+        order = order + [F.col(spec.arrival).desc()]
     net = net_changes(rows, spec.identity, order, deletes=spec.deletes)
     return strip_envelope(net, spec.drop)
 

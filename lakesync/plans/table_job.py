@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 from lakesync.plans.router import publish
 from lakesync.plans.storage import Version, VersionedTable
 from lakesync.plans.sync import TableSpec, event_time_run, keyed_run
-from lakesync.sources.changes import ChangeSource
+from lakesync.sources.changes import ARRIVAL, ChangeSource
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class TableJob:
         rank_is_text = isinstance(batch.schema[self.entry.rank].dataType, StringType)
         return TableSpec(self.entry.target_database, self.entry.source_table, key=self.entry.key,
                          rank=self.entry.rank, rank_is_text=rank_is_text, deletes="ranked",
-                         drop=("file_id",))
+                         drop=("file_id", ARRIVAL), arrival=ARRIVAL)
 
     def run(self, batch: DataFrame, run_at: datetime | None = None, tag: str | None = None,
             ordering: str = "arrival") -> Version:
@@ -77,9 +77,6 @@ class TableJob:
         applied with ranked deletes (``ordering="event_time"`` keeps tombstones so the
         result does not depend on batch boundaries)."""
         spec = self.spec(batch)
-        if self.entry.worker_count and self.entry.worker_count > 0:
-            # The entry's worker count sizes the shuffle of the merge, keyed by the record key.
-            batch = batch.repartition(max(self.entry.worker_count * 4, 1), F.col(spec.key))
         null_keys = batch.where(F.col(spec.key).isNull()).count()
         self.set_aside.append({"run_at": run_at, "null_keys": null_keys})
         if ordering == "event_time":
@@ -92,7 +89,9 @@ class TableJob:
 
     def run_whole(self, run_at: datetime | None = None) -> Version:
         """The deployed mode: read the whole raw table by its catalog name as one batch."""
-        return self.run(self.spark.table(self.entry.source), run_at, tag="whole table")
+        raw = self.spark.table(self.entry.source)
+        raw = raw.select("*", F.col("_metadata.file_modification_time").alias(ARRIVAL))
+        return self.run(raw, run_at, tag="whole table")
 
     def run_incremental(self, source: ChangeSource, dataset: str, table: str,
                         stop_after: datetime | None = None) -> list[Version]:

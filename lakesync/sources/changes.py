@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from lakesync.plans.runs import Schedule, assign_runs
 
 
+# Column carrying when a raw file became visible (its modification time).
+ARRIVAL = "__arrival"
+
+
 @dataclass
 class ChangeSource:
     """Change rows that carry their file's id, plus the file listing."""
@@ -68,4 +72,4 @@ class RawFileSource(ChangeSource):
         reader = self.listing.sparkSession.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths).select("*", F.col("_metadata.file_modification_time").alias(ARRIVAL))
