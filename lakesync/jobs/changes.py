@@ -245,3 +245,33 @@ SELECT DISTINCT {RUN_AT_SQL} AS run_at, nullif(order_status, '') AS partition_va
 FROM order_changes c JOIN raw_files USING (file_id)
 WHERE c.schema_name = 'shop' AND c.table_name = 'orders' AND c.Op IS NOT NULL
 """
+
+
+def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw change file: its newest change time, when it became visible, and the lag.
+
+    Late files are why arrival order and change order differ; a growing lag is the first
+    sign of a replication task falling behind. Change times are the typed ts for ratings
+    and the parsed update_ts_dms for routed tables (unparseable times are ignored).
+    """
+    ratings = read_table(spark, folder, "rating_changes", "file_id", "ts").select(
+        "file_id", F.col("ts").alias("change_time"))
+    routed = routed_changes(spark, folder).select(
+        "file_id", parse_change_time("update_ts_dms").alias("change_time"))
+    newest = ratings.unionByName(routed).groupBy("file_id").agg(F.max("change_time").alias("newest_change"))
+    files = read_table(spark, folder, "raw_files", "file_id", "dataset", "table_name", "arrived_at")
+    return newest.join(files, "file_id").select(
+        "file_id", "dataset", "table_name", "newest_change", "arrived_at",
+        ((F.unix_micros("arrived_at") - F.unix_micros("newest_change")) / F.lit(1_000_000))
+        .cast("double").alias("lag_seconds"))
+
+
+FILE_ARRIVAL_LAG_SQL = f"""
+WITH c AS (SELECT file_id, ts AS change_time FROM rating_changes
+           UNION ALL SELECT file_id, {change_time_sql('update_ts_dms')} FROM order_changes
+           UNION ALL SELECT file_id, {change_time_sql('update_ts_dms')} FROM member_changes),
+n AS (SELECT file_id, max(change_time) AS newest_change FROM c GROUP BY file_id)
+SELECT file_id, dataset, table_name, newest_change, arrived_at,
+       CAST((epoch_us(arrived_at) - epoch_us(newest_change)) / 1000000.0 AS DOUBLE) AS lag_seconds
+FROM n JOIN raw_files USING (file_id)
+"""

@@ -17,9 +17,11 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lakesync.functions import record_key
 from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
+from lakesync.plans.catchup import catch_up_append, catch_up_keyed
 from lakesync.plans.storage import COMMIT, VersionedTable
 from lakesync.operators import strip_envelope
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
@@ -61,7 +63,6 @@ def publish(spark: SparkSession, table: VersionedTable, database: str, name: str
     v = table.version()
     if v is None:
         return
-    from pyspark.sql.types import IntegerType, StructField, StructType
     fields = [f for f in v.schema.fields if f.name != table.partition]
     fields.append(StructField(COMMIT, IntegerType()))
     parts = [COMMIT]
@@ -173,17 +174,73 @@ class Router:
         else:
             publish(self.spark, target, spec.database, spec.table)
 
-    def run_all(self, until: datetime | None = None) -> list[dict]:
-        """Every pending run in order (all runs so far each time when ``reprocess``)."""
-        plan = self.source.plan()
+    def run_all(self, until: datetime | None = None, catch_up: bool = True) -> list[dict]:
+        """Every pending run in order (all runs so far each time when ``reprocess``).
+
+        With ``catch_up`` the pending runs of each copy-on-write or append table are
+        applied together (:mod:`lakesync.plans.catchup`): the same versions, one per run,
+        in a few Spark jobs instead of a few per run.
+        """
+        plan = [(r, f) for r, f in self.source.plan() if until is None or r <= until]
+        if catch_up and not self.reprocess and len(plan) > 1 and hasattr(self.source, "read_with_runs"):
+            self.catch_up(plan)
+            return self.report
         seen: list = []
         for run_at, files in plan:
-            if until is not None and run_at > until:
-                break
             seen.extend(files)
             self.run_once(run_at, list(seen) if self.reprocess else files)
         return self.report
 
+    def catch_up(self, plan: list) -> None:
+        """Apply every pending run of every table, table by table."""
+        files = [f for _, fs in plan for f in fs]
+        rows = self.source.read_with_runs(files)
+        found = rows.select("schema_name", "table_name", "run_at").distinct().collect()
+        by_table: dict[tuple[str, str], list] = {}
+        for r in found:
+            by_table.setdefault((r[0], r[1]), []).append(r[2])
+        ensure_databases(self.spark, [s for s, _ in by_table])
+        for (schema, table), runs in sorted(by_table.items()):
+            if self.only is not None and (schema, table) not in self.only:
+                continue
+            runs = sorted(runs)
+            spec = self.spec(schema, table)
+            if spec == "error" or not (is_safe_name(schema) and is_safe_name(table)):
+                self.report.extend({"run_at": r, "schema_name": schema, "table_name": table, "mode": "rejected"}
+                                   for r in runs)
+                continue
+            target = self.store(spec)
+            last = target.last_run()
+            runs = [r for r in runs if last is None or r > last]
+            if not runs:
+                continue
+            batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
+                               & F.col("run_at").isin(runs))
+            if isinstance(target, MergeOnReadTable):
+                for run_at in runs:
+                    self.report.append({"run_at": run_at, "schema_name": schema, "table_name": table,
+                                        "mode": self.mode_of(spec)})
+                    target.write_run(batch.where(F.col("run_at") == run_at).drop("run_at"), run_at)
+                    target.compact(run_at)
+            else:
+                modes = ["append"] * len(runs) if not spec.keyed else (
+                    ["upsert_delete"] * len(runs) if target.exists() else ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))
+                tags = [r.isoformat() for r in runs]
+                if spec.keyed and self.first_load == "verbatim" and not target.exists():
+                    first = batch.where(F.col("run_at") == runs[0]).drop("run_at")
+                    target.commit(strip_envelope(prepare(first, spec), spec.drop), None, runs[0], tags[0])
+                    if len(runs) > 1:
+                        catch_up_keyed(target, batch.where(F.col("run_at") != runs[0]), runs[1:], spec, tags[1:])
+                elif spec.keyed:
+                    catch_up_keyed(target, batch, runs, spec, tags)
+                else:
+                    catch_up_append(target, batch, runs, spec, tags)
+                target.expire(spec.retain)
+                self.report.extend({"run_at": r, "schema_name": schema, "table_name": table, "mode": m}
+                                   for r, m in zip(runs, modes))
+            if self.publish_tables:
+                self.publish(spec)
+
     def live_rows(self) -> DataFrame:
         """One row per live row of every synced table: change_seq, record key, partition."""
         out = None
@@ -205,7 +262,6 @@ class Router:
 def replace_view_df(spark: SparkSession, database: str, view: str, target: MergeOnReadTable) -> None:
     """Publish the real-time view of a merge-on-read table: the base view merged with the
     pending delta commits (registered as ``<table>__deltas``), newest commit first."""
-    from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
     base_view = f"`{database}`.`{target.spec.table}_ro`"
     schema = target.base.version().schema
     cols = ", ".join(f"`{c}`" for c in schema.fieldNames())

@@ -21,6 +21,7 @@ from lakesync.operators import (
     DELETE_FLAG,
     ENVELOPE_DROP,
     apply_net,
+    event_time_state,
     net_changes,
     rank_order,
     strip_envelope,
@@ -283,8 +284,6 @@ def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
     are skipped when ``spec.deletes`` is 'last' and applied as upserts when 'ranked'.
     Read live rows with :func:`deletes_dropped`.
     """
-    from lakesync.operators import event_time_state
-
     skip_null_op = spec.deletes == "last"
     rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
     if skip_null_op:

@@ -54,6 +54,11 @@ class ChangeSource:
         """Rows of the given files (the file key column is kept)."""
         return self.rows.where(F.col(self.file_key).isin(list(files)))
 
+    def read_with_runs(self, files: Sequence) -> DataFrame:
+        """Rows of the given files with the ``run_at`` of the run that takes each file."""
+        runs = self.files().select(self.file_key, "run_at")
+        return self.read(files).join(runs, self.file_key)
+
 
 @dataclass
 class RawFileSource(ChangeSource):

@@ -60,3 +60,18 @@ def test_verbatim_first_load_keeps_deletes_and_repeats(spark, sf001):
     router.run_once(first_run, files)
     batch = router.source.read(files).where("schema_name = 'shop' AND table_name = 'orders'")
     assert router.tables["shop.orders"].read().count() == batch.count()
+
+
+def test_catch_up_publishes_the_same_versions_as_sequential_runs(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    sequential = lake.orders_router(spark, folder)
+    sequential.run_all(catch_up=False)
+    together = lake.orders_router(spark, folder)
+    together.run_all(catch_up=True)
+    a, b = sequential.tables["shop.orders"], together.tables["shop.orders"]
+    assert a.version().number == b.version().number
+    for n in range(a.version().number + 1):
+        assert a.version(n).n_rows == b.version(n).n_rows
+        cols = ["order_id", "order_status", "change_seq"]
+        assert rows_of(a.read(n).select(*cols).collect()) == rows_of(b.read(n).select(*cols).collect())
+    assert sequential.report == together.report
