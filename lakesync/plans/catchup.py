@@ -172,3 +172,64 @@ def catch_up_append(table: VersionedTable, changes: DataFrame, runs: list[dateti
     versions = _next_versions(table, schema, runs, {}, counts, base, tags)
     _publish_versions(table, versions)
     return versions
+
+
+def catch_up_merge_on_read(mor, changes: DataFrame, runs: list[datetime]) -> None:
+    """Apply pending runs to a merge-on-read table: the first run ever loads the base, each
+    later run is one delta commit, and a compaction follows every ``compact_after``-th
+    pending commit. Delta commits are written by one job, each compaction writes one base
+    version, and the state entries that publish them all are written last, in one job."""
+    spec = mor.spec
+    spark = changes.sparkSession
+    if not mor.base.exists():
+        first = changes.where(F.col("run_at") == F.lit(runs[0]))
+        catch_up_keyed(mor.base, first, runs[:1], spec, ["base"])
+        changes = changes.where(F.col("run_at") != F.lit(runs[0]))
+        runs = runs[1:]
+    if not runs:
+        return
+    commits, through = mor.counters()
+    rows = prepare(changes, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
+    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
+    order = [is_delete("Op").desc(), *spec.order()]
+    if spec.arrival in rows.columns:
+        order.append(F.col(spec.arrival).desc())
+    seq = spec.tiebreak[0]
+    keys = [*spec.identity, RUN]
+    net = top_per_key(rows, keys, order).withColumn(DELETE_FLAG, is_delete("Op"))
+    last = rows.groupBy(*keys).agg(F.max(seq).alias("__last_seq"))
+    match = None
+    for k in keys:
+        c = net[k].eqNullSafe(last[k])
+        match = c if match is None else match & c
+    net = (net.join(last, match, "left").select(*[net[c] for c in net.columns], last["__last_seq"])
+           .withColumn(seq, F.when(F.col(DELETE_FLAG), F.col("__last_seq")).otherwise(F.col(seq)))
+           .drop("__last_seq"))
+    net = strip_envelope(net, spec.drop).persist(StorageLevel.MEMORY_AND_DISK)
+    deltas = net.withColumn("commit_no", (F.col(RUN) + F.lit(commits)).cast("int")).drop(RUN)
+    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("commit_no").parquet(f"{mor.location}/deltas"))
+    numbers = [commits + i + 1 for i in range(len(runs))]
+    written = (spark.read.option("basePath", f"{mor.location}/deltas")
+               .parquet(*[f"{mor.location}/deltas/commit_no={k}" for k in numbers]))
+    sizes = {r[0]: r[1] for r in written.groupBy("commit_no").count().collect()}
+    entries = [("delta", k, runs[i], sizes.get(k, 0), None, None) for i, k in enumerate(numbers)]
+
+    pending_from = through or 0
+    base_version = mor.base.version()
+    for i, k in enumerate(numbers):
+        if k - pending_from < spec.compact_after:
+            continue
+        # Real-time state after commit k: the base, then every net change up to run i+1.
+        upto = net.where(F.col(RUN) <= i + 1)
+        stored = mor.base.read(base_version.number).withColumn(RUN, F.lit(0)).withColumn(DELETE_FLAG, F.lit(False))
+        events = stored.unionByName(upto, allowMissingColumns=True)
+        state = top_per_key(events, spec.identity, [F.col(RUN).desc()]).where(~F.col(DELETE_FLAG))
+        state = state.drop(RUN, DELETE_FLAG)
+        version = mor.base.commit(state, None, runs[i], tag=f"compaction-{k}")
+        entries.append(("compaction", k, runs[i], version.n_rows, version.number, k))
+        pending_from = k
+    net.unpersist()
+    (spark.createDataFrame(entries, "kind string, commit_no int, run_at timestamp, n_entries bigint, "
+                                    "base_version int, compacted_through int")
+     .coalesce(1).write.mode("append").parquet(mor.state_path))

@@ -21,7 +21,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lakesync.functions import record_key
 from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
-from lakesync.plans.catchup import catch_up_append, catch_up_keyed
+from lakesync.plans.catchup import catch_up_append, catch_up_keyed, catch_up_merge_on_read
 from lakesync.plans.storage import COMMIT, VersionedTable
 from lakesync.operators import strip_envelope
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
@@ -217,11 +217,11 @@ class Router:
             batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
                                & F.col("run_at").isin(runs))
             if isinstance(target, MergeOnReadTable):
-                for run_at in runs:
-                    self.report.append({"run_at": run_at, "schema_name": schema, "table_name": table,
-                                        "mode": self.mode_of(spec)})
-                    target.write_run(batch.where(F.col("run_at") == run_at).drop("run_at"), run_at)
-                    target.compact(run_at)
+                modes = ["upsert_delete"] * len(runs) if target.exists() else (
+                    ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))
+                catch_up_merge_on_read(target, batch, runs)
+                self.report.extend({"run_at": r, "schema_name": schema, "table_name": table, "mode": m}
+                                   for r, m in zip(runs, modes))
             else:
                 modes = ["append"] * len(runs) if not spec.keyed else (
                     ["upsert_delete"] * len(runs) if target.exists() else ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))
