@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesync.jobs.common import DAILY, FEBRUARY, change_time_sql
 from lakesync.jobs.lake import MEMBER_COLUMNS, change_source
+from lakesync.plans.catchup import catch_up_append
 from lakesync.plans.router import Router, publish
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec, append_run
@@ -76,14 +77,16 @@ def ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
     source = ChangeSource(lines, listing, DAILY)
     table, spec = _events_table(spark, "page-events")
     quarantine = VersionedTable(spark, new_work_dir(spark, "page-events-quarantine"))
-    for run_at, files in source.plan():
-        tag = run_at.isoformat()
-        if table.exists() and table.last_run() is not None and run_at <= table.last_run():
-            continue
-        classified = classify_lines(source.read(files))
-        quarantine.commit(invalid_lines(classified).select("file_id", "line_no", "reason", "line"), [],
-                          run_at, tag=tag)
-        append_run(table, _with_date(valid_lines(classified)), spec, run_at, tag=tag)
+    last = table.last_run()
+    plan = [(r, f) for r, f in source.plan() if last is None or r > last]
+    if plan:
+        # All pending runs at once: every line classified once, then one commit and one
+        # version per run in the events table and in the quarantine.
+        runs, tags = [r for r, _ in plan], [r.isoformat() for r, _ in plan]
+        classified = classify_lines(source.read_with_runs([f for _, files in plan for f in files]))
+        bad = invalid_lines(classified).select("file_id", "line_no", "reason", "line", "run_at")
+        catch_up_append(quarantine, bad, runs, TableSpec("web", "page_events_quarantine", drop=()), tags)
+        catch_up_append(table, _with_date(valid_lines(classified)), runs, spec, tags)
         publish(spark, table, "web", "page_events")
     return _read_events(table).select(*EVENT_COLUMNS)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from lakesync.jobs.changes import batch_counts
 from lakesync.jobs.common import DAILY, RUN_AT_SQL, change_time_sql
+from lakesync.plans.catchup import catch_up_event_time
 from lakesync.plans.router import Router
 from lakesync.plans.storage import VersionedTable
-from lakesync.plans.sync import TableSpec, deletes_dropped, event_time_run
+from lakesync.plans.sync import TableSpec, deletes_dropped
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import ChangeSource
 from lakesync.sources.folder import read_table
@@ -281,8 +282,10 @@ def event_time_merge(spark: SparkSession, folder: str) -> DataFrame:
         source = change_source(spark, folder, "order_changes", ("shop", "orders"))
         spec = TableSpec("shop", "orders", key="order_id", partition="order_status")
         table = VersionedTable(spark, new_work_dir(spark, "orders-event-time"), spec.partition)
-        for run_at, files in source.plan():
-            event_time_run(table, source.read(files), spec, run_at, tag=run_at.isoformat())
+        plan = source.plan()
+        runs = [r for r, _ in plan]
+        rows = source.read_with_runs([f for _, files in plan for f in files])
+        catch_up_event_time(table, rows, runs, spec, [r.isoformat() for r in runs])
         return table
 
     key = (id(spark), folder, "orders-event-time")

@@ -158,13 +158,16 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
 
 
 def catch_up_append(table: VersionedTable, changes: DataFrame, runs: list[datetime], spec: TableSpec,
-                    tags: list[str]) -> list[Version]:
-    """Append pending runs' rows, one commit and one version per run."""
+                    tags: list[str], keep_run_at: bool = False) -> list[Version]:
+    """Append pending runs' rows, one commit and one version per run (``run_at`` is kept
+    as a column when it is part of the appended data)."""
     spark = changes.sparkSession
     base = table.version()
     first = (base.number + 1) if base else 0
     rows = strip_envelope(prepare(changes, spec), spec.drop)
-    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
+    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at")
+    if not keep_run_at:
+        rows = rows.drop("run_at")
     rows = rows.withColumn(COMMIT, F.col(RUN) + F.lit(first - 1)).drop(RUN)
     payload = StructType([f for f in rows.schema.fields if f.name != COMMIT])
     schema = _table_schema(table, base, payload)
@@ -233,3 +236,77 @@ def catch_up_merge_on_read(mor, changes: DataFrame, runs: list[datetime]) -> Non
     (spark.createDataFrame(entries, "kind string, commit_no int, run_at timestamp, n_entries bigint, "
                                     "base_version int, compacted_through int")
      .coalesce(1).write.mode("append").parquet(mor.state_path))
+
+
+def _better_first_key(order_cols: list[str], arrival: str | None, arrival_is_time: bool = False):
+    """A struct key that is larger for the change that wins under event-time ordering:
+    larger rank (NULL lowest), larger tie-breaks, then earlier arrival (stored rows, with
+    no arrival, first), then stored rows before new ones."""
+    parts = []
+    for c in order_cols:
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    if arrival:
+        value = F.unix_micros(F.col(arrival)) if arrival_is_time else F.col(arrival).cast("long")
+        parts += [F.col(arrival).isNull(), -value]
+    parts.append(-F.col("__origin"))
+    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+
+
+def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[datetime], spec: TableSpec,
+                        tags: list[str], arrival: str | None = "file_id") -> list[Version]:
+    """Apply pending runs to event-time state with tombstones (rules of :func:`event_time_run`).
+
+    Per identity a change becomes the state at its run only if it beats every earlier
+    change and the stored row; those state changes form intervals over runs, joined with
+    the (run, partition) pairs each run touches, as for keyed tables.
+    """
+    spark = changes.sparkSession
+    base = table.version()
+    skip_null_op = spec.deletes == "last"
+    rows = prepare(changes, spec).where(F.col(spec.key).isNotNull())
+    if skip_null_op:
+        rows = rows.where(F.col("Op").isNotNull())
+    arrival = arrival if arrival in rows.columns else None
+    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
+    order = spec.order() + ([F.col(arrival).asc_nulls_first()] if arrival else [])
+    net = top_per_key(rows, [*spec.identity, RUN], order)
+    net = strip_envelope(net, tuple(c for c in spec.drop if c not in ("Op", arrival)))
+    net = net.withColumn("__origin", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
+    payload = StructType([f for f in net.schema.fields if f.name not in (RUN, "__origin", arrival)])
+    schema = _table_schema(table, base, payload)
+
+    if spec.partition:
+        touched: dict[int, set] = {}
+        for r in net.select(RUN, F.col(spec.partition).cast("string")).distinct().collect():
+            touched.setdefault(r[0], set()).add(r[1])
+    else:
+        touched = {r[0]: {None} for r in net.select(RUN).distinct().collect()}
+    all_touched = set().union(*touched.values()) if touched else set()
+
+    events = net
+    if base is not None and all_touched:
+        stored = table.read(partitions=list(all_touched) if spec.partition else None)
+        events = (stored.withColumn(RUN, F.lit(0)).withColumn("__origin", F.lit(0))
+                  .unionByName(net, allowMissingColumns=True))
+    is_time = bool(arrival) and rows.schema[arrival].dataType.typeName() == "timestamp"
+    key = _better_first_key([spec.rank, *spec.tiebreak], arrival, is_time)
+    so_far = Window.partitionBy(*spec.identity).orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
+    changes_of_state = (events.withColumn("__key", key).withColumn("__best", F.max("__key").over(so_far))
+                        .where(F.col("__key") == F.col("__best")).drop("__key", "__best"))
+    later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
+    states = changes_of_state.withColumn(NEXT, F.min(RUN).over(later))
+
+    first = (base.number + 1) if base else 0
+    commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
+    targets = spark.createDataFrame(
+        commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
+                                 StructField("__part", StringType())]))
+    cover = (F.col(RUN) <= F.col("__at")) & (F.col(NEXT).isNull() | (F.col("__at") < F.col(NEXT)))
+    if spec.partition:
+        cover = cover & F.col(spec.partition).cast("string").eqNullSafe(F.col("__part"))
+    out = states.join(F.broadcast(targets), cover)
+    counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
+    net.unpersist()
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags)
+    _publish_versions(table, versions)
+    return versions

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakesync.plans.catchup import catch_up_keyed
 from lakesync.plans.router import publish
 from lakesync.plans.storage import Version, VersionedTable
 from lakesync.plans.sync import TableSpec, event_time_run, keyed_run
@@ -94,18 +95,28 @@ class TableJob:
         return self.run(raw, run_at, tag="whole table")
 
     def run_incremental(self, source: ChangeSource, dataset: str, table: str,
-                        stop_after: datetime | None = None) -> list[Version]:
+                        stop_after: datetime | None = None, catch_up: bool = True) -> list[Version]:
         """Daily runs over newly arrived files; the version log is the bookmark, so a run
-        already published is skipped and a stopped sequence resumes where it ended."""
-        done = []
+        already published is skipped and a stopped sequence resumes where it ended.
+
+        With ``catch_up`` all pending runs are applied together, one version per run
+        (:func:`lakesync.plans.catchup.catch_up_keyed`)."""
         last = self.table.last_run()
-        for run_at, files in source.plan(dataset, table):
-            if last is not None and run_at <= last:
-                continue
-            done.append(self.run(source.read(files), run_at, tag=run_at.isoformat()))
-            if stop_after is not None and run_at >= stop_after:
-                break
-        return done
+        plan = [(r, f) for r, f in source.plan(dataset, table) if last is None or r > last]
+        if stop_after is not None:
+            plan = [(r, f) for r, f in plan if r <= stop_after]
+        if not plan:
+            return []
+        if catch_up and len(plan) > 1:
+            rows = source.read_with_runs([f for _, files in plan for f in files])
+            spec = self.spec(rows)
+            self.set_aside.append({"run_at": None, "null_keys": rows.where(F.col(spec.key).isNull()).count()})
+            runs = [r for r, _ in plan]
+            versions = catch_up_keyed(self.table, rows, runs, spec, [r.isoformat() for r in runs])
+            self.table.expire(self.retain)
+            publish(self.spark, self.table, self.entry.target_database, self.entry.source_table)
+            return versions
+        return [self.run(source.read(files), run_at, tag=run_at.isoformat()) for run_at, files in plan]
 
     def live(self, ordering: str = "arrival") -> DataFrame:
         rows = self.table.read()

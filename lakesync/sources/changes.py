@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.plans.runs import Schedule, assign_runs
+from lakesync.sources.raw import relative_path
 
 
 # Column carrying when a raw file became visible (its modification time).
@@ -77,4 +78,11 @@ class RawFileSource(ChangeSource):
         reader = self.listing.sparkSession.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(*paths).select("*", F.col("_metadata.file_modification_time").alias(ARRIVAL))
+        return reader.parquet(*paths).select(
+            "*", F.col("_metadata.file_modification_time").alias(ARRIVAL),
+            relative_path("_metadata.file_path", self.root).alias("__path"))
+
+    def read_with_runs(self, files: Sequence) -> DataFrame:
+        """Rows of the given files with the ``run_at`` of the run that takes each file."""
+        runs = self.files().select(F.col(self.file_key).alias("__path"), "run_at")
+        return self.read(files).join(runs, "__path").drop("__path")
