@@ -310,3 +310,66 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
     versions = _next_versions(table, schema, runs, touched, counts, base, tags)
     _publish_versions(table, versions)
     return versions
+
+
+def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[datetime], spec: TableSpec,
+                       tags: list[str]) -> list[Version]:
+    """Apply pending runs in reprocess mode, where every run re-applies all files so far.
+
+    After run ``r`` an identity is absent if any of its rows up to ``r`` is a delete, and
+    otherwise holds its best upsert up to ``r`` (rank, sequence, later file); each run
+    rewrites every partition seen so far. States change only when a better upsert or the
+    first delete arrives, so the interval join applies unchanged.
+    """
+    spark = changes.sparkSession
+    base = table.version()
+    rows = prepare(changes, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
+    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
+    order = spec.order() + ([F.col(spec.arrival).desc()] if spec.arrival in rows.columns else [])
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    seen = rows.select(RUN, F.col(spec.partition).cast("string")) if spec.partition else rows.select(RUN)
+    first_seen: dict = {}
+    for r in seen.distinct().collect():
+        part = r[1] if spec.partition else None
+        first_seen[part] = min(first_seen.get(part, r[0]), r[0])
+    touched = {i + 1: {p for p, j in first_seen.items() if j <= i + 1} for i in range(len(runs))}
+
+    deletes = rows.where(is_delete("Op")).groupBy(*spec.identity).agg(F.min(RUN).alias("__gone"))
+    key_cols = []
+    for c in [spec.rank, *spec.tiebreak]:
+        key_cols += [F.col(c).isNotNull(), F.col(c)]
+    if spec.arrival in rows.columns:
+        key_cols.append(F.col(spec.arrival))
+    so_far = Window.partitionBy(*spec.identity).orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(key_cols)])
+    # Keep the arrival column until the key is built; it is not part of the table.
+    ups_keyed = top_per_key(rows.where(~is_delete("Op")), [*spec.identity, RUN], order).withColumn("__key", key)
+    better = (ups_keyed.withColumn("__best", F.max("__key").over(so_far))
+              .where(F.col("__key") == F.col("__best")).drop("__key", "__best"))
+    better = strip_envelope(better, spec.drop)
+    payload = StructType([f for f in better.schema.fields if f.name != RUN])
+    schema = _table_schema(table, base, payload)
+    match = None
+    for k in spec.identity:
+        c = better[k].eqNullSafe(deletes[k])
+        match = c if match is None else match & c
+    states = (better.join(deletes, match, "left").select(*[better[c] for c in better.columns], deletes["__gone"])
+              .where(F.col("__gone").isNull() | (F.col(RUN) < F.col("__gone"))))
+    later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
+    states = states.withColumn(NEXT, F.min(RUN).over(later))
+    states = states.withColumn(NEXT, F.least(F.col(NEXT), F.col("__gone"))).drop("__gone")
+
+    first = (base.number + 1) if base else 0
+    commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
+    targets = spark.createDataFrame(
+        commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
+                                 StructField("__part", StringType())]))
+    cover = (F.col(RUN) <= F.col("__at")) & (F.col(NEXT).isNull() | (F.col("__at") < F.col(NEXT)))
+    if spec.partition:
+        cover = cover & F.col(spec.partition).cast("string").eqNullSafe(F.col("__part"))
+    out = states.join(F.broadcast(targets), cover)
+    counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
+    rows.unpersist()
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags)
+    _publish_versions(table, versions)
+    return versions

@@ -21,7 +21,12 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lakesync.functions import record_key
 from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
-from lakesync.plans.catchup import catch_up_append, catch_up_keyed, catch_up_merge_on_read
+from lakesync.plans.catchup import (
+    catch_up_append,
+    catch_up_keyed,
+    catch_up_merge_on_read,
+    catch_up_reprocess,
+)
 from lakesync.plans.storage import COMMIT, VersionedTable
 from lakesync.operators import strip_envelope
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
@@ -182,7 +187,7 @@ class Router:
         in a few Spark jobs instead of a few per run.
         """
         plan = [(r, f) for r, f in self.source.plan() if until is None or r <= until]
-        if catch_up and not self.reprocess and len(plan) > 1 and hasattr(self.source, "read_with_runs"):
+        if catch_up and len(plan) > 1 and hasattr(self.source, "read_with_runs"):
             self.catch_up(plan)
             return self.report
         seen: list = []
@@ -212,6 +217,10 @@ class Router:
             target = self.store(spec)
             last = target.last_run()
             runs = [r for r in runs if last is None or r > last]
+            if self.reprocess:
+                # Every run re-reads all files so far, including runs with no new rows
+                # for this table.
+                runs = sorted({r for r, _ in plan if last is None or r > last})
             if not runs:
                 continue
             batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
@@ -226,7 +235,14 @@ class Router:
                 modes = ["append"] * len(runs) if not spec.keyed else (
                     ["upsert_delete"] * len(runs) if target.exists() else ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))
                 tags = [r.isoformat() for r in runs]
-                if spec.keyed and self.first_load == "verbatim" and not target.exists():
+                if self.reprocess and spec.keyed:
+                    catch_up_reprocess(target, batch, runs, spec, tags)
+                elif self.reprocess:
+                    # Without bookmarks an append table takes every file again each run.
+                    for i, run_at in enumerate(runs):
+                        append_run(target, batch.where(F.col("run_at") <= run_at).drop("run_at"),
+                                   spec, run_at, tags[i])
+                elif spec.keyed and self.first_load == "verbatim" and not target.exists():
                     first = batch.where(F.col("run_at") == runs[0]).drop("run_at")
                     target.commit(strip_envelope(prepare(first, spec), spec.drop), None, runs[0], tags[0])
                     if len(runs) > 1:

@@ -53,3 +53,16 @@ def test_merge_on_read_with_compactions(spark, data_root):
         rows_of(together.read_optimized().select(*cols).collect())
     log = ["commit_no", "order_id", "order_status", "change_seq", "_is_delete"]
     assert rows_of(one.delta_log().select(*log).collect()) == rows_of(together.delta_log().select(*log).collect())
+
+
+def test_reprocess_versions(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    one = lake.orders_router(spark, folder, reprocess=True)
+    one.run_all(catch_up=False)
+    together = lake.orders_router(spark, folder, reprocess=True)
+    together.run_all(catch_up=True)
+    a, b = one.tables["shop.orders"], together.tables["shop.orders"]
+    assert a.version().number == b.version().number
+    cols = ["order_id", "order_status", "change_seq"]
+    for n in range(a.version().number + 1):
+        assert rows_of(a.read(n).select(*cols).collect()) == rows_of(b.read(n).select(*cols).collect())
