@@ -323,8 +323,11 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     """
     spark = changes.sparkSession
     base = table.version()
-    rows = prepare(changes, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
-    rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
+    rows = prepare(changes, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull()
+                                        & (F.col("run_at") <= F.lit(runs[-1])))
+    # Rows of runs published before belong to every pending run's batch: number them 1.
+    rows = (rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at", "left")
+            .withColumn(RUN, F.coalesce(F.col(RUN), F.lit(1))).drop("run_at"))
     order = spec.order() + ([F.col(spec.arrival).desc()] if spec.arrival in rows.columns else [])
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     seen = rows.select(RUN, F.col(spec.partition).cast("string")) if spec.partition else rows.select(RUN)

@@ -14,12 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lakesync.functions import record_key
+from lakesync.operators import strip_envelope
 from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
 from lakesync.plans.catchup import (
     catch_up_append,
@@ -28,11 +28,11 @@ from lakesync.plans.catchup import (
     catch_up_reprocess,
 )
 from lakesync.plans.storage import COMMIT, VersionedTable
-from lakesync.operators import strip_envelope
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
 from lakesync.sources.changes import ChangeSource
 from lakesync.sources.configs import router_configs
 
+
 def table_specs(configs: DataFrame, storage: str = "CoW") -> dict[tuple[str, str], TableSpec | str]:
     """Router config per (schema, table); 'error' for an entry that cannot be used."""
     specs: dict[tuple[str, str], TableSpec | str] = {}
@@ -216,15 +216,16 @@ class Router:
                 continue
             target = self.store(spec)
             last = target.last_run()
-            runs = [r for r in runs if last is None or r > last]
             if self.reprocess:
-                # Every run re-reads all files so far, including runs with no new rows
-                # for this table.
-                runs = sorted({r for r, _ in plan if last is None or r > last})
+                # Every run re-reads all files so far, so from the table's first file on,
+                # each run applies to it, with or without new rows for it.
+                runs = sorted({r for r, _ in plan if r >= runs[0] and (last is None or r > last)})
+            else:
+                runs = [r for r in runs if last is None or r > last]
             if not runs:
                 continue
             batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
-                               & F.col("run_at").isin(runs))
+                               & (F.col("run_at") <= runs[-1]))
             if isinstance(target, MergeOnReadTable):
                 modes = ["upsert_delete"] * len(runs) if target.exists() else (
                     ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))

@@ -66,3 +66,18 @@ def test_reprocess_versions(spark, data_root):
     cols = ["order_id", "order_status", "change_seq"]
     for n in range(a.version().number + 1):
         assert rows_of(a.read(n).select(*cols).collect()) == rows_of(b.read(n).select(*cols).collect())
+
+
+def test_reprocess_resumed_after_a_stop(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    straight = lake.orders_router(spark, folder, reprocess=True)
+    straight.run_all()
+    plan = straight.source.plan()
+    root = new_work_dir(spark, "catchup-test")
+    lake.orders_router(spark, folder, reprocess=True, root=root).run_all(until=plan[2][0])
+    resumed = lake.orders_router(spark, folder, reprocess=True, root=root)
+    resumed.run_all()
+    cols = ["order_id", "order_status", "change_seq"]
+    a, b = straight.tables["shop.orders"], resumed.tables["shop.orders"]
+    assert a.version().number == b.version().number
+    assert rows_of(a.read().select(*cols).collect()) == rows_of(b.read().select(*cols).collect())
