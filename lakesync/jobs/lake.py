@@ -19,6 +19,7 @@ from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec, deletes_dropped
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import ChangeSource
+from lakesync.sources.configs import storage_type
 from lakesync.sources.folder import read_table
 
 ORDER_COLUMNS = ["change_seq", "schema_name", "update_ts_dms", "order_id", "order_status",
@@ -76,8 +77,17 @@ def synced_orders(spark: SparkSession, folder: str, storage: str = "CoW") -> Rou
     return _built(spark, folder, f"orders-{storage}", lambda: orders_router(spark, folder, storage))
 
 
-def synced_lake(spark: SparkSession, folder: str, storage: str = "CoW") -> Router:
-    """The router over both envelope tables (shop.orders, shop.members, crm.members)."""
+def configured_storage(spark: SparkSession, folder: str) -> str:
+    """The router's storage type from the parameter store ('CoW' when absent)."""
+    got = storage_type(read_table(spark, folder, "table_configs")).collect()
+    return got[0][0] if got and got[0][0] in ("CoW", "MoR") else "CoW"
+
+
+def synced_lake(spark: SparkSession, folder: str, storage: str | None = None) -> Router:
+    """The router over both envelope tables (shop.orders, shop.members, crm.members),
+    with the storage type the parameter store names unless one is given."""
+    storage = storage or configured_storage(spark, folder)
+
     def make():
         return Router(spark, routed_source(spark, folder), read_table(spark, folder, "table_configs"),
                       new_work_dir(spark, "lake"), storage=storage)
@@ -171,7 +181,7 @@ def load_mode_per_table(spark: SparkSession, folder: str) -> DataFrame:
     Read from the router's own report of a full sequence of runs, so it is the decision
     actually taken from config and table state.
     """
-    router = synced_lake(spark, folder)
+    router = synced_lake(spark, folder, storage="CoW")
     report = spark.createDataFrame(
         [(r["run_at"], r["schema_name"], r["table_name"], r["mode"]) for r in router.report],
         "run_at timestamp, schema_name string, table_name string, mode string")

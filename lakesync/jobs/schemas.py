@@ -25,10 +25,17 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "file_columns"), files
 
 
-def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Each Parquet raw table's schema merged additively from its files in arrival order."""
+def evolve_schema(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Each Parquet raw table's schema merged additively from its files in arrival order.
+
+    Files whose declared types conflict are written to a report table (``report``, or a
+    fresh folder under the shared root) so they can be rejected.
+    """
     cols, files = _inputs(spark, folder)
-    return merged_columns(spark, merge_file_schemas(cols, files))
+    tables = merge_file_schemas(cols, files)
+    conflicting_files(spark, cols, files, tables).write.mode("overwrite").parquet(
+        report or new_work_dir(spark, "schema-conflicts"))
+    return merged_columns(spark, tables)
 
 
 def schema_conflicts(spark: SparkSession, folder: str) -> DataFrame:
