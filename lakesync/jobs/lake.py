@@ -8,15 +8,17 @@ shared root and returns DataFrames read back from the published versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.jobs.changes import batch_counts
 from lakesync.jobs.common import DAILY, RUN_AT_SQL, change_time_sql
 from lakesync.plans.catchup import catch_up_event_time
-from lakesync.plans.router import Router
+from lakesync.plans.router import Router, table_specs
 from lakesync.plans.storage import VersionedTable
-from lakesync.plans.sync import TableSpec, deletes_dropped
+from lakesync.functions import is_delete
+from lakesync.operators import DELETE_FLAG, top_per_key
+from lakesync.plans.sync import TableSpec, deletes_dropped, prepare
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import ChangeSource
 from lakesync.sources.configs import storage_type
@@ -435,3 +437,59 @@ def route_changes_verbatim_first_load(spark: SparkSession, folder: str) -> DataF
         return Router(spark, routed_source(spark, folder), read_table(spark, folder, "table_configs"),
                       new_work_dir(spark, "lake-verbatim"), first_load="verbatim")
     return _built(spark, folder, "lake-verbatim", make).live_rows()
+
+
+def run_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and keyed routed table: identities inserted, updated and deleted, and
+    deletes of identities that were not stored (which change nothing).
+
+    The stored state before a run is the previous run's net change of the identity, so
+    one window over each identity's runs (at most one row per run) classifies them.
+    """
+    source = routed_source(spark, folder)
+    specs = {k: v for k, v in table_specs(read_table(spark, folder, "table_configs")).items()
+             if isinstance(v, TableSpec) and v.keyed}
+    rows = source.read_with_runs([f for _, files in source.plan() for f in files])
+    out = None
+    for (schema, table), spec in sorted(specs.items()):
+        batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table))
+        net = batch_net_per_run(batch, spec)
+        w = Window.partitionBy(*spec.identity).orderBy("run_at")
+        prev = net.withColumn("stored", F.coalesce(~F.lag(DELETE_FLAG).over(w), F.lit(False)))
+        summary = prev.groupBy("run_at").agg(
+            F.count_if(~F.col(DELETE_FLAG) & ~F.col("stored")).alias("n_inserted"),
+            F.count_if(~F.col(DELETE_FLAG) & F.col("stored")).alias("n_updated"),
+            F.count_if(F.col(DELETE_FLAG) & F.col("stored")).alias("n_deleted"),
+            F.count_if(F.col(DELETE_FLAG) & ~F.col("stored")).alias("n_ignored_deletes"))
+        summary = summary.select("run_at", F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"),
+                                 "n_inserted", "n_updated", "n_deleted", "n_ignored_deletes")
+        out = summary if out is None else out.unionByName(summary)
+    return out
+
+
+def batch_net_per_run(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Net change per identity and run (deletes last), as each run applies it."""
+    rows = prepare(batch, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
+    order = [is_delete("Op").desc(), *spec.order(), F.col("file_id").desc()]
+    top = top_per_key(rows, [*spec.identity, "run_at"], order)
+    return top.select(*spec.identity, "run_at", is_delete("Op").alias(DELETE_FLAG))
+
+
+RUN_CHANGE_SUMMARY_SQL = f"""
+WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
+c AS (SELECT o.schema_name, o.table_name, CAST(o.order_id AS BIGINT) AS k, nullif(o.order_status, '') AS p,
+             o.Op, runs.run_at FROM order_changes o JOIN runs USING (file_id)
+      WHERE o.schema_name = 'shop' AND o.table_name = 'orders' AND o.Op IS NOT NULL
+      UNION ALL
+      SELECT m.schema_name, m.table_name, m.member_id, NULL, m.Op, runs.run_at FROM member_changes m JOIN runs USING (file_id)
+      WHERE m.schema_name = 'shop' AND m.table_name = 'members' AND m.Op IS NOT NULL),
+n AS (SELECT schema_name, table_name, k, p, run_at, bool_or(Op = 'D') AS d FROM c GROUP BY ALL),
+s AS (SELECT *, coalesce(NOT lag(d) OVER (PARTITION BY schema_name, table_name, k, p ORDER BY run_at), false) AS stored
+      FROM n)
+SELECT run_at, schema_name, table_name,
+       count(*) FILTER (WHERE NOT d AND NOT stored) AS n_inserted,
+       count(*) FILTER (WHERE NOT d AND stored) AS n_updated,
+       count(*) FILTER (WHERE d AND stored) AS n_deleted,
+       count(*) FILTER (WHERE d AND NOT stored) AS n_ignored_deletes
+FROM s GROUP BY ALL
+"""
