@@ -35,15 +35,17 @@ def get_session(app_name: str = "lakesync", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for job state, from ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a private folder is made and
-    registered so that ``DataFrame.checkpoint`` and this function agree.
+    When the session names none (a laptop or a test), a private folder is made and set
+    as the context's checkpoint folder, so ``DataFrame.checkpoint`` and this function
+    agree for the rest of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
+        # The context names a per-application subfolder; job state goes beside it.
+        root = current.rsplit("/", 1)[0] if current else None
     if not root:
         root = tempfile.mkdtemp(prefix="lakesync-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

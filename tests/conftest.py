@@ -13,12 +13,13 @@ from lakesync.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="lakesync-tests-")
     session = get_session(
         "lakesync-tests", master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
-              "spark.checkpoint.dir": scratch})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured on this machine: use a private one for the tests.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakesync-tests-"))
     yield session
 
 
