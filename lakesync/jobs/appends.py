@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.jobs.common import DAILY, FEBRUARY, change_time_sql
+from lakesync.jobs.configs import classified_event_lines
 from lakesync.jobs.lake import MEMBER_COLUMNS, change_source
 from lakesync.plans.catchup import catch_up_append
 from lakesync.plans.router import Router, publish
@@ -38,10 +39,6 @@ FROM member_changes WHERE schema_name = 'crm' AND table_name = 'members'
 """
 
 
-def event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return classify_lines(read_table(spark, folder, "web_event_lines"))
-
-
 def _events_table(spark: SparkSession, purpose: str) -> tuple[VersionedTable, TableSpec]:
     spec = TableSpec("web", "page_events", partition="event_date", rank_is_text=False, drop=())
     return VersionedTable(spark, new_work_dir(spark, purpose), spec.partition), spec
@@ -59,7 +56,7 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Valid event lines appended in two writes (January files, then the rest), partitioned
     by event_date; the second write adds rows and partitions without rewriting the first."""
     files = read_table(spark, folder, "raw_files", "file_id", "arrived_at")
-    valid = _with_date(valid_lines(event_lines(spark, folder))).join(files, "file_id")
+    valid = _with_date(valid_lines(classified_event_lines(spark, folder))).join(files, "file_id")
     table, spec = _events_table(spark, "page-events")
     january = F.col("arrived_at") < F.lit(FEBRUARY)
     append_run(table, valid.where(january).drop("arrived_at"), spec, tag="january")

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesync.functions import is_delete
 from lakesync.jobs.changes import batch_counts
 from lakesync.jobs.common import DAILY, RUN_AT_SQL, change_time_sql
+from lakesync.operators import DELETE_FLAG, top_per_key
 from lakesync.plans.catchup import catch_up_event_time
 from lakesync.plans.router import Router, table_specs
 from lakesync.plans.storage import VersionedTable
-from lakesync.functions import is_delete
-from lakesync.operators import DELETE_FLAG, top_per_key
 from lakesync.plans.sync import TableSpec, deletes_dropped, prepare
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import ChangeSource
@@ -54,6 +54,7 @@ def routed_source(spark: SparkSession, folder: str) -> ChangeSource:
 
 def orders_router(spark: SparkSession, folder: str, storage: str = "CoW", reprocess: bool = False,
                   root: str | None = None) -> Router:
+    """A router over the shop/orders folder only (shop.orders, keyed and partitioned)."""
     source = change_source(spark, folder, "order_changes", ("shop", "orders"))
     configs = read_table(spark, folder, "table_configs")
     return Router(spark, source, configs, root or new_work_dir(spark, "orders"), storage=storage,
@@ -76,6 +77,7 @@ def _built(spark: SparkSession, folder: str, kind: str, make) -> Router:
 
 
 def synced_orders(spark: SparkSession, folder: str, storage: str = "CoW") -> Router:
+    """The orders router after every daily run (built once per session and folder)."""
     return _built(spark, folder, f"orders-{storage}", lambda: orders_router(spark, folder, storage))
 
 
@@ -316,6 +318,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id, order_status
 # ---- merge-on-read ---------------------------------------------------------------------
 
 def mor_orders(spark: SparkSession, folder: str):
+    """Merge-on-read shop.orders after every daily run."""
     return synced_orders(spark, folder, storage="MoR").tables["shop.orders"]
 
 
