@@ -75,12 +75,12 @@ def ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
     table, spec = _events_table(spark, "page-events")
     quarantine = VersionedTable(spark, new_work_dir(spark, "page-events-quarantine"))
     last = table.last_run()
-    plan = [(r, f) for r, f in source.plan() if last is None or r > last]
-    if plan:
+    runs = [r for r in source.runs() if last is None or r > last]
+    if runs:
         # All pending runs at once: every line classified once, then one commit and one
         # version per run in the events table and in the quarantine.
-        runs, tags = [r for r, _ in plan], [r.isoformat() for r, _ in plan]
-        classified = classify_lines(source.read_with_runs([f for _, files in plan for f in files]))
+        tags = [r.isoformat() for r in runs]
+        classified = classify_lines(source.read_runs(runs))
         bad = invalid_lines(classified).select("file_id", "line_no", "reason", "line", "run_at")
         catch_up_append(quarantine, bad, runs, TableSpec("web", "page_events_quarantine", drop=()), tags)
         catch_up_append(table, _with_date(valid_lines(classified)), runs, spec, tags)

@@ -216,6 +216,8 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for name, target in sorted(router.tables.items()):
         db, table = name.split(".", 1)
+        # Point the catalog entries at this router's latest versions before reading them.
+        router.publish(router.spec(db, table))
         v = target.version()
         parts = {p.part for p in v.pairs if p.n_rows > 0}
         live = spark.table(f"`{db}`.`{table}`").count()
@@ -296,10 +298,8 @@ def event_time_merge(spark: SparkSession, folder: str) -> DataFrame:
         source = change_source(spark, folder, "order_changes", ("shop", "orders"))
         spec = TableSpec("shop", "orders", key="order_id", partition="order_status")
         table = VersionedTable(spark, new_work_dir(spark, "orders-event-time"), spec.partition)
-        plan = source.plan()
-        runs = [r for r, _ in plan]
-        rows = source.read_with_runs([f for _, files in plan for f in files])
-        catch_up_event_time(table, rows, runs, spec, [r.isoformat() for r in runs])
+        runs = source.runs()
+        catch_up_event_time(table, source.read_runs(runs), runs, spec, [r.isoformat() for r in runs])
         return table
 
     key = (id(spark), folder, "orders-event-time")
@@ -452,7 +452,7 @@ def run_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     source = routed_source(spark, folder)
     specs = {k: v for k, v in table_specs(read_table(spark, folder, "table_configs")).items()
              if isinstance(v, TableSpec) and v.keyed}
-    rows = source.read_with_runs([f for _, files in source.plan() for f in files])
+    rows = source.read_runs(source.runs())
     out = None
     for (schema, table), spec in sorted(specs.items()):
         batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table))

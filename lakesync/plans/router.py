@@ -186,20 +186,21 @@ class Router:
         applied together (:mod:`lakesync.plans.catchup`): the same versions, one per run,
         in a few Spark jobs instead of a few per run.
         """
+        if catch_up and hasattr(self.source, "read_runs"):
+            runs = [r for r in self.source.runs() if until is None or r <= until]
+            if len(runs) > 1:
+                self.catch_up(runs)
+                return self.report
         plan = [(r, f) for r, f in self.source.plan() if until is None or r <= until]
-        if catch_up and len(plan) > 1 and hasattr(self.source, "read_with_runs"):
-            self.catch_up(plan)
-            return self.report
         seen: list = []
         for run_at, files in plan:
             seen.extend(files)
             self.run_once(run_at, list(seen) if self.reprocess else files)
         return self.report
 
-    def catch_up(self, plan: list) -> None:
+    def catch_up(self, all_runs: list) -> None:
         """Apply every pending run of every table, table by table."""
-        files = [f for _, fs in plan for f in fs]
-        rows = self.source.read_with_runs(files)
+        rows = self.source.read_runs(all_runs)
         found = rows.select("schema_name", "table_name", "run_at").distinct().collect()
         by_table: dict[tuple[str, str], list] = {}
         for r in found:
@@ -219,7 +220,7 @@ class Router:
             if self.reprocess:
                 # Every run re-reads all files so far, so from the table's first file on,
                 # each run applies to it, with or without new rows for it.
-                runs = sorted({r for r, _ in plan if r >= runs[0] and (last is None or r > last)})
+                runs = sorted({r for r in all_runs if r >= runs[0] and (last is None or r > last)})
             else:
                 runs = [r for r in runs if last is None or r > last]
             if not runs:

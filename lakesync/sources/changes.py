@@ -60,6 +60,19 @@ class ChangeSource:
         runs = self.files().select(self.file_key, "run_at")
         return self.read(files).join(runs, self.file_key)
 
+    def runs(self) -> list:
+        """The runs that take at least one file, oldest first (one value per run)."""
+        return [r[0] for r in self.files().select("run_at").distinct().orderBy("run_at").collect()]
+
+    def read_runs(self, runs: Sequence) -> DataFrame:
+        """Rows of every file the given runs take, with their ``run_at``.
+
+        The files are found by joining the listing, not by a list on the driver, so a
+        backlog of any number of files costs one join (broadcast when the listing is
+        small enough, sort-merge otherwise)."""
+        taken = self.files().where(F.col("run_at").isin(list(runs))).select(self.file_key, "run_at")
+        return self.rows.join(taken, self.file_key)
+
 
 @dataclass
 class RawFileSource(ChangeSource):
