@@ -12,6 +12,7 @@ from lakesync.functions.expressions import (
     partition_label,
     record_key,
     rank_desc,
+    utc_date,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "partition_label",
     "record_key",
     "rank_desc",
+    "utc_date",
 ]

@@ -26,8 +26,15 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_change_time(c: str | Column) -> Column:
-    """Change time text to a UTC timestamp; NULL for anything unparseable."""
-    return F.try_to_timestamp(_col(c), F.lit(CHANGE_TIME_FORMAT))
+    """Change time text, read as UTC whatever the session time zone, to a timestamp;
+    NULL for anything unparseable."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(CHANGE_TIME_FORMAT + " XX"))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def parse_iso_instant(c: str | Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesync.functions import utc_date
 from lakesync.jobs.common import DAILY, FEBRUARY, change_time_sql
 from lakesync.jobs.configs import classified_event_lines
 from lakesync.jobs.lake import MEMBER_COLUMNS, change_source
@@ -45,7 +46,7 @@ def _events_table(spark: SparkSession, purpose: str) -> tuple[VersionedTable, Ta
 
 
 def _with_date(valid: DataFrame) -> DataFrame:
-    return valid.withColumn("event_date", F.to_date(F.col("ts")))
+    return valid.withColumn("event_date", utc_date("ts"))
 
 
 def _read_events(table: VersionedTable) -> DataFrame:

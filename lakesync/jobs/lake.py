@@ -61,14 +61,19 @@ def orders_router(spark: SparkSession, folder: str, storage: str = "CoW", reproc
                   reprocess=reprocess)
 
 
-# Routers already run in this process, per (session, folder, job): the input folder is
+# Routers already run in this process, per (application, folder, job): the input folder is
 # read-only and published versions never change, so jobs that read the same pipeline's
 # tables share one build.
 _BUILT: dict[tuple, Router] = {}
 
 
+def _session_key(spark: SparkSession) -> str:
+    """Identity of the running Spark application (a new context never reuses it)."""
+    return spark.sparkContext.applicationId
+
+
 def _built(spark: SparkSession, folder: str, kind: str, make) -> Router:
-    key = (id(spark), folder, kind)
+    key = (_session_key(spark), folder, kind)
     if key not in _BUILT:
         router = make()
         router.run_all()
@@ -302,7 +307,7 @@ def event_time_merge(spark: SparkSession, folder: str) -> DataFrame:
         catch_up_event_time(table, source.read_runs(runs), runs, spec, [r.isoformat() for r in runs])
         return table
 
-    key = (id(spark), folder, "orders-event-time")
+    key = (_session_key(spark), folder, "orders-event-time")
     if key not in _BUILT:
         _BUILT[key] = build()
     return deletes_dropped(_BUILT[key].read()).select(*ORDER_COLUMNS)
