@@ -39,3 +39,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(touched_partitions(spark, sf001))
     scans = [line for line in plan.splitlines() if "order_changes" in line and "ReadSchema" in line]
     assert scans and all("items" not in s for s in scans)
+
+
+def test_run_reads_push_the_file_filter_into_the_scan(spark, sf001):
+    from lakesync.jobs.lake import change_source
+    source = change_source(spark, sf001, "order_changes", ("shop", "orders"))
+    run_at, files = source.plan()[0]
+    plan = _plan(source.read(files))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
