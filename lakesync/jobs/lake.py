@@ -501,3 +501,32 @@ SELECT run_at, schema_name, table_name,
        count(*) FILTER (WHERE d AND NOT stored) AS n_ignored_deletes
 FROM s GROUP BY ALL
 """
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state shop.orders identities have held: the change that set it, the run it
+    became current and the run that replaced or deleted it (NULL while current).
+
+    Each run's net change per identity (deletes last) starts a state unless it is a delete;
+    a state ends at the identity's next touching run. One window over each identity's runs
+    (at most one row per run) gives the intervals.
+    """
+    source = change_source(spark, folder, "order_changes", ("shop", "orders"))
+    spec = TableSpec("shop", "orders", key="order_id", partition="order_status")
+    rows = prepare(source.read_runs(source.runs()), spec).where(
+        F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
+    order = [is_delete("Op").desc(), *spec.order(), F.col("file_id").desc()]
+    net = top_per_key(rows, [*spec.identity, "run_at"], order)
+    w = Window.partitionBy(*spec.identity).orderBy("run_at")
+    states = net.withColumn("valid_to", F.lead("run_at").over(w)).where(~is_delete("Op"))
+    return states.select("order_id", "order_status", "change_seq", F.col("run_at").alias("valid_from"),
+                         "valid_to")
+
+
+ORDER_HISTORY_SQL = _ORDER_RUNS_SQL + """
+, n AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY order_id, order_status, run_at
+        ORDER BY (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1)
+SELECT order_id, order_status, change_seq, valid_from, valid_to FROM (
+  SELECT *, run_at AS valid_from, lead(run_at) OVER (PARTITION BY order_id, order_status ORDER BY run_at) AS valid_to
+  FROM n) WHERE Op <> 'D'
+"""

@@ -71,3 +71,10 @@ def test_merge_on_read_views(spark, sf001):
     for (schema, table), r in pend.items():
         if r["last_compacted"] is None:
             assert rows.where(f"view = 'ro' AND table_name = '{table}'").count() > 0
+
+
+def test_open_history_states_are_the_current_table(spark, sf001):
+    history = lake.order_history(spark, sf001).where("valid_to IS NULL")
+    current = lake.sync_orders(spark, sf001)
+    cols = ["order_id", "order_status", "change_seq"]
+    assert rows_of(history.select(*cols).collect()) == rows_of(current.select(*cols).collect())
