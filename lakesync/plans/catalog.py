@@ -49,7 +49,7 @@ def column_ddl(schema: StructType) -> str:
 
 def register_external(spark: SparkSession, database: str, table: str, location: str,
                       schema: StructType, partition_cols: Sequence[str] = (),
-                      options: dict[str, str] | None = None) -> None:
+                      options: dict[str, str] | None = None, recover: bool = True) -> None:
     """Create or widen an external Parquet table; its files are never touched.
 
     An existing entry keeps all its columns: new top-level columns are added; when a
@@ -79,10 +79,30 @@ def register_external(spark: SparkSession, database: str, table: str, location:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet{opts}{parts} "
               f"LOCATION '{location}'")
-    if partition_cols:
+    if partition_cols and recover:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def sql_literal(value) -> str:
+    """A SQL literal for a partition value read from the data (quotes escaped)."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def add_partitions(spark: SparkSession, database: str, table: str, specs: list[dict]) -> None:
+    """Register the given partitions (column -> value) if missing: work proportional to
+    the partitions named, not to every folder under the table."""
+    if not specs:
+        return
+    clauses = " ".join(
+        "PARTITION (" + ", ".join(f"{quote(c)}={sql_literal(v)}" for c, v in spec.items()) + ")"
+        for spec in specs)
+    spark.sql(f"ALTER TABLE {qualified(database, table)} ADD IF NOT EXISTS {clauses}")
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The storage location a catalog table is registered at."""
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():

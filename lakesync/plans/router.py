@@ -20,7 +20,14 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from lakesync.functions import record_key
 from lakesync.operators import strip_envelope
-from lakesync.plans.catalog import ensure_databases, is_safe_name, register_external, replace_view
+from lakesync.plans.catalog import (
+    add_partitions,
+    ensure_databases,
+    is_safe_name,
+    register_external,
+    replace_view,
+    sql_literal,
+)
 from lakesync.plans.catchup import (
     catch_up_append,
     catch_up_keyed,
@@ -56,8 +63,7 @@ def data_table_sql(table: VersionedTable, database: str, name: str) -> str:
     for p in v.pairs:
         c = f"`{COMMIT}` = {p.commit}"
         if table.partition:
-            value = "NULL" if p.part is None else "'" + p.part.replace("\\", "\\\\").replace("'", "\\'") + "'"
-            c += f" AND `{table.partition}` <=> {value}"
+            c += f" AND `{table.partition}` <=> {sql_literal(p.part)}"
         conds.append(f"({c})")
     return f"SELECT {cols} FROM `{database}`.`{name}__data` WHERE {' OR '.join(conds)}"
 
@@ -74,8 +80,12 @@ def publish(spark: SparkSession, table: VersionedTable, database: str, name: str
     if table.partition:
         fields.append(v.schema[table.partition])
         parts.append(table.partition)
-    register_external(spark, database, f"{name}__data", table.data_path, StructType(fields), parts)
-    spark.sql(f"ALTER TABLE `{database}`.`{name}__data` RECOVER PARTITIONS")
+    register_external(spark, database, f"{name}__data", table.data_path, StructType(fields), parts,
+                      recover=False)
+    # Only the version's live (commit, partition) pairs are registered.
+    add_partitions(spark, database, f"{name}__data",
+                   [{COMMIT: p.commit, **({table.partition: p.part} if table.partition else {})}
+                    for p in v.pairs])
     replace_view(spark, database, name, data_table_sql(table, database, name))
 
 
@@ -290,8 +300,9 @@ def replace_view_df(spark: SparkSession, database: str, view: str, target: Merge
     deltas = f"{target.spec.table}__deltas"
     delta_schema = StructType(list(schema.fields) + [StructField("_is_delete", BooleanType()),
                                                      StructField("commit_no", IntegerType())])
-    register_external(spark, database, deltas, f"{target.location}/deltas", delta_schema, ["commit_no"])
-    spark.sql(f"ALTER TABLE `{database}`.`{deltas}` RECOVER PARTITIONS")
+    register_external(spark, database, deltas, f"{target.location}/deltas", delta_schema, ["commit_no"],
+                      recover=False)
+    add_partitions(spark, database, deltas, [{"commit_no": k} for k in pending])
     ident = ", ".join(f"`{c}`" for c in target.spec.identity)
     select = (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
               f"ORDER BY commit_no DESC) AS _rn FROM ("

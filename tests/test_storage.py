@@ -71,3 +71,17 @@ def test_schema_grows_and_widens(spark):
     assert schema == {"id": "int", "points": "bigint", "tier": "string"}
     got = sorted((r["id"], r["points"], r["tier"]) for r in t.read().collect())
     assert got == [(1, 10, None), (2, 20, "gold")]
+
+
+def test_published_view_reads_every_partition(spark):
+    from lakesync.plans.router import publish
+    # Made-up partition values chosen to need escaping in SQL and in folder names.
+    rows = [(1, "o'brien"), (2, "a=b"), (3, None), (4, ""), (5, "007"), (6, "back\\slash")]
+    t = _table(spark)
+    t.commit(spark.createDataFrame(rows, "id int, p string"))
+    publish(spark, t, "storage_test", "t")
+    assert sorted(r["id"] for r in spark.table("storage_test.t").collect()) == [1, 2, 3, 4, 5, 6]
+    t.commit(spark.createDataFrame([(7, "a=b")], "id int, p string"), touched=["a=b"])
+    publish(spark, t, "storage_test", "t")
+    got = {r["id"]: r["p"] for r in spark.table("storage_test.t").collect()}
+    assert got == {1: "o'brien", 7: "a=b", 3: None, 4: None, 5: "007", 6: "back\\slash"}
