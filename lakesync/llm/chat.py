@@ -7,6 +7,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from lakesync.session import new_work_dir
 from lakesync.sources.folder import read_table
@@ -14,7 +15,7 @@ from lakesync.sources.folder import read_table
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def rolling_digests(turns: pd.Series) -> pd.Series:
     """SHA-256 digests of a list's beginnings: each covers the one before it and its turn."""
     def digests(rendered) -> list[str]:

@@ -51,10 +51,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``pieces`` is read more than once and should be a written table. Only the number of pieces
     per length is planned on the driver (see ``packing_plan``). Pieces of a length are then
     numbered in blocks, so that a frequent length is spread over many tasks, and each takes
-    the place planned for its number. An empty table stays empty.
+    the place planned for its number. An empty table stays empty, and columns named like a
+    result are replaced.
     """
     taken = {"length", "sequence_id", "offset", "_block", "_rank", "_before", "_place"}
     others = [c for c in pieces.columns if c not in taken]
+    pieces = pieces.select(*others, "length")
     counts = {r["length"]: r["n"] for r in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     runs = plan_runs(counts, capacity)
@@ -98,7 +100,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return (blocked.withColumn("_rank", F.row_number().over(within) - 1)
             .join(totals, ["length", "_block"])
             .withColumn("_place", place("length", F.col("_rank") + F.col("_before")))
-            .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
+            .select(*others, "length", "_place.sequence_id", "_place.offset"))
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ sequences with the lengths they hold.
 1. Large lengths (over a quarter of the capacity, so at most three fit) are sorted and cut
    into groups of equal cardinality; each group is rounded up to its largest length.
 2. The few rounded sizes are packed by a linear programme over all configurations.
-3. Real lengths replace the rounded ones, which leaves extra room.
+3. Real lengths replace the rounded ones; the last of a sequence may use the room they leave.
 4. Large pieces beyond the whole-number part of the solution, then small pieces in
    falling length, go where they fit best.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -119,6 +119,33 @@ class OpenSequences:
         return [run for runs in self.by_room.values() for run in runs]
 
 
+def substitute(sequences: OpenSequences, slots: list[int], copies: int, lengths: list[int],
+               large: dict[int, int]) -> None:
+    """Fill copies of a configuration with real lengths, taking them out of ``large``.
+
+    A slot takes the largest length up to its size, and the last one the largest that fits.
+    """
+    while copies:
+        held, room = [], sequences.capacity
+        for i, slot in enumerate(slots):
+            at = bisect_right(lengths, room if i == len(slots) - 1 else min(slot, room))
+            # A length that earlier slots use up can't be taken once more.
+            while at and held.count(lengths[at - 1]) >= large[lengths[at - 1]]:
+                at -= 1
+            if not at:
+                return
+            held.append(lengths[at - 1])
+            room -= held[-1]
+        same = min(copies, *(large[length] // held.count(length) for length in held))
+        sequences.add(tuple(held), same)
+        copies -= same
+        for length in held:
+            large[length] -= same
+        for length in set(held):
+            if not large[length]:
+                lengths.remove(length)
+
+
 def plan_runs(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> list[Run]:
     """Runs ``(lengths, copies)`` that together hold every counted piece exactly once."""
     sequences = OpenSequences(capacity)
@@ -131,32 +158,12 @@ def plan_runs(counts: dict[int, int], capacity: int, groups: int = GROUPS) -> li
         sizes = np.array([max(g) for g in grouped])
         table = configurations(sizes, capacity)
         amounts = solve(table, np.array([sum(g.values()) for g in grouped], float))
-        for row, amount in amounts.items():
-            copies = int(amount + 1e-6)
-            slots = np.repeat(np.arange(len(sizes)), table[row].astype(int)).tolist()
-            while copies:
-                # Real lengths take the slots, the largest of each group first.
-                held, same = [], copies
-                for slot in set(slots):
-                    if not grouped[slot]:
-                        same = 0
-                        break
-                    largest = max(grouped[slot])
-                    times = slots.count(slot)
-                    fit = min(times, grouped[slot][largest])
-                    same = min(same, grouped[slot][largest] // fit)
-                    held.append((slot, largest, fit))
-                if not same:
-                    break
-                for slot, largest, fit in held:
-                    grouped[slot][largest] -= fit * same
-                    if not grouped[slot][largest]:
-                        del grouped[slot][largest]
-                sequences.add(tuple(n for _, n, fit in held for _ in range(fit)), same)
-                copies -= same
-        for group in grouped:
-            for length, count in group.items():
-                left[length] = left.get(length, 0) + count
+        lengths = sorted(large)
+        # Configurations with the largest sizes first: their pieces fit in the fewest places.
+        for row in sorted(amounts, key=lambda row: table[row].tolist(), reverse=True):
+            slots = sizes[np.repeat(np.arange(len(sizes)), table[row].astype(int))].tolist()
+            substitute(sequences, slots, int(amounts[row] + 1e-6), lengths, large)
+        left |= {length: large[length] for length in lengths}
     for length in sorted(left, reverse=True):
         sequences.best_fit(length, left[length])
     return sequences.runs()
