@@ -10,15 +10,16 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakesync.sources.configs import NAME_PATTERN
+from lakesync.sources.schemas import merge_types
 
 _SAFE = re.compile(NAME_PATTERN)
 
 
 def is_safe_name(name: str | None) -> bool:
-    return bool(name) and _SAFE.match(name) is not None
+    return bool(name) and _SAFE.fullmatch(name) is not None
 
 
 def quote(name: str) -> str:
@@ -62,16 +63,18 @@ def register_external(spark: SparkSession, database: str, table: str, location:
         spark.sql(f"DROP VIEW {name}")
     if spark.catalog.tableExists(f"{database}.{table}"):
         current = spark.table(name).schema
-        known = {f.name for f in current.fields}
-        new = [f for f in schema.fields if f.name not in known]
-        changed = [f for f in schema.fields if f.name in known and f.dataType != current[f.name].dataType]
+        given = {f.name: f.dataType for f in schema.fields}
+        new = [f for f in schema.fields if f.name not in current.fieldNames()]
+        # Registered columns and struct fields stay, and types only get wider.
+        kept = [StructField(f.name, merge_types(f.dataType, given.get(f.name, f.dataType)) or f.dataType)
+                for f in current.fields]
+        changed = [f for f in kept if f.dataType != current[f.name].dataType]
         if not changed and table_location(spark, name) == location.rstrip("/"):
             if new:
                 spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_ddl(StructType(new))})")
             return
-        if not changed:
-            # Same columns elsewhere: keep every registered column, in its place.
-            schema = StructType(list(current.fields) + new)
+        partitions = [f for f in [*kept, *new] if f.name in partition_cols]
+        schema = StructType([f for f in [*kept, *new] if f.name not in partition_cols] + partitions)
         spark.sql(f"DROP TABLE {name}")
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
     opts = ""

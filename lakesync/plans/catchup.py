@@ -50,8 +50,7 @@ def _write_commits(table: VersionedTable, rows: DataFrame, schema: StructType,
     cols = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema.fields]
     out = rows.select(*cols, F.col(COMMIT).cast("int").alias(COMMIT))
-    (out.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table.data_path))
+    out.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(table.data_path)
     if not commits:
         return {}
     written = (table.spark.read.schema(table._file_schema(schema)).option("basePath", table.data_path)
@@ -68,15 +67,15 @@ def _publish_versions(table: VersionedTable, versions: list[Version]) -> None:
         schema_json = json.dumps(v.schema.jsonValue())
         entries = [(v.number, p.commit, p.part, p.n_rows, v.run_at, schema_json, v.tag) for p in v.pairs]
         rows += entries or [(v.number, None, None, 0, v.run_at, schema_json, v.tag)]
-    (table.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table.log_path))
+    (table.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append")
+     .partitionBy("version").parquet(table.log_path))
     table._latest, table._loaded = versions[-1], True
     if table._tags is not None:
         table._tags.update(v.tag for v in versions)
 
 
 def _next_versions(table: VersionedTable, schema: StructType, runs: list[datetime], touched: dict,
-                   counts: dict, base: Version | None, tags: list[str]) -> list[Version]:
+                   counts: dict, base: Version | None, tags: list[str], first_commit: int) -> list[Version]:
     pairs = list(base.pairs) if base else []
     first = (base.number + 1) if base else 0
     versions = []
@@ -87,7 +86,7 @@ def _next_versions(table: VersionedTable, schema: StructType, runs: list[datetim
             kept = pairs
         else:
             kept = [p for p in pairs if p.part not in replaced]
-        new = [Pair(number, part, n) for (c, part), n in counts.items() if c == number and n > 0]
+        new = [Pair(c, part, n) for (c, part), n in counts.items() if c == first_commit + i and n > 0]
         pairs = sorted(kept + new, key=lambda p: (p.part is None, p.part or "", p.commit))
         versions.append(Version(number, pairs, schema, run_at, tags[i]))
     return versions
@@ -141,7 +140,7 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
     later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
     live = events.withColumn(NEXT, F.min(RUN).over(later)).where(~F.col(DELETE_FLAG))
 
-    first = (base.number + 1) if base else 0
+    first = table.next_commit()
     commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
     targets = table.spark.createDataFrame(
         commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
@@ -152,7 +151,7 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
     out = live.join(F.broadcast(targets), cover)
     counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
     net.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags)
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
     _publish_versions(table, versions)
     return versions
 
@@ -163,7 +162,7 @@ def catch_up_append(table: VersionedTable, changes: DataFrame, runs: list[dateti
     as a column when it is part of the appended data)."""
     spark = changes.sparkSession
     base = table.version()
-    first = (base.number + 1) if base else 0
+    first = table.next_commit()
     rows = strip_envelope(prepare(changes, spec), spec.drop)
     rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at")
     if not keep_run_at:
@@ -172,7 +171,7 @@ def catch_up_append(table: VersionedTable, changes: DataFrame, runs: list[dateti
     payload = StructType([f for f in rows.schema.fields if f.name != COMMIT])
     schema = _table_schema(table, base, payload)
     counts = _write_commits(table, rows, schema, [first + i for i in range(len(runs))])
-    versions = _next_versions(table, schema, runs, {}, counts, base, tags)
+    versions = _next_versions(table, schema, runs, {}, counts, base, tags, first)
     _publish_versions(table, versions)
     return versions
 
@@ -296,7 +295,7 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
     later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
     states = changes_of_state.withColumn(NEXT, F.min(RUN).over(later))
 
-    first = (base.number + 1) if base else 0
+    first = table.next_commit()
     commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
     targets = spark.createDataFrame(
         commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
@@ -307,7 +306,7 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
     out = states.join(F.broadcast(targets), cover)
     counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
     net.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags)
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
     _publish_versions(table, versions)
     return versions
 
@@ -362,7 +361,7 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     states = states.withColumn(NEXT, F.min(RUN).over(later))
     states = states.withColumn(NEXT, F.least(F.col(NEXT), F.col("__gone"))).drop("__gone")
 
-    first = (base.number + 1) if base else 0
+    first = table.next_commit()
     commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
     targets = spark.createDataFrame(
         commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
@@ -373,6 +372,6 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     out = states.join(F.broadcast(targets), cover)
     counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
     rows.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags)
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
     _publish_versions(table, versions)
     return versions

@@ -34,6 +34,7 @@ from lakesync.plans.catchup import (
     catch_up_merge_on_read,
     catch_up_reprocess,
 )
+from lakesync.plans.runs import is_due
 from lakesync.plans.storage import COMMIT, VersionedTable
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
 from lakesync.sources.changes import ChangeSource
@@ -189,25 +190,51 @@ class Router:
         else:
             publish(self.spark, target, spec.database, spec.table)
 
-    def run_all(self, until: datetime | None = None, catch_up: bool = True) -> list[dict]:
+    def _bookmark(self) -> VersionedTable | None:
+        """The last run that every table took: its files need not be looked at again."""
+        if self.reprocess or self.only is not None:
+            return None
+        return VersionedTable(self.spark, f"{self.root}/_runs")
+
+    def run_all(self, until: datetime | None = None, catch_up: bool = True,
+                now: datetime | None = None) -> list[dict]:
         """Every pending run in order (all runs so far each time when ``reprocess``).
 
+        A run is taken once its time has come (by ``now``, or the clock): until then files
+        may still arrive for it. Only files of runs after the last complete one are read.
+
         With ``catch_up`` the pending runs of each copy-on-write or append table are
         applied together (:mod:`lakesync.plans.catchup`): the same versions, one per run,
         in a few Spark jobs instead of a few per run.
         """
-        if catch_up and hasattr(self.source, "read_runs"):
-            runs = [r for r in self.source.runs() if until is None or r <= until]
-            if len(runs) > 1:
-                self.catch_up(runs)
-                return self.report
-        plan = [(r, f) for r, f in self.source.plan() if until is None or r <= until]
-        seen: list = []
-        for run_at, files in plan:
-            seen.extend(files)
-            self.run_once(run_at, list(seen) if self.reprocess else files)
+        bookmark = self._bookmark()
+        last = bookmark.last_run() if bookmark else None
+        runs = [r for r in self.source.runs()
+                if (until is None or r <= until) and (last is None or r > last) and is_due(r, now)]
+        if not runs:
+            self._open_tables()
+            return self.report
+        if catch_up:
+            self.catch_up(runs)
+        else:
+            seen: list = []
+            for run_at, files in self.source.plan():
+                seen.extend(files)
+                if run_at in runs:
+                    self.run_once(run_at, list(seen) if self.reprocess else files)
+        self._open_tables()
+        if bookmark:
+            done = self.spark.createDataFrame([(runs[-1],)], "run_at timestamp")
+            bookmark.commit(done, None, runs[-1], runs[-1].isoformat())
         return self.report
 
+    def _open_tables(self) -> None:
+        """Know the configured tables that exist, also those without new files."""
+        for spec in self.specs.values():
+            if isinstance(spec, TableSpec) and (self.only is None or (spec.database, spec.table) in self.only):
+                if spec.name not in self.tables and not self.store(spec).exists():
+                    del self.tables[spec.name]
+
     def catch_up(self, all_runs: list) -> None:
         """Apply every pending run of every table, table by table."""
         rows = self.source.read_runs(all_runs)
@@ -298,7 +325,11 @@ def replace_view_df(spark: SparkSession, database: str, view: str, target: Merge
         replace_view(spark, database, view, f"SELECT {cols} FROM {base_view}")
         return
     deltas = f"{target.spec.table}__deltas"
-    delta_schema = StructType(list(schema.fields) + [StructField("_is_delete", BooleanType()),
+    # Columns that came after the last compaction are NULL in the base.
+    added = [f for f in target.realtime().schema.fields if f.name not in schema.fieldNames()]
+    base_cols = ", ".join([cols, *(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in added)])
+    cols = ", ".join([cols, *(f"`{f.name}`" for f in added)])
+    delta_schema = StructType(list(schema.fields) + added + [StructField("_is_delete", BooleanType()),
                                                      StructField("commit_no", IntegerType())])
     register_external(spark, database, deltas, f"{target.location}/deltas", delta_schema, ["commit_no"],
                       recover=False)
@@ -306,7 +337,7 @@ def replace_view_df(spark: SparkSession, database: str, view: str, target: Merge
     ident = ", ".join(f"`{c}`" for c in target.spec.identity)
     select = (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
               f"ORDER BY commit_no DESC) AS _rn FROM ("
-              f"SELECT {cols}, 0 AS commit_no, false AS _is_delete FROM {base_view} "
+              f"SELECT {base_cols}, 0 AS commit_no, false AS _is_delete FROM {base_view} "
               f"UNION ALL SELECT {cols}, commit_no, _is_delete FROM `{database}`.`{deltas}` "
               f"WHERE commit_no BETWEEN {pending[0]} AND {pending[-1]})) WHERE _rn = 1 AND NOT _is_delete")
     replace_view(spark, database, view, select)

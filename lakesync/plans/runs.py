@@ -58,6 +58,12 @@ def changes_with_runs(changes: DataFrame, files: DataFrame, schedule: Schedule,
     return changes.join(listing, file_key, "inner")
 
 
+def is_due(run_at: datetime, now: datetime | None = None) -> bool:
+    """Whether a run's time has come. A file may still arrive for a run until then, so an
+    earlier start must leave the run to a later one."""
+    return run_at.timestamp() <= (now or datetime.now(timezone.utc)).timestamp()
+
+
 def runs_of(df: DataFrame, run: str = "run_at") -> list:
     """The distinct runs present, oldest first (one value per run: a short list)."""
     return [r[0] for r in df.select(run).distinct().orderBy(run).collect()]

@@ -20,7 +20,6 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +31,11 @@ from lakesync.sources.schemas import merge_types
 
 COMMIT = "_commit"
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist (any other failure is real)."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 LOG_SCHEMA = ("version int, commit int, part string, n_rows bigint, run_at timestamp, "
               "schema_json string, tag string")
 
@@ -86,7 +90,9 @@ class VersionedTable:
         """The version log: one row per live (commit, partition) pair of every version."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _version_from_rows(self, rows) -> Version | None:
@@ -135,9 +141,11 @@ class VersionedTable:
         """Oldest version still readable (this writer's own expiries are remembered)."""
         if self._oldest is None:
             try:
-                got = (self.spark.read.parquet(f"{self.location}/_retention")
+                got = (self.spark.read.schema("min_version int").parquet(f"{self.location}/_retention")
                        .agg(F.max("min_version")).collect()[0][0])
-            except AnalysisException:
+            except AnalysisException as error:
+                if not is_missing(error):
+                    raise
                 got = None
             self._oldest = got or 0
         return self._oldest
@@ -162,13 +170,12 @@ class VersionedTable:
         return StructType(fields)
 
     def _pair_filter(self, pairs: list[Pair]) -> Column:
-        conds = []
-        for p in pairs:
-            c = F.col(COMMIT) == F.lit(p.commit)
-            if self.partition:
-                c = c & F.col(self.partition).eqNullSafe(F.lit(p.part))
-            conds.append(c)
-        return reduce(lambda a, b: a | b, conds)
+        """One flat membership test over partition columns, however many pairs are live."""
+        if not self.partition:
+            return F.col(COMMIT).isin(sorted({p.commit for p in pairs}))
+        # concat_ws leaves out a NULL partition: "3" is its pair, "3=" that of an empty one.
+        return F.concat_ws("=", F.col(COMMIT).cast("string"), F.col(self.partition)).isin(
+            [str(p.commit) if p.part is None else f"{p.commit}={p.part}" for p in pairs])
 
     def read(self, number: int | None = None, partitions: list | None = None) -> DataFrame:
         """Rows of a version, optionally only of some partition values (NULL included)."""
@@ -192,6 +199,18 @@ class VersionedTable:
 
     # ---- writing ---------------------------------------------------------------------
 
+    def next_commit(self) -> int:
+        """A commit number whose folder does not exist yet.
+
+        Every attempt to write gets folders of its own, so what a stopped attempt left
+        behind is never part of a version.
+        """
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.data_path)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return max((int(n.partition("=")[2]) + 1 for n in names if n.startswith(f"{COMMIT}=")), default=0)
+
     def commit(self, rows: DataFrame, touched: list | None = None, run_at: datetime | None = None,
                tag: str | None = None) -> Version:
         """Publish a new version.
@@ -204,7 +223,7 @@ class VersionedTable:
         """
         current = self.version()
         number = 0 if current is None else current.number + 1
-        commit_no = number
+        commit_no = self.next_commit()
         if self.partition:
             rows = rows.withColumn(self.partition, blank_to_null(F.col(self.partition).cast("string")))
         schema = self._merged_schema(current.schema if current else None, rows.schema)
@@ -221,10 +240,9 @@ class VersionedTable:
                         for i, v in enumerate(known)]
             writer = writer.observe(observation, *metrics)
         if self.partition:
-            writer.hint("rebalance", self.partition).write.mode("overwrite").partitionBy(
-                self.partition).parquet(out)
+            writer.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(out)
         else:
-            writer.write.mode("overwrite").parquet(out)
+            writer.write.parquet(out)
         got = None
         if observation is not None:
             try:
@@ -284,7 +302,8 @@ class VersionedTable:
         if not rows:
             rows = [(version.number, None, None, 0, version.run_at, schema_json, version.tag)]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).drop("version").coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/version={version.number}"))
+         # A stopped attempt may have left the folder without a committed file.
+         .write.mode("append").parquet(f"{self.log_path}/version={version.number}"))
 
     # ---- retention -------------------------------------------------------------------
 

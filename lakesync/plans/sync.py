@@ -28,7 +28,7 @@ from lakesync.operators import (
     top_per_key,
 )
 from lakesync.operators.merge import identity_match
-from lakesync.plans.storage import Version, VersionedTable
+from lakesync.plans.storage import Version, VersionedTable, is_missing
 
 
 @dataclass(frozen=True)
@@ -169,7 +169,9 @@ class MergeOnReadTable:
     def state(self) -> DataFrame:
         try:
             return self.spark.read.schema(MOR_STATE_SCHEMA).parquet(self.state_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], MOR_STATE_SCHEMA)
 
     def _append_state(self, row: tuple) -> None:
@@ -225,7 +227,8 @@ class MergeOnReadTable:
         if not commit_nos:
             return None
         paths = [f"{self.location}/deltas/commit_no={k}" for k in commit_nos]
-        return self.spark.read.option("basePath", f"{self.location}/deltas").parquet(*paths)
+        return (self.spark.read.option("basePath", f"{self.location}/deltas")
+                .option("mergeSchema", "true").parquet(*paths))
 
     def delta_log(self) -> DataFrame:
         """Every entry of every delta commit, compacted or not."""
@@ -238,12 +241,14 @@ class MergeOnReadTable:
         return self.base.read()
 
     def realtime(self) -> DataFrame:
-        """The base merged with every pending delta commit, newest commit first."""
+        """The base merged with every pending delta commit, newest commit first.
+
+        Columns that first came with a delta commit are kept, NULL in older rows."""
         base = self.base.read()
         delta = self.deltas(self.pending())
         if delta is None:
             return base
-        cols = base.columns
+        cols = base.columns + [c for c in delta.columns if c not in {*base.columns, "commit_no", DELETE_FLAG}]
         tagged = (base.withColumn("commit_no", F.lit(0)).withColumn(DELETE_FLAG, F.lit(False))
                   .unionByName(delta, allowMissingColumns=True))
         top = top_per_key(tagged, self.spec.identity, [F.col("commit_no").desc()])

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from lakesync.plans.catchup import catch_up_keyed
 from lakesync.plans.router import publish
+from lakesync.plans.runs import is_due
 from lakesync.plans.storage import Version, VersionedTable
 from lakesync.plans.sync import TableSpec, event_time_run, keyed_run
 from lakesync.sources.changes import ARRIVAL, ChangeSource
@@ -95,14 +96,16 @@ class TableJob:
         return self.run(raw, run_at, tag="whole table")
 
     def run_incremental(self, source: ChangeSource, dataset: str, table: str,
-                        stop_after: datetime | None = None, catch_up: bool = True) -> list[Version]:
+                        stop_after: datetime | None = None, catch_up: bool = True,
+                        now: datetime | None = None) -> list[Version]:
         """Daily runs over newly arrived files; the version log is the bookmark, so a run
-        already published is skipped and a stopped sequence resumes where it ended.
+        already published is skipped and a stopped sequence resumes where it ended. Runs
+        after ``now`` (the clock's, if None) wait, as files may still arrive for them.
 
         With ``catch_up`` all pending runs are applied together, one version per run
         (:func:`lakesync.plans.catchup.catch_up_keyed`)."""
         last = self.table.last_run()
-        plan = [(r, f) for r, f in source.plan(dataset, table) if last is None or r > last]
+        plan = [(r, f) for r, f in source.plan(dataset, table) if (last is None or r > last) and is_due(r, now)]
         if stop_after is not None:
             plan = [(r, f) for r, f in plan if r <= stop_after]
         if not plan:
