@@ -19,7 +19,7 @@ LANDMARKS_PER_LANGUAGE = 32
 # A text's set of n-grams (1 to 3 bytes) is kept as this many presence bits.
 GRAM_BITS = 1 << 15
 RIDGE = 1e-2
-BATCH_ROWS = 256
+BATCH_ROWS = 128
 
 
 def gram_presence(text: str) -> np.ndarray:
@@ -86,7 +86,8 @@ def fit(labelled: DataFrame) -> KernelModel:
     # Nyström map: kernel values times the inverse square root of the landmarks' own kernel.
     values, vectors = np.linalg.eigh((landmarks.T @ landmarks).astype(float))
     mapped = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    features = kernel(presence, landmarks) @ mapped
+    features = np.concatenate([kernel(presence[i:i + BATCH_ROWS], landmarks)
+                               for i in range(0, len(presence), BATCH_ROWS)]) @ mapped
     # One language against the rest, each language with the same weight.
     share = (1 / np.bincount(truth))[truth][:, None]
     targets = np.where(truth[:, None] == np.arange(len(languages)), 1.0, 0.0)
