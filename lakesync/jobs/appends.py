@@ -11,10 +11,11 @@ from lakesync.jobs.configs import classified_event_lines
 from lakesync.jobs.lake import MEMBER_COLUMNS, change_source
 from lakesync.plans.catchup import catch_up_append
 from lakesync.plans.router import Router, publish
+from lakesync.plans.runs import is_due
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec, append_run
 from lakesync.session import new_work_dir
-from lakesync.sources.changes import ChangeSource
+from lakesync.sources.changes import ARRIVAL, ChangeSource
 from lakesync.sources.folder import read_table
 from lakesync.sources.json_lines import classify_lines, invalid_lines, valid_lines
 from lakesync.sources.schemas import conflicting_files, merge_file_schemas
@@ -76,12 +77,12 @@ def ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
     table, spec = _events_table(spark, "page-events")
     quarantine = VersionedTable(spark, new_work_dir(spark, "page-events-quarantine"))
     last = table.last_run()
-    runs = [r for r in source.runs() if last is None or r > last]
+    runs = [r for r in source.runs() if (last is None or r > last) and is_due(r)]
     if runs:
         # All pending runs at once: every line classified once, then one commit and one
         # version per run in the events table and in the quarantine.
         tags = [r.isoformat() for r in runs]
-        classified = classify_lines(source.read_runs(runs))
+        classified = classify_lines(source.read_runs(runs).drop(ARRIVAL))
         bad = invalid_lines(classified).select("file_id", "line_no", "reason", "line", "run_at")
         catch_up_append(quarantine, bad, runs, TableSpec("web", "page_events_quarantine", drop=()), tags)
         catch_up_append(table, _with_date(valid_lines(classified)), runs, spec, tags)
@@ -102,7 +103,7 @@ def append_update_catalog(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("dataset") == "crm") & (F.col("table_name") == "members"))
     rejected = conflicting_files(spark, cols, listing, merge_file_schemas(cols, listing))
     work = new_work_dir(spark, "crm-catalog")
-    rejected.write.mode("overwrite").parquet(f"{work}/rejected_files")
+    rejected.write.parquet(f"{work}/rejected_files")
     bad = [r[0] for r in spark.read.parquet(f"{work}/rejected_files").select("file_id").distinct().collect()]
     rows = read_table(spark, folder, "member_changes").where(F.col("schema_name") == "crm")
     source = ChangeSource(rows, listing.where(~F.col("file_id").isin(bad)) if bad else listing, DAILY)

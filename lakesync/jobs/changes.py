@@ -165,7 +165,7 @@ def validate_changes(spark: SparkSession, folder: str, quarantine: str | None =
     target = quarantine or new_work_dir(spark, "quarantine")
     reports = []
     for name, rows in flagged_changes(spark, folder).items():
-        rows.write.mode("overwrite").parquet(f"{target}/{name}")
+        rows.write.parquet(f"{target}/{name}")
         reports.append(spark.read.parquet(f"{target}/{name}").select(
             "source", "change_seq", "file_id", "reason"))
     report = reports[0].unionByName(reports[1]).unionByName(reports[2])

@@ -8,10 +8,12 @@ shared root and returns DataFrames read back from the published versions.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakesync.functions import is_delete
+from lakesync.functions import is_delete, record_key
 from lakesync.jobs.changes import batch_counts
 from lakesync.jobs.common import DAILY, RUN_AT_SQL, change_time_sql
 from lakesync.operators import DELETE_FLAG, top_per_key
@@ -20,7 +22,7 @@ from lakesync.plans.router import Router, table_specs
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec, deletes_dropped, prepare
 from lakesync.session import new_work_dir
-from lakesync.sources.changes import ChangeSource
+from lakesync.sources.changes import ChangeSource, RawLayer
 from lakesync.sources.configs import storage_type
 from lakesync.sources.folder import read_table
 
@@ -112,11 +114,11 @@ def sync_orders(spark: SparkSession, folder: str) -> DataFrame:
 # Final state in closed form: the last run that touches an identity decides it; in that
 # run any delete removes it, otherwise its top upsert is stored.
 _ORDER_RUNS_SQL = f"""
-WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
+WITH runs AS (SELECT file_id, arrived_at, {RUN_AT_SQL} AS run_at FROM raw_files),
 c AS (
   SELECT o.* EXCLUDE (update_ts_dms, order_status),
          {change_time_sql('o.update_ts_dms')} AS update_ts_dms,
-         nullif(o.order_status, '') AS order_status, r.run_at
+         nullif(o.order_status, '') AS order_status, r.arrived_at, r.run_at
   FROM order_changes o JOIN runs r USING (file_id)
   WHERE o.schema_name = 'shop' AND o.table_name = 'orders' AND o.Op IS NOT NULL)
 """
@@ -124,7 +126,7 @@ c AS (
 SYNC_ORDERS_SQL = _ORDER_RUNS_SQL + f"""
 SELECT {', '.join(ORDER_COLUMNS)} FROM c
 QUALIFY row_number() OVER (PARTITION BY order_id, order_status
-        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1
+        ORDER BY run_at DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, arrived_at DESC, file_id DESC) = 1
     AND Op <> 'D'
 """
 
@@ -276,6 +278,83 @@ def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(max(0, newest - 4)).select("order_id", "order_status", "change_seq")
 
 
+def read_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Net changes of shop.orders from the fifth-newest version to the newest, for downstream jobs.
+
+    Partition copies that both versions share are not read. One shuffle by identity compares
+    the rest: each version has at most one row per identity.
+    """
+    table = synced_orders(spark, folder).tables["shop.orders"]
+    newest = table.version()
+    older = table.version(max(0, newest.number - 4))
+    keys = ["order_id", "order_status"]
+    sides = []
+    for version, other in ((older, newest), (newest, older)):
+        own = [p for p in version.pairs if p not in other.pairs]
+        sides.append(table._read_pairs(version.schema, own).select(
+            *keys, "change_seq", F.lit(version is newest).alias("new")))
+    both = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
+        F.max(F.when(F.col("new"), F.col("change_seq"))).alias("change_seq"),
+        F.max(F.when(~F.col("new"), F.col("change_seq"))).alias("previous_change_seq"))
+    change = (F.when(F.col("previous_change_seq").isNull(), "insert")
+              .when(F.col("change_seq").isNull(), "delete").otherwise("update"))
+    return (both.where(~F.col("change_seq").eqNullSafe(F.col("previous_change_seq")))
+            .select(*keys, change.alias("change"), "change_seq", "previous_change_seq"))
+
+
+def free_expired_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What shop.orders keeps on storage once data that only expired versions read is freed."""
+    table = synced_orders(spark, folder).tables["shop.orders"]
+    table.free()
+    return table.copies()
+
+
+def published_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table the router published, read back by its catalog name alone."""
+    out = None
+    for storage, endings in (("CoW", [""]), ("MoR", ["_ro", "_rt"])):
+        router = synced_lake(spark, folder, storage)
+        for name in sorted(router.tables):
+            spec = router.spec(*name.split(".", 1))
+            if storage == "MoR" and not spec.keyed:
+                continue
+            # Other jobs of the session may have published tables of the same name.
+            router.publish(spec)
+            for ending in endings:
+                key = record_key(spec.key) if spec.keyed else F.lit(None).cast("string")
+                part = F.col(spec.partition) if spec.partition else F.lit(None).cast("string")
+                rows = spark.table(f"`{spec.database}`.`{spec.table}{ending}`").select(
+                    F.lit(spec.database).alias("database"), F.lit(spec.table + ending).alias("entry_name"),
+                    "change_seq", key.alias("record_key"), part.alias("partition_value"))
+                out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def route_in_calls(spark: SparkSession, source: ChangeSource | RawLayer, configs: DataFrame, root: str,
+                   calls: list[datetime | None]) -> DataFrame:
+    """Call the router on one target at each of the given times (None: now); list what it did.
+
+    One row per run and changed table: the call that did it, the version it published, the
+    files it took and the table's rows after it.
+    """
+    published: dict[str, int] = {}
+    out = None
+    for number, now in enumerate(calls, 1):
+        router = Router(spark, source, configs, root)
+        router.run_all(now=now)
+        for name, table in sorted(router.tables.items()):
+            database, short = name.split(".", 1)
+            rows = (table.versions().where(F.col("version") > published.get(name, -1))
+                    .where(F.col("version") <= table.version().number)
+                    .select("run_at", F.lit(database).alias("schema_name"), F.lit(short).alias("table_name"),
+                            F.lit(number).alias("call_no"), "version", "live_rows"))
+            published[name] = table.version().number
+            out = rows if out is None else out.unionByName(rows)
+    files = source.changed_tables(source.runs())
+    return out.join(files, ["run_at", "schema_name", "table_name"]).select(
+        "run_at", "schema_name", "table_name", "call_no", "version", "n_files", "live_rows")
+
+
 def reprocess_all_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Router without bookmarks: each run re-applies every file so far; the last run is
     applied a second time to show that repeating a run leaves the table unchanged."""
@@ -316,7 +395,7 @@ def event_time_merge(spark: SparkSession, folder: str) -> DataFrame:
 EVENT_TIME_MERGE_SQL = _ORDER_RUNS_SQL + f"""
 SELECT {', '.join(ORDER_COLUMNS)} FROM c
 QUALIFY row_number() OVER (PARTITION BY order_id, order_status
-        ORDER BY update_ts_dms DESC NULLS LAST, change_seq DESC, run_at, file_id) = 1 AND Op <> 'D'
+        ORDER BY update_ts_dms DESC NULLS LAST, change_seq DESC, arrived_at, file_id) = 1 AND Op <> 'D'
 """
 
 
@@ -338,8 +417,8 @@ def log_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 # Delta commit k is the k-th run with shop.orders rows after the first (which loads the base).
 _MOR_RUNS_SQL = f"""
-WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
-all_rows AS (SELECT o.*, r.run_at FROM order_changes o JOIN runs r USING (file_id)
+WITH runs AS (SELECT file_id, arrived_at, {RUN_AT_SQL} AS run_at FROM raw_files),
+all_rows AS (SELECT o.*, r.arrived_at, r.run_at FROM order_changes o JOIN runs r USING (file_id)
              WHERE o.schema_name = 'shop' AND o.table_name = 'orders'),
 numbered AS (SELECT run_at, CAST(row_number() OVER (ORDER BY run_at) - 1 AS INTEGER) AS commit_no
              FROM (SELECT DISTINCT run_at FROM all_rows)),
@@ -376,7 +455,7 @@ def read_optimized_view(spark: SparkSession, folder: str) -> DataFrame:
 READ_OPTIMIZED_VIEW_SQL = _MOR_RUNS_SQL + f"""
 SELECT {', '.join(ORDER_COLUMNS)} FROM c WHERE commit_no <= (SELECT k FROM base_cut)
 QUALIFY row_number() OVER (PARTITION BY order_id, order_status
-        ORDER BY commit_no DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, file_id DESC) = 1
+        ORDER BY commit_no DESC, (Op = 'D') DESC, update_ts_dms DESC NULLS LAST, change_seq DESC, arrived_at DESC, file_id DESC) = 1
     AND Op <> 'D'
 """
 

@@ -21,8 +21,8 @@ from lakesync.sources.folder import read_table
 
 
 def rating_order():
-    """Ranking of rating changes: ts (NULL last), change_seq, then the later file for copies."""
-    return rank_order(["ts"], ["change_seq"]) + [F.col("file_id").desc()]
+    """Ranking of rating changes: ts (NULL last), change_seq, then the first file for copies."""
+    return rank_order(["ts"], ["change_seq"]) + [F.col("arrived_at"), F.col("file_id")]
 
 # The parameter-store entry of the deployed ratings job.
 RATINGS_ENTRY = "etl-processed-personality"
@@ -32,8 +32,9 @@ def apply_changes_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """February's rating changes applied in one pass onto the January table: per userid
     the top change wins and removes the key when it is a delete."""
     keys = ["userid"]
-    jan = rows_between(spark, folder, "rating_changes", None, FEBRUARY).where(F.col("userid").isNotNull())
-    feb = rows_between(spark, folder, "rating_changes", FEBRUARY, MARCH).where(F.col("userid").isNotNull())
+    files = read_table(spark, folder, "raw_files", "file_id", "arrived_at")
+    jan = rows_between(spark, folder, "rating_changes", None, FEBRUARY).where("userid IS NOT NULL").join(files, "file_id")
+    feb = rows_between(spark, folder, "rating_changes", FEBRUARY, MARCH).where("userid IS NOT NULL").join(files, "file_id")
     table = VersionedTable(spark, new_work_dir(spark, "ratings"))
     table.commit(replay(jan, keys, rating_order()), None, tag="first load")
     stored = table.read()
@@ -42,14 +43,15 @@ def apply_changes_ranked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _RATINGS_CTE = """
-WITH r AS (SELECT * FROM rating_changes WHERE userid IS NOT NULL),
+WITH r AS (SELECT * FROM rating_changes JOIN (SELECT file_id, arrived_at FROM raw_files) USING (file_id)
+           WHERE userid IS NOT NULL),
 jan AS (SELECT * FROM r WHERE file_id IN (SELECT file_id FROM raw_files WHERE arrived_at < TIMESTAMPTZ '2026-02-01 00:00:00+00')),
 feb AS (SELECT * FROM r WHERE file_id IN (SELECT file_id FROM raw_files
         WHERE arrived_at >= TIMESTAMPTZ '2026-02-01 00:00:00+00' AND arrived_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')),
 stored AS (SELECT * FROM jan QUALIFY row_number() OVER (PARTITION BY userid
-           ORDER BY ts DESC NULLS LAST, change_seq DESC, file_id DESC) = 1 AND Op IS DISTINCT FROM 'D'),
+           ORDER BY ts DESC NULLS LAST, change_seq DESC, arrived_at, file_id) = 1 AND Op IS DISTINCT FROM 'D'),
 win AS (SELECT * FROM feb QUALIFY row_number() OVER (PARTITION BY userid
-        ORDER BY ts DESC NULLS LAST, change_seq DESC, file_id DESC) = 1)
+        ORDER BY ts DESC NULLS LAST, change_seq DESC, arrived_at, file_id) = 1)
 """
 
 APPLY_CHANGES_RANKED_SQL = _RATINGS_CTE + f"""
@@ -79,11 +81,11 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATE_CHANGES_SQL = f"""
-WITH runs AS (SELECT file_id, {RUN_AT_SQL} AS run_at FROM raw_files),
+WITH runs AS (SELECT file_id, arrived_at, {RUN_AT_SQL} AS run_at FROM raw_files),
 w AS (SELECT r.userid, runs.run_at, r.change_seq, r.ts, r.Op FROM rating_changes r JOIN runs USING (file_id)
       WHERE r.userid IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY r.userid, runs.run_at
-              ORDER BY r.ts DESC NULLS LAST, r.change_seq DESC, r.file_id DESC) = 1),
+              ORDER BY r.ts DESC NULLS LAST, r.change_seq DESC, arrived_at, r.file_id) = 1),
 p AS (SELECT *, lag(ts) OVER (PARTITION BY userid ORDER BY run_at) AS prev_ts,
              lag(Op) OVER (PARTITION BY userid ORDER BY run_at) AS prev_op,
              lag(1) OVER (PARTITION BY userid ORDER BY run_at) AS has_prev FROM w)
@@ -111,14 +113,20 @@ def ratings_job(spark: SparkSession, configs: DataFrame, processed_root: str) ->
 
 
 def promote_ratings(spark: SparkSession, configs: DataFrame, processed_root: str) -> DataFrame:
-    """Deployed mode: rebuild from the whole raw table read by catalog name; running the
-    job a second time on the same input publishes the same rows again."""
+    """Deployed mode: rebuild from the whole raw table read by catalog name."""
     job = ratings_job(spark, configs, processed_root)
     job.run_whole()
-    job.run_whole()
     return job.live().select(*RATING_COLUMNS)
 
 
+def promote_table(spark: SparkSession, processed_root: str, source_database: str, source_table: str,
+                  datasource: str, key: str, rank: str) -> DataFrame:
+    """The table job with its settings as arguments: one current row per key of a raw table."""
+    job = TableJob(spark, TableJobEntry.of(source_database, source_table, datasource, key, rank), processed_root)
+    job.run_whole()
+    return job.live()
+
+
 def promote_ratings_incremental(spark: SparkSession, configs: DataFrame, listing: DataFrame,
                                 raw_root: str, schema: StructType, processed_root: str,
                                 ordering: str = "arrival") -> DataFrame:

@@ -50,8 +50,9 @@ def column_ddl(schema: StructType) -> str:
 
 def register_external(spark: SparkSession, database: str, table: str, location: str,
                       schema: StructType, partition_cols: Sequence[str] = (),
-                      options: dict[str, str] | None = None, recover: bool = True) -> None:
-    """Create or widen an external Parquet table; its files are never touched.
+                      options: dict[str, str] | None = None, recover: bool = True,
+                      file_format: str = "parquet") -> None:
+    """Create or widen an external table; its files are never touched.
 
     An existing entry keeps all its columns: new top-level columns are added; when a
     nested field is new the entry is re-registered with the merged schema.
@@ -80,7 +81,7 @@ def register_external(spark: SparkSession, database: str, table: str, location:
     opts = ""
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
-    spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING parquet{opts}{parts} "
+    spark.sql(f"CREATE TABLE {name} ({column_ddl(schema)}) USING {file_format}{opts}{parts} "
               f"LOCATION '{location}'")
     if partition_cols and recover:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -95,14 +96,16 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def add_partitions(spark: SparkSession, database: str, table: str, specs: list[dict]) -> None:
-    """Register the given partitions (column -> value) if missing: work proportional to
-    the partitions named, not to every folder under the table."""
+def add_partitions(spark: SparkSession, database: str, table: str, specs: list[dict],
+                   locations: list[str] | None = None) -> None:
+    """Register the given partitions (column -> value) if missing, at their ``locations`` or
+    where their names say: work proportional to the partitions named, not to every folder."""
     if not specs:
         return
+    places = [f" LOCATION {sql_literal(at)}" for at in locations] if locations else [""] * len(specs)
     clauses = " ".join(
-        "PARTITION (" + ", ".join(f"{quote(c)}={sql_literal(v)}" for c, v in spec.items()) + ")"
-        for spec in specs)
+        "PARTITION (" + ", ".join(f"{quote(c)}={sql_literal(v)}" for c, v in spec.items()) + ")" + place
+        for spec, place in zip(specs, places))
     spark.sql(f"ALTER TABLE {qualified(database, table)} ADD IF NOT EXISTS {clauses}")
 
 
@@ -115,6 +118,13 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def drop_entry(spark: SparkSession, database: str, name: str) -> None:
+    """Remove a view or external table from the catalog; its files stay."""
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{database}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {qualified(database, name)}")
+
+
 def replace_view(spark: SparkSession, database: str, view: str, select_sql: str) -> None:
     """Point a view at a new definition in one catalog call (readers switch atomically)."""
     ensure_databases(spark, [database])

@@ -8,31 +8,29 @@ the same versions can be computed declaratively:
 2. each identity's states form intervals over runs: a state written by run ``j`` lasts
    until the next run that touches the identity (a window over the identity's own
    changes, at most one row per run, so a hot key costs no more than its runs);
-3. the content of run ``r``'s commit is, for every partition ``r`` touches, the live
-   states whose interval covers ``r`` -- a join against the list of (run, partition)
-   pairs, which is bounded by runs times partitions and broadcast;
-4. all commits are written by one job partitioned by (commit, partition), counted from
-   the file footers, and the version logs of all runs are written by one more job.
-
-The versions, their files and their row counts are the same as those of the sequential
-runs; only the number of Spark jobs changes. A failure before the log job leaves none of
+3. the content of run ``r``'s commit is, for every partition ``r`` touches, the states
+   whose interval covers ``r``; their number follows from where states begin and end;
+4. only what a version that stays readable holds is written, by one job partitioned by
+   (commit, partition), and the version logs of all runs are written by one more job.
+
+The versions and their row counts are the same as those of the sequential runs; versions
+that expire at once are logged without files. A failure before the log job leaves none of
 the catch-up's versions visible, and a restart redoes them.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakesync.functions import is_delete
 from lakesync.operators import DELETE_FLAG, strip_envelope, top_per_key
 from lakesync.plans.storage import COMMIT, LOG_SCHEMA, Pair, Version, VersionedTable
-from lakesync.plans.sync import TableSpec, prepare
+from lakesync.plans.sync import MOR_STATE_SCHEMA, TableSpec, prepare
 
 RUN = "__run"
 NEXT = "__next"
@@ -43,16 +41,18 @@ def _run_numbers(spark, runs: list[datetime]) -> DataFrame:
     return spark.createDataFrame([(r, i + 1) for i, r in enumerate(runs)], f"run_at timestamp, {RUN} int")
 
 
-def _write_commits(table: VersionedTable, rows: DataFrame, schema: StructType,
-                   commits: list[int]) -> dict[tuple[int, str | None], int]:
-    """Write rows carrying ``_commit`` in one job; return row counts per (commit, partition)."""
+def _write_commits(table: VersionedTable, rows: DataFrame, schema: StructType) -> None:
+    """Write rows carrying ``_commit`` in one job."""
     parts = [COMMIT] + ([table.partition] if table.partition else [])
     cols = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in schema.fields]
     out = rows.select(*cols, F.col(COMMIT).cast("int").alias(COMMIT))
     out.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(table.data_path)
-    if not commits:
-        return {}
+
+
+def _count_commits(table: VersionedTable, schema: StructType,
+                   commits: list[int]) -> dict[tuple[int, str | None], int]:
+    """Rows per (commit, partition), from the footers of the written files."""
     written = (table.spark.read.schema(table._file_schema(schema)).option("basePath", table.data_path)
                .parquet(*[f"{table.data_path}/{COMMIT}={c}" for c in commits]))
     keys = [COMMIT] + ([table.partition] if table.partition else [])
@@ -62,11 +62,7 @@ def _write_commits(table: VersionedTable, rows: DataFrame, schema: StructType,
 
 def _publish_versions(table: VersionedTable, versions: list[Version]) -> None:
     """Write the log entries of several versions in one job (all become visible together)."""
-    rows = []
-    for v in versions:
-        schema_json = json.dumps(v.schema.jsonValue())
-        entries = [(v.number, p.commit, p.part, p.n_rows, v.run_at, schema_json, v.tag) for p in v.pairs]
-        rows += entries or [(v.number, None, None, 0, v.run_at, schema_json, v.tag)]
+    rows = [row for v in versions for row in v.log_rows()]
     (table.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append")
      .partitionBy("version").parquet(table.log_path))
     table._latest, table._loaded = versions[-1], True
@@ -92,6 +88,49 @@ def _next_versions(table: VersionedTable, schema: StructType, runs: list[datetim
     return versions
 
 
+def _write_states(table: VersionedTable, states: DataFrame, schema: StructType, touched: dict[int, set],
+                  runs: list[datetime], spec: TableSpec, base: Version | None, tags: list[str]) -> list[Version]:
+    """Publish one version per run from states that last from ``RUN`` until before ``NEXT``.
+
+    Each run makes a new copy of the partitions it touches. A copy is written only if one of
+    the ``spec.retain`` latest versions reads it: if no later run replaces it before those.
+    """
+    first = table.next_commit()
+    oldest = max(1, len(runs) - spec.retain + 1)
+    part = F.col(spec.partition).cast("string") if spec.partition else F.lit(None).cast("string")
+    ends = F.array(F.struct(F.col(RUN).alias("run"), F.lit(1).alias("n")),
+                   F.struct(F.col(NEXT).alias("run"), F.lit(-1).alias("n")))
+    steps = (states.select(part.alias("part"), F.inline(ends)).where("run IS NOT NULL")
+             .groupBy("part", "run").agg(F.sum("n").alias("n")).collect())
+    growth: dict = {}
+    for part_value, run, n in steps:
+        growth.setdefault(part_value, {})[run] = n
+
+    counts, wanted = {}, {}
+    for value in set().union(*touched.values()):
+        making = sorted(run for run, parts in touched.items() if value in parts)
+        for run, following in zip(making, [*making[1:], len(runs) + 1]):
+            counts[(first + run - 1, value)] = sum(n for at, n in growth.get(value, {}).items() if at <= run)
+            if following > oldest:
+                wanted.setdefault(value, []).append(run)
+    if wanted:
+        if spec.partition:
+            copies = table.spark.createDataFrame(list(wanted.items()), "__part string, __copies array<int>")
+            states = states.join(copies, part.eqNullSafe(F.col("__part")))
+        else:
+            states = states.withColumn("__copies", F.array(*map(F.lit, wanted[None])))
+        lasting = F.filter("__copies", lambda at: (at >= F.col(RUN)) & (F.col(NEXT).isNull() | (at < F.col(NEXT))))
+        _write_commits(table, states.withColumn("__at", F.explode(lasting)).withColumn(
+            COMMIT, F.col("__at") + F.lit(first - 1)), schema)
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
+    for i, version in enumerate(versions[:oldest - 1]):
+        version.stored, version.commit = False, first + i
+    _publish_versions(table, versions)
+    table._made.update(Pair(first + run - 1, value, counts[(first + run - 1, value)])
+                       for value, making in wanted.items() for run in making)
+    return versions
+
+
 def _table_schema(table: VersionedTable, base: Version | None, payload: StructType) -> StructType:
     return table._merged_schema(base.schema if base else None, payload)
 
@@ -109,8 +148,7 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
     rows = prepare(changes, spec).where(F.col(spec.key).isNotNull())
     rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
     order = spec.order()
-    if spec.arrival in rows.columns:
-        order = order + [F.col(spec.arrival).desc()]
+    order = order + spec.copies(rows.columns)
     if spec.deletes == "last":
         rows = rows.where(F.col("Op").isNotNull())
         order = [is_delete("Op").desc(), *order]
@@ -140,19 +178,8 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
     later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
     live = events.withColumn(NEXT, F.min(RUN).over(later)).where(~F.col(DELETE_FLAG))
 
-    first = table.next_commit()
-    commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
-    targets = table.spark.createDataFrame(
-        commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
-                                 StructField("__part", StringType())]))
-    cover = (F.col(RUN) <= F.col("__at")) & (F.col(NEXT).isNull() | (F.col("__at") < F.col(NEXT)))
-    if spec.partition:
-        cover = cover & F.col(spec.partition).cast("string").eqNullSafe(F.col("__part"))
-    out = live.join(F.broadcast(targets), cover)
-    counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
+    versions = _write_states(table, live, schema, touched, runs, spec, base, tags)
     net.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
-    _publish_versions(table, versions)
     return versions
 
 
@@ -170,7 +197,8 @@ def catch_up_append(table: VersionedTable, changes: DataFrame, runs: list[dateti
     rows = rows.withColumn(COMMIT, F.col(RUN) + F.lit(first - 1)).drop(RUN)
     payload = StructType([f for f in rows.schema.fields if f.name != COMMIT])
     schema = _table_schema(table, base, payload)
-    counts = _write_commits(table, rows, schema, [first + i for i in range(len(runs))])
+    _write_commits(table, rows, schema)
+    counts = _count_commits(table, schema, [first + i for i in range(len(runs))])
     versions = _next_versions(table, schema, runs, {}, counts, base, tags, first)
     _publish_versions(table, versions)
     return versions
@@ -193,9 +221,7 @@ def catch_up_merge_on_read(mor, changes: DataFrame, runs: list[datetime]) -> Non
     commits, through = mor.counters()
     rows = prepare(changes, spec).where(F.col(spec.key).isNotNull() & F.col("Op").isNotNull())
     rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
-    order = [is_delete("Op").desc(), *spec.order()]
-    if spec.arrival in rows.columns:
-        order.append(F.col(spec.arrival).desc())
+    order = [is_delete("Op").desc(), *spec.order(), *spec.copies(rows.columns)]
     seq = spec.tiebreak[0]
     keys = [*spec.identity, RUN]
     net = top_per_key(rows, keys, order).withColumn(DELETE_FLAG, is_delete("Op"))
@@ -209,50 +235,44 @@ def catch_up_merge_on_read(mor, changes: DataFrame, runs: list[datetime]) -> Non
            .drop("__last_seq"))
     net = strip_envelope(net, spec.drop).persist(StorageLevel.MEMORY_AND_DISK)
     deltas = net.withColumn("commit_no", (F.col(RUN) + F.lit(commits)).cast("int")).drop(RUN)
-    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("commit_no").parquet(f"{mor.location}/deltas"))
+    folder = mor.write_deltas(deltas)
     numbers = [commits + i + 1 for i in range(len(runs))]
-    written = (spark.read.option("basePath", f"{mor.location}/deltas")
-               .parquet(*[f"{mor.location}/deltas/commit_no={k}" for k in numbers]))
-    sizes = {r[0]: r[1] for r in written.groupBy("commit_no").count().collect()}
-    entries = [("delta", k, runs[i], sizes.get(k, 0), None, None) for i, k in enumerate(numbers)]
+    sizes = {r[0]: r[1] for r in deltas.groupBy("commit_no").count().collect()}
+    entries = [("delta", k, runs[i], sizes.get(k, 0), None, None, folder) for i, k in enumerate(numbers)]
 
-    pending_from = through or 0
-    base_version = mor.base.version()
+    pending_from, merged = through or 0, 0
+    # All that was published before these runs: the base and its pending commits.
+    stored = mor.realtime()
     for i, k in enumerate(numbers):
         if k - pending_from < spec.compact_after:
             continue
-        # Real-time state after commit k: the base, then every net change up to run i+1.
-        upto = net.where(F.col(RUN) <= i + 1)
-        stored = mor.base.read(base_version.number).withColumn(RUN, F.lit(0)).withColumn(DELETE_FLAG, F.lit(False))
-        events = stored.unionByName(upto, allowMissingColumns=True)
+        since = net.where((F.col(RUN) > merged) & (F.col(RUN) <= i + 1))
+        events = stored.withColumn(RUN, F.lit(0)).withColumn(DELETE_FLAG, F.lit(False)).unionByName(
+            since, allowMissingColumns=True)
         state = top_per_key(events, spec.identity, [F.col(RUN).desc()]).where(~F.col(DELETE_FLAG))
-        state = state.drop(RUN, DELETE_FLAG)
-        version = mor.base.commit(state, None, runs[i], tag=f"compaction-{k}")
-        entries.append(("compaction", k, runs[i], version.n_rows, version.number, k))
-        pending_from = k
+        version = mor.base.commit(state.drop(RUN, DELETE_FLAG), None, runs[i], tag=f"compaction-{k}")
+        entries.append(("compaction", k, runs[i], version.n_rows, version.number, k, None))
+        pending_from, merged, stored = k, i + 1, mor.base.read(version.number)
     net.unpersist()
-    (spark.createDataFrame(entries, "kind string, commit_no int, run_at timestamp, n_entries bigint, "
-                                    "base_version int, compacted_through int")
+    (spark.createDataFrame(entries, MOR_STATE_SCHEMA)
      .coalesce(1).write.mode("append").parquet(mor.state_path))
 
 
-def _better_first_key(order_cols: list[str], arrival: str | None, arrival_is_time: bool = False):
+def _better_first_key(order_cols: list[str], arrival: list[str]):
     """A struct key that is larger for the change that wins under event-time ordering:
     larger rank (NULL lowest), larger tie-breaks, then earlier arrival (stored rows, with
     no arrival, first), then stored rows before new ones."""
     parts = []
     for c in order_cols:
         parts += [F.col(c).isNotNull(), F.col(c)]
-    if arrival:
-        value = F.unix_micros(F.col(arrival)) if arrival_is_time else F.col(arrival).cast("long")
-        parts += [F.col(arrival).isNull(), -value]
+    for c in arrival:
+        parts += [F.col(c).isNull(), -F.col(c).cast("double")]
     parts.append(-F.col("__origin"))
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
 def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[datetime], spec: TableSpec,
-                        tags: list[str], arrival: str | None = "file_id") -> list[Version]:
+                        tags: list[str]) -> list[Version]:
     """Apply pending runs to event-time state with tombstones (rules of :func:`event_time_run`).
 
     Per identity a change becomes the state at its run only if it beats every earlier
@@ -265,13 +285,13 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
     rows = prepare(changes, spec).where(F.col(spec.key).isNotNull())
     if skip_null_op:
         rows = rows.where(F.col("Op").isNotNull())
-    arrival = arrival if arrival in rows.columns else None
+    arrival = [c for c in spec.arrival if c in rows.columns]
     rows = rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at").drop("run_at")
-    order = spec.order() + ([F.col(arrival).asc_nulls_first()] if arrival else [])
+    order = spec.order() + spec.copies(rows.columns, first=True)
     net = top_per_key(rows, [*spec.identity, RUN], order)
-    net = strip_envelope(net, tuple(c for c in spec.drop if c not in ("Op", arrival)))
+    net = strip_envelope(net, tuple(c for c in spec.drop if c not in ("Op", *arrival)))
     net = net.withColumn("__origin", F.lit(1)).persist(StorageLevel.MEMORY_AND_DISK)
-    payload = StructType([f for f in net.schema.fields if f.name not in (RUN, "__origin", arrival)])
+    payload = StructType([f for f in net.schema.fields if f.name not in (RUN, "__origin", *arrival)])
     schema = _table_schema(table, base, payload)
 
     if spec.partition:
@@ -287,27 +307,15 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
         stored = table.read(partitions=list(all_touched) if spec.partition else None)
         events = (stored.withColumn(RUN, F.lit(0)).withColumn("__origin", F.lit(0))
                   .unionByName(net, allowMissingColumns=True))
-    is_time = bool(arrival) and rows.schema[arrival].dataType.typeName() == "timestamp"
-    key = _better_first_key([spec.rank, *spec.tiebreak], arrival, is_time)
+    key = _better_first_key([spec.rank, *spec.tiebreak], arrival)
     so_far = Window.partitionBy(*spec.identity).orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
     changes_of_state = (events.withColumn("__key", key).withColumn("__best", F.max("__key").over(so_far))
                         .where(F.col("__key") == F.col("__best")).drop("__key", "__best"))
     later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
     states = changes_of_state.withColumn(NEXT, F.min(RUN).over(later))
 
-    first = table.next_commit()
-    commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
-    targets = spark.createDataFrame(
-        commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
-                                 StructField("__part", StringType())]))
-    cover = (F.col(RUN) <= F.col("__at")) & (F.col(NEXT).isNull() | (F.col("__at") < F.col(NEXT)))
-    if spec.partition:
-        cover = cover & F.col(spec.partition).cast("string").eqNullSafe(F.col("__part"))
-    out = states.join(F.broadcast(targets), cover)
-    counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
+    versions = _write_states(table, states, schema, touched, runs, spec, base, tags)
     net.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
-    _publish_versions(table, versions)
     return versions
 
 
@@ -327,7 +335,7 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     # Rows of runs published before belong to every pending run's batch: number them 1.
     rows = (rows.join(F.broadcast(_run_numbers(spark, runs)), "run_at", "left")
             .withColumn(RUN, F.coalesce(F.col(RUN), F.lit(1))).drop("run_at"))
-    order = spec.order() + ([F.col(spec.arrival).desc()] if spec.arrival in rows.columns else [])
+    order = spec.order() + spec.copies(rows.columns)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     seen = rows.select(RUN, F.col(spec.partition).cast("string")) if spec.partition else rows.select(RUN)
     first_seen: dict = {}
@@ -340,8 +348,7 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     key_cols = []
     for c in [spec.rank, *spec.tiebreak]:
         key_cols += [F.col(c).isNotNull(), F.col(c)]
-    if spec.arrival in rows.columns:
-        key_cols.append(F.col(spec.arrival))
+    key_cols += [F.col(c) for c in spec.arrival if c in rows.columns]
     so_far = Window.partitionBy(*spec.identity).orderBy(RUN).rowsBetween(Window.unboundedPreceding, 0)
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(key_cols)])
     # Keep the arrival column until the key is built; it is not part of the table.
@@ -361,17 +368,6 @@ def catch_up_reprocess(table: VersionedTable, changes: DataFrame, runs: list[dat
     states = states.withColumn(NEXT, F.min(RUN).over(later))
     states = states.withColumn(NEXT, F.least(F.col(NEXT), F.col("__gone"))).drop("__gone")
 
-    first = table.next_commit()
-    commit_rows = [(first + r - 1, r, p) for r, parts in touched.items() for p in parts]
-    targets = spark.createDataFrame(
-        commit_rows, StructType([StructField(COMMIT, IntegerType()), StructField("__at", IntegerType()),
-                                 StructField("__part", StringType())]))
-    cover = (F.col(RUN) <= F.col("__at")) & (F.col(NEXT).isNull() | (F.col("__at") < F.col(NEXT)))
-    if spec.partition:
-        cover = cover & F.col(spec.partition).cast("string").eqNullSafe(F.col("__part"))
-    out = states.join(F.broadcast(targets), cover)
-    counts = _write_commits(table, out, schema, sorted({c for c, _, _ in commit_rows}))
+    versions = _write_states(table, states, schema, touched, runs, spec, base, tags)
     rows.unpersist()
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
-    _publish_versions(table, versions)
     return versions

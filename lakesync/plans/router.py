@@ -22,8 +22,10 @@ from lakesync.functions import record_key
 from lakesync.operators import strip_envelope
 from lakesync.plans.catalog import (
     add_partitions,
+    drop_entry,
     ensure_databases,
     is_safe_name,
+    qualified,
     register_external,
     replace_view,
     sql_literal,
@@ -37,7 +39,7 @@ from lakesync.plans.catchup import (
 from lakesync.plans.runs import is_due
 from lakesync.plans.storage import COMMIT, VersionedTable
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, append_run, keyed_run, prepare
-from lakesync.sources.changes import ChangeSource
+from lakesync.sources.changes import ChangeSource, RawLayer
 from lakesync.sources.configs import router_configs
 
 
@@ -69,12 +71,36 @@ def data_table_sql(table: VersionedTable, database: str, name: str) -> str:
     return f"SELECT {cols} FROM `{database}`.`{name}__data` WHERE {' OR '.join(conds)}"
 
 
+def publish_partitions(spark: SparkSession, table: VersionedTable, database: str, name: str) -> None:
+    """Register ``database.name`` with one catalog partition for each partition of the version.
+
+    The entry is completed under another name and then takes the old one's place, so no
+    reader sees partitions of two versions.
+    """
+    v = table.version()
+    columns = [f for f in v.schema.fields if f.name != table.partition] + [v.schema[table.partition]]
+    new = f"{name}__new"
+    drop_entry(spark, database, new)
+    register_external(spark, database, new, table.location, StructType(columns), [table.partition], recover=False)
+    add_partitions(spark, database, new, [{table.partition: p.part} for p in v.pairs],
+                   [table.copy_path(p) for p in v.pairs])
+    drop_entry(spark, database, name)
+    spark.sql(f"ALTER TABLE {qualified(database, new)} RENAME TO {qualified(database, name)}")
+
+
 def publish(spark: SparkSession, table: VersionedTable, database: str, name: str) -> None:
-    """Register the data folder (with its partitions) and point view ``database.name``
-    at the current version. Older files keep the current schema's NULLs for new columns."""
+    """Make the current version readable as ``database.name``.
+
+    A table whose partitions each lie in one folder becomes a catalog table with partitions.
+    Others, like append-only ones, become a view over the registered data folder. Older files
+    read NULL for columns that came later.
+    """
     v = table.version()
     if v is None:
         return
+    if table.partition and len(set(v.partitions)) == len(v.pairs):
+        publish_partitions(spark, table, database, name)
+        return
     fields = [f for f in v.schema.fields if f.name != table.partition]
     fields.append(StructField(COMMIT, IntegerType()))
     parts = [COMMIT]
@@ -100,7 +126,7 @@ class Router:
     """
 
     spark: SparkSession
-    source: ChangeSource
+    source: ChangeSource | RawLayer
     configs: DataFrame
     root: str
     storage: str = "CoW"
@@ -222,6 +248,9 @@ class Router:
                 seen.extend(files)
                 if run_at in runs:
                     self.run_once(run_at, list(seen) if self.reprocess else files)
+            for table in self.tables.values():
+                if isinstance(table, VersionedTable):
+                    table.free()
         self._open_tables()
         if bookmark:
             done = self.spark.createDataFrame([(runs[-1],)], "run_at timestamp")
@@ -237,8 +266,7 @@ class Router:
 
     def catch_up(self, all_runs: list) -> None:
         """Apply every pending run of every table, table by table."""
-        rows = self.source.read_runs(all_runs)
-        found = rows.select("schema_name", "table_name", "run_at").distinct().collect()
+        found = self.source.changed_tables(all_runs).select("schema_name", "table_name", "run_at").collect()
         by_table: dict[tuple[str, str], list] = {}
         for r in found:
             by_table.setdefault((r[0], r[1]), []).append(r[2])
@@ -262,8 +290,8 @@ class Router:
                 runs = [r for r in runs if last is None or r > last]
             if not runs:
                 continue
-            batch = rows.where((F.col("schema_name") == schema) & (F.col("table_name") == table)
-                               & (F.col("run_at") <= runs[-1]))
+            batch = self.source.table_rows(schema, table, all_runs if self.reprocess else runs).where(
+                F.col("run_at") <= runs[-1])
             if isinstance(target, MergeOnReadTable):
                 modes = ["upsert_delete"] * len(runs) if target.exists() else (
                     ["bulk_load"] + ["upsert_delete"] * (len(runs) - 1))
@@ -333,7 +361,8 @@ def replace_view_df(spark: SparkSession, database: str, view: str, target: Merge
                                                      StructField("commit_no", IntegerType())])
     register_external(spark, database, deltas, f"{target.location}/deltas", delta_schema, ["commit_no"],
                       recover=False)
-    add_partitions(spark, database, deltas, [{"commit_no": k} for k in pending])
+    folders = {k: at for k, at in target.delta_folders().items() if k in pending}
+    add_partitions(spark, database, deltas, [{"commit_no": k} for k in folders], list(folders.values()))
     ident = ", ".join(f"`{c}`" for c in target.spec.identity)
     select = (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
               f"ORDER BY commit_no DESC) AS _rn FROM ("

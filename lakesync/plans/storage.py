@@ -4,6 +4,7 @@ Layout under a table's location::
 
     data/_commit=<n>/[<p>=<v>/]part-*.parquet   rows written by commit n (touched partitions only)
     _log/version=<n>/part-*.parquet             one row per live (commit, partition) pair, written last
+                                                (one row in all for a version that expired unwritten)
     _retention/part-*.parquet                   oldest readable version, appended by expiry
 
 A version exists once its log folder is committed (Spark's output committer moves the
@@ -18,6 +19,7 @@ partition pruning.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -37,7 +39,7 @@ def is_missing(error: AnalysisException) -> bool:
 
 
 LOG_SCHEMA = ("version int, commit int, part string, n_rows bigint, run_at timestamp, "
-              "schema_json string, tag string")
+              "schema_json string, tag string, stored boolean")
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,16 @@ class Version:
     schema: StructType
     run_at: datetime | None = None
     tag: str | None = None
+    # A version that expired as it was made has one log entry: its own commit and all its rows.
+    stored: bool = True
+    commit: int | None = None
+
+    def log_rows(self) -> list[tuple]:
+        """Log entries, in the order of ``LOG_SCHEMA``."""
+        about = (self.run_at, json.dumps(self.schema.jsonValue()), self.tag, self.stored)
+        if self.pairs and self.stored:
+            return [(self.number, p.commit, p.part, p.n_rows, *about) for p in self.pairs]
+        return [(self.number, self.commit, None, self.n_rows, *about)]
 
     @property
     def n_rows(self) -> int:
@@ -75,6 +87,7 @@ class VersionedTable:
     _loaded: bool = field(default=False, init=False, repr=False)
     _oldest: int | None = field(default=None, init=False, repr=False)
     _tags: set | None = field(default=None, init=False, repr=False)
+    _made: set = field(default_factory=set, init=False, repr=False)
 
     @property
     def data_path(self) -> str:
@@ -101,7 +114,7 @@ class VersionedTable:
         first = rows[0]
         pairs = [Pair(r["commit"], r["part"], r["n_rows"]) for r in rows if r["commit"] is not None]
         schema = StructType.fromJson(json.loads(first["schema_json"]))
-        return Version(first["version"], pairs, schema, first["run_at"], first["tag"])
+        return Version(first["version"], pairs, schema, first["run_at"], first["tag"], first["stored"] is not False)
 
     def version(self, number: int | None = None) -> Version | None:
         """A version's pairs and schema (the latest when ``number`` is None)."""
@@ -121,6 +134,8 @@ class VersionedTable:
         found = self._version_from_rows(log.where(F.col("version") == number).collect())
         if found is None:
             raise ValueError(f"{self.location} has no version {number}")
+        if not found.stored:
+            raise ValueError(f"version {number} of {self.location} has expired")
         return found
 
     def exists(self) -> bool:
@@ -199,15 +214,18 @@ class VersionedTable:
 
     # ---- writing ---------------------------------------------------------------------
 
+    def _folder(self, location: str):
+        """A Hadoop path and its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def next_commit(self) -> int:
         """A commit number whose folder does not exist yet.
 
         Every attempt to write gets folders of its own, so what a stopped attempt left
         behind is never part of a version.
         """
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.data_path)
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        path, files = self._folder(self.data_path)
         names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
         return max((int(n.partition("=")[2]) + 1 for n in names if n.startswith(f"{COMMIT}=")), default=0)
 
@@ -264,6 +282,7 @@ class VersionedTable:
         pairs = sorted(kept + written, key=lambda p: (p.part is None, p.part or "", p.commit))
         version = Version(number, pairs, schema, run_at, tag)
         self._write_log(version)
+        self._made.update(written)
         self._latest, self._loaded = version, True
         if self._tags is not None:
             self._tags.add(tag)
@@ -296,12 +315,7 @@ class VersionedTable:
         return [Pair(commit_no, None, n)] if n > 0 else []
 
     def _write_log(self, version: Version) -> None:
-        schema_json = json.dumps(version.schema.jsonValue())
-        rows = [(version.number, p.commit, p.part, p.n_rows, version.run_at, schema_json, version.tag)
-                for p in version.pairs]
-        if not rows:
-            rows = [(version.number, None, None, 0, version.run_at, schema_json, version.tag)]
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).drop("version").coalesce(1)
+        (self.spark.createDataFrame(version.log_rows(), LOG_SCHEMA).drop("version").coalesce(1)
          # A stopped attempt may have left the folder without a committed file.
          .write.mode("append").parquet(f"{self.log_path}/version={version.number}"))
 
@@ -310,9 +324,7 @@ class VersionedTable:
     def expire(self, keep: int = 10) -> int:
         """Keep the ``keep`` newest versions readable; return the oldest kept number.
 
-        Expired versions stop being readable. Their files are left in place: a data
-        folder may still be used by a kept version, and removing storage is left to a
-        separate maintenance job that can check the log.
+        Expired versions stop being readable; :meth:`free` deletes what only they use.
         """
         current = self.version()
         if current is None:
@@ -324,6 +336,43 @@ class VersionedTable:
             self._oldest = oldest
         return oldest
 
+    def kept_versions(self) -> list[Version]:
+        """Every readable version, oldest first (a short list)."""
+        current = self.version()
+        return [] if current is None else [self.version(n) for n in range(self.oldest_readable(), current.number)
+                                           ] + [current]
+
+    def copy_path(self, pair: Pair) -> str:
+        """The folder that holds one commit's rows of one partition."""
+        path = f"{self.data_path}/{COMMIT}={pair.commit}"
+        if not self.partition:
+            return path
+        names = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return f"{path}/{names.getPartitionPathString(self.partition, pair.part)}"
+
+    def free(self) -> int:
+        """Delete the partition copies that no readable version uses; return their number.
+
+        Only folders that this object wrote are deleted: what an earlier process left stays.
+        """
+        used = {(p.commit, p.part) for v in self.kept_versions() for p in v.pairs}
+        gone = [p for p in self._made if (p.commit, p.part) not in used]
+        for pair in gone:
+            path, files = self._folder(self.copy_path(pair))
+            files.delete(path, True)
+        self._made.difference_update(gone)
+        return len(gone)
+
+    def copies(self) -> DataFrame:
+        """The partition copies that readable versions use: the version that wrote each, its
+        rows and how many versions read it."""
+        uses = Counter(p for v in self.kept_versions() for p in v.pairs)
+        written = {r[0]: r[1] for r in self.history().where("commit IS NOT NULL").groupBy("commit")
+                   .agg(F.min("version")).collect()}
+        return self.spark.createDataFrame(
+            [(p.part, written[p.commit], p.n_rows, n) for p, n in uses.items()],
+            "partition_value string, written_version int, n_rows bigint, n_kept int")
+
     def retained(self, keep: int = 10) -> DataFrame:
         """Every version with its run time, live rows and whether it is still readable."""
         oldest = self.oldest_readable()

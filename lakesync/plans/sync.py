@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,7 @@ from lakesync.operators import (
 )
 from lakesync.operators.merge import identity_match
 from lakesync.plans.storage import Version, VersionedTable, is_missing
+from lakesync.sources.changes import ARRIVAL
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class TableSpec:
     last), then ``tiebreak``. ``rank_is_text`` parses the rank from change-time text.
     ``deletes`` is 'last' (any delete in a batch removes the identity; NULL-Op rows are
     skipped) or 'ranked' (the top row's own Op decides). ``storage`` is 'CoW' or 'MoR'.
-    ``arrival`` names a column ordering files by arrival, used only to choose between
-    copies of one change.
+    ``arrival`` names columns ordering files by arrival, used only to choose between
+    copies of one change in a batch: the last to arrive stays, or with ``first_copy`` the first.
     """
 
     database: str
@@ -52,10 +54,11 @@ class TableSpec:
     rank_is_text: bool = True
     deletes: str = "last"
     storage: str = "CoW"
-    drop: tuple = ENVELOPE_DROP + ("file_id", "__arrival")
+    drop: tuple = ENVELOPE_DROP + ("file_id", ARRIVAL)
     retain: int = 10
     compact_after: int = 20
-    arrival: str = "file_id"
+    arrival: tuple = (ARRIVAL, "file_id")
+    first_copy: bool = False
 
     @property
     def keyed(self) -> bool:
@@ -72,6 +75,11 @@ class TableSpec:
     def order(self):
         return rank_order([self.rank], list(self.tiebreak))
 
+    def copies(self, columns: list[str], first: bool = False) -> list[Column]:
+        """Order among copies of one change, the one to keep first."""
+        found = [F.col(c) for c in self.arrival if c in columns]
+        return [c.asc_nulls_first() if first or self.first_copy else c.desc() for c in found]
+
 
 def prepare(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed change rows: change time parsed, '' partition values as NULL."""
@@ -86,11 +94,7 @@ def prepare(batch: DataFrame, spec: TableSpec) -> DataFrame:
 def batch_net(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Per identity the batch touches: its winning row image and ``_is_delete``."""
     rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
-    order = spec.order()
-    if spec.arrival in rows.columns:
-        # Copies of one change in two files of a batch: the later file wins, as a later
-        # batch would.
-        order = order + [F.col(spec.arrival).desc()]
+    order = spec.order() + spec.copies(rows.columns)
     net = net_changes(rows, spec.identity, order, deletes=spec.deletes)
     return strip_envelope(net, spec.drop)
 
@@ -141,7 +145,7 @@ def has_tag(table: VersionedTable, tag: str) -> bool:
 # ---- merge-on-read ---------------------------------------------------------------------
 
 MOR_STATE_SCHEMA = ("kind string, commit_no int, run_at timestamp, n_entries bigint, "
-                    "base_version int, compacted_through int")
+                    "base_version int, compacted_through int, folder string")
 
 
 @dataclass
@@ -185,6 +189,10 @@ class MergeOnReadTable:
             F.max(F.when(F.col("kind") == "compaction", F.col("compacted_through")))).collect()[0]
         return (got[0] or 0), got[1]
 
+    def base_version(self) -> int:
+        """The base that the last published compaction wrote (0, the first load, before any)."""
+        return self.state().agg(F.max("base_version")).collect()[0][0] or 0
+
     def exists(self) -> bool:
         return self.base.exists()
 
@@ -205,9 +213,8 @@ class MergeOnReadTable:
         net = self._delete_entries_carry_last_seq(batch, net)
         commits, _ = self.counters()
         k = commits + 1
-        net.write.mode("overwrite").parquet(f"{self.location}/deltas/commit_no={k}")
-        n = self.spark.read.parquet(f"{self.location}/deltas/commit_no={k}").count()
-        self._append_state(("delta", k, run_at, n, None, None))
+        folder = self.write_deltas(net.withColumn("commit_no", F.lit(k)))
+        self._append_state(("delta", k, run_at, self.spark.read.parquet(folder).count(), None, None, folder))
         return {"kind": "delta", "commit_no": k}
 
     def _delete_entries_carry_last_seq(self, batch: DataFrame, net: DataFrame) -> DataFrame:
@@ -219,16 +226,30 @@ class MergeOnReadTable:
         out = joined.select(*[net[c] for c in net.columns], last["__last_seq"])
         return out.withColumn(seq, F.when(F.col(DELETE_FLAG), F.col("__last_seq")).otherwise(F.col(seq))).drop("__last_seq")
 
+    def write_deltas(self, entries: DataFrame) -> str:
+        """Write entries, which have their ``commit_no``, into a folder of their own; return it.
+
+        What a stopped attempt left in another folder never counts."""
+        folder = f"{self.location}/deltas/write={uuid4().hex[:12]}"
+        entries.write.partitionBy("commit_no").parquet(folder)
+        return folder
+
+    def delta_folders(self) -> dict[int, str]:
+        """The folder of each published delta commit that has entries."""
+        rows = self.state().where("kind = 'delta' AND n_entries > 0").select("commit_no", "folder").collect()
+        return {r[0]: f"{r[1]}/commit_no={r[0]}" for r in rows}
+
     def pending(self) -> list[int]:
         commits, through = self.counters()
         return list(range((through or 0) + 1, commits + 1))
 
     def deltas(self, commit_nos: list[int]) -> DataFrame | None:
-        if not commit_nos:
+        folders = self.delta_folders() if commit_nos else {}
+        paths = [folders[k] for k in commit_nos if k in folders]
+        if not paths:
             return None
-        paths = [f"{self.location}/deltas/commit_no={k}" for k in commit_nos]
         return (self.spark.read.option("basePath", f"{self.location}/deltas")
-                .option("mergeSchema", "true").parquet(*paths))
+                .option("mergeSchema", "true").parquet(*paths).drop("write"))
 
     def delta_log(self) -> DataFrame:
         """Every entry of every delta commit, compacted or not."""
@@ -238,13 +259,13 @@ class MergeOnReadTable:
 
     def read_optimized(self) -> DataFrame:
         """The base alone: the state after the last compaction (or the first load)."""
-        return self.base.read()
+        return self.base.read(self.base_version())
 
     def realtime(self) -> DataFrame:
         """The base merged with every pending delta commit, newest commit first.
 
         Columns that first came with a delta commit are kept, NULL in older rows."""
-        base = self.base.read()
+        base = self.read_optimized()
         delta = self.deltas(self.pending())
         if delta is None:
             return base
@@ -265,7 +286,7 @@ class MergeOnReadTable:
         if not pend or (len(pend) < self.spec.compact_after and not force):
             return None
         version = self.base.commit(self.realtime(), None, run_at, tag=f"compaction-{pend[-1]}")
-        self._append_state(("compaction", pend[-1], run_at, version.n_rows, version.number, pend[-1]))
+        self._append_state(("compaction", pend[-1], run_at, version.n_rows, version.number, pend[-1], None))
         return {"commit_no": pend[-1], "run_at": run_at, "base_rows": version.n_rows}
 
     def compactions(self) -> DataFrame:
@@ -278,32 +299,28 @@ def deletes_dropped(df: DataFrame, op: str = "Op") -> DataFrame:
 
 
 def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
-                   run_at: datetime | None = None, tag: str | None = None,
-                   arrival: str | None = "file_id") -> Version:
+                   run_at: datetime | None = None, tag: str | None = None) -> Version:
     """Merge a batch into event-time state and publish one version.
 
     The state keeps one row per identity including deletes (tombstones, with their Op),
     and a stored row is replaced only by a change that ranks higher, so the state is
-    the same for any split of the changes into batches. ``arrival`` names a column
-    ordering copies of one change within the batch (earliest first). Rows with a NULL Op
-    are skipped when ``spec.deletes`` is 'last' and applied as upserts when 'ranked'.
+    the same for any split of the changes into batches. Of copies of one change the first
+    to arrive stays. Rows with a NULL Op are skipped when ``spec.deletes`` is 'last' and applied as upserts when 'ranked'.
     Read live rows with :func:`deletes_dropped`.
     """
     skip_null_op = spec.deletes == "last"
     rows = prepare(batch, spec).where(F.col(spec.key).isNotNull())
     if skip_null_op:
         rows = rows.where(F.col("Op").isNotNull())
-    arrival = arrival if arrival in rows.columns else None
-    rows = strip_envelope(rows, tuple(c for c in spec.drop if c not in ("Op", arrival)))
+    arrival = [c for c in spec.arrival if c in rows.columns]
+    rows = strip_envelope(rows, tuple(c for c in spec.drop if c not in ("Op", *arrival)))
     touched = touched_values(rows, spec.partition) if spec.partition else None
     if table.exists():
         stored = table.read(partitions=touched)
     else:
-        stored = empty_like(rows.sparkSession, rows.drop(*[c for c in [arrival] if c]).schema)
+        stored = empty_like(rows.sparkSession, rows.drop(*arrival).schema)
     # Copies of one change (equal rank) keep the one that arrived first: stored rows have
-    # no file and sort first, then the smaller file id within a batch.
-    order = spec.order() + ([F.col(arrival).asc_nulls_first()] if arrival else [])
+    # no file and sort first.
+    order = spec.order() + spec.copies(rows.columns, first=True)
     state = event_time_state(stored, rows, spec.identity, order, skip_null_op=skip_null_op)
-    if arrival:
-        state = state.drop(arrival)
-    return table.commit(state, touched, run_at, tag)
+    return table.commit(state.drop(*arrival), touched, run_at, tag)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from lakesync.plans.catalog import is_safe_name
 from lakesync.plans.catchup import catch_up_keyed
 from lakesync.plans.router import publish
 from lakesync.plans.runs import is_due
@@ -47,6 +48,18 @@ class TableJobEntry:
     def target_path(self) -> str:
         return f"{self.datasource}/{self.target_database}/{self.source_table}"
 
+    @classmethod
+    def of(cls, source_database: str, source_table: str, datasource: str, key: str, rank: str) -> "TableJobEntry":
+        """An entry from settings given as arguments; a missing or unsafe one is an error."""
+        settings = locals().copy()
+        missing = [name for name, value in settings.items() if name != "cls" and not value]
+        if missing:
+            raise ValueError(f"missing settings: {', '.join(missing)}")
+        target = "_".join("processed" if token == "raw" else token for token in source_database.split("_"))
+        if target == source_database or not (is_safe_name(source_database) and is_safe_name(source_table)):
+            raise ValueError(f"no table can be derived from {source_database!r}.{source_table!r}")
+        return cls("arguments", source_database, source_table, key, rank, datasource, target)
+
     @classmethod
     def from_row(cls, row) -> "TableJobEntry":
         return cls(row["config_name"], row["source_database"], row["source_table"], row["key"],
@@ -62,7 +75,6 @@ class TableJob:
     processed_root: str
     retain: int = 10
     table: VersionedTable = field(init=False)
-    set_aside: list = field(default_factory=list, init=False)
 
     def __post_init__(self):
         self.table = VersionedTable(self.spark, f"{self.processed_root}/{self.entry.target_path}")
@@ -71,16 +83,20 @@ class TableJob:
         rank_is_text = isinstance(batch.schema[self.entry.rank].dataType, StringType)
         return TableSpec(self.entry.target_database, self.entry.source_table, key=self.entry.key,
                          rank=self.entry.rank, rank_is_text=rank_is_text, deletes="ranked",
-                         drop=("file_id", ARRIVAL), arrival=ARRIVAL)
+                         drop=("file_id", ARRIVAL), first_copy=True)
+
+    def set_aside(self, batch: DataFrame, spec: TableSpec) -> None:
+        """Keep rows without a key, which are never applied, as a new version beside the table."""
+        rejected = VersionedTable(self.spark, f"{self.table.location}/_without_key")
+        rejected.commit(batch.where(F.col(spec.key).isNull()).drop(ARRIVAL, "run_at"), None)
 
     def run(self, batch: DataFrame, run_at: datetime | None = None, tag: str | None = None,
             ordering: str = "arrival") -> Version:
-        """Apply one batch: NULL-key rows are set aside (counted, never applied), the rest
+        """Apply one batch: NULL-key rows are set aside (never applied), the rest
         applied with ranked deletes (``ordering="event_time"`` keeps tombstones so the
         result does not depend on batch boundaries)."""
         spec = self.spec(batch)
-        null_keys = batch.where(F.col(spec.key).isNull()).count()
-        self.set_aside.append({"run_at": run_at, "null_keys": null_keys})
+        self.set_aside(batch, spec)
         if ordering == "event_time":
             version = event_time_run(self.table, batch, spec, run_at, tag)
         else:
@@ -110,10 +126,10 @@ class TableJob:
             plan = [(r, f) for r, f in plan if r <= stop_after]
         if not plan:
             return []
-        if catch_up and len(plan) > 1:
+        if catch_up:
             rows = source.read_with_runs([f for _, files in plan for f in files])
             spec = self.spec(rows)
-            self.set_aside.append({"run_at": None, "null_keys": rows.where(F.col(spec.key).isNull()).count()})
+            self.set_aside(rows, spec)
             runs = [r for r, _ in plan]
             versions = catch_up_keyed(self.table, rows, runs, spec, [r.isoformat() for r in runs])
             self.table.expire(self.retain)

@@ -11,15 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.plans.runs import Schedule, assign_runs
-from lakesync.sources.raw import relative_path
+from lakesync.sources.raw import ENVELOPE_SCHEMA, read_changes, relative_path
 
 
-# Column carrying when a raw file became visible (its modification time).
+# Column carrying when a row's file became visible.
 ARRIVAL = "__arrival"
 
 
@@ -52,8 +52,9 @@ class ChangeSource:
         return self._runs[key]
 
     def read(self, files: Sequence) -> DataFrame:
-        """Rows of the given files (the file key column is kept)."""
-        return self.rows.where(F.col(self.file_key).isin(list(files)))
+        """Rows of the given files with their file's key and arrival."""
+        arrivals = self.listing.select(self.file_key, F.col("arrived_at").alias(ARRIVAL))
+        return self.rows.where(F.col(self.file_key).isin(list(files))).join(arrivals, self.file_key)
 
     def read_with_runs(self, files: Sequence) -> DataFrame:
         """Rows of the given files with the ``run_at`` of the run that takes each file."""
@@ -65,14 +66,24 @@ class ChangeSource:
         return [r[0] for r in self.files().select("run_at").distinct().orderBy("run_at").collect()]
 
     def read_runs(self, runs: Sequence) -> DataFrame:
-        """Rows of every file the given runs take, with their ``run_at``.
+        """Rows of every file the given runs take, with their ``run_at`` and arrival.
 
         The files are found by joining the listing, not by a list on the driver, so a
         backlog of any number of files costs one join (broadcast when the listing is
         small enough, sort-merge otherwise)."""
-        taken = self.files().where(F.col("run_at").isin(list(runs))).select(self.file_key, "run_at")
+        taken = self.files().where(F.col("run_at").isin(list(runs))).select(
+            self.file_key, "run_at", F.col("arrived_at").alias(ARRIVAL))
         return self.rows.join(taken, self.file_key)
 
+    def changed_tables(self, runs: Sequence) -> DataFrame:
+        """The tables that each run's files change, with the number of those files."""
+        return (self.read_runs(runs).groupBy("run_at", "schema_name", "table_name")
+                .agg(F.count_distinct(self.file_key).alias("n_files")))
+
+    def table_rows(self, schema: str, table: str, runs: Sequence) -> DataFrame:
+        """The changes of one table in the files the given runs take."""
+        return self.read_runs(runs).where((F.col("schema_name") == schema) & (F.col("table_name") == table))
+
 
 @dataclass
 class RawFileSource(ChangeSource):
@@ -99,3 +110,46 @@ class RawFileSource(ChangeSource):
         """Rows of the given files with the ``run_at`` of the run that takes each file."""
         runs = self.files().select(F.col(self.file_key).alias("__path"), "run_at")
         return self.read(files).join(runs, "__path").drop("__path")
+
+
+@dataclass
+class RawLayer:
+    """Change rows of the raw Parquet files under ``root``, a folder for each ``<schema>/<table>``.
+
+    A file arrives at its modification time. Spark compares that with the wanted runs while it
+    lists the folders, so files of other runs are never opened, and no list of files reaches
+    the driver. ``schemas`` has the merged schema of each (schema, table).
+    """
+
+    spark: SparkSession
+    root: str
+    schedule: Schedule
+    schemas: dict[tuple[str, str], StructType]
+
+    def runs(self) -> list:
+        """The runs that take at least one file, oldest first."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "*.parquet").load(self.root))
+        return [r[0] for r in files.select(self.schedule.run_at("modificationTime").alias("run_at"))
+                .distinct().orderBy("run_at").collect()]
+
+    def _taken(self, rows: DataFrame, runs: Sequence) -> DataFrame:
+        arrived = F.col("_metadata.file_modification_time")
+        rows = rows.where(arrived <= F.lit(max(runs)))
+        if min(runs).timestamp() > self.schedule.first_run.timestamp():
+            rows = rows.where(arrived > F.lit(min(runs) - self.schedule.every))
+        return (rows.select("*", self.schedule.run_at(arrived).alias("run_at"), arrived.alias(ARRIVAL),
+                            F.col("_metadata.file_path").alias("__path"))
+                .where(F.col("run_at").isin(list(runs))))
+
+    def changed_tables(self, runs: Sequence) -> DataFrame:
+        """The tables that each run's files change, from a scan of the routing columns."""
+        return (self._taken(read_changes(self.spark, self.root, ENVELOPE_SCHEMA), runs)
+                .where("schema_name IS NOT NULL AND table_name IS NOT NULL")
+                .groupBy("run_at", "schema_name", "table_name").agg(F.count_distinct("__path").alias("n_files")))
+
+    def table_rows(self, schema: str, table: str, runs: Sequence) -> DataFrame:
+        """The changes of one table in the files the given runs take."""
+        rows = read_changes(self.spark, f"{self.root}/{schema}/{table}", self.schemas[(schema, table)])
+        return (self._taken(rows, runs).drop("__path")
+                .where((F.col("schema_name") == schema) & (F.col("table_name") == table)))

@@ -15,6 +15,7 @@ found by joining the conflicting variants back onto the per-file rows in Spark.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -22,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     MapType,
+    StringType,
     StructField,
     StructType,
 )
@@ -159,3 +164,42 @@ def sample_files(files: DataFrame, n: int = SAMPLE_FILES) -> DataFrame:
     """
     w = Window.partitionBy("dataset", "table_name").orderBy(F.xxhash64("file_id"), "file_id")
     return files.withColumn("__n", F.row_number().over(w)).where(F.col("__n") <= n).drop("__n")
+
+
+def footer_columns(files: DataFrame, root: str) -> DataFrame:
+    """The columns that each Parquet file's footer declares: file_id, column_name, data_type, ordinal."""
+    def read(batches):
+        import pandas as pd
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+        for batch in batches:
+            rows = []
+            for file_id, path in zip(batch["file_id"], batch["path"]):
+                place = f"{root}/{path}"
+                if place.startswith("file:"):
+                    place = "/" + place[len("file:"):].lstrip("/")
+                system, place = fs.FileSystem.from_uri(place)
+                declared = from_arrow_schema(parquet.read_schema(place, filesystem=system))
+                rows += [(file_id, f.name, f.dataType.simpleString(), i) for i, f in enumerate(declared, 1)]
+            yield pd.DataFrame(rows, columns=["file_id", "column_name", "data_type", "ordinal"])
+
+    return files.select("file_id", "path").mapInPandas(
+        read, "file_id bigint, column_name string, data_type string, ordinal int")
+
+
+def variant_type(text: str) -> DataType:
+    """The type that Spark's schema of a VARIANT describes."""
+    return DataType.fromDDL(re.sub(r"`(?:[^`]|``)*`|\bOBJECT\b", lambda m: "STRUCT" if m[0] == "OBJECT" else m[0],
+                                   text))
+
+
+def plain_type(found: DataType) -> DataType:
+    """A column type for values found in JSON: text where nothing, or a mix, was found."""
+    if isinstance(found, StructType) and found.fields:
+        fields = sorted(found.fields, key=lambda f: f.name)
+        return StructType([StructField(f.name, plain_type(f.dataType)) for f in fields])
+    if isinstance(found, ArrayType):
+        return ArrayType(plain_type(found.elementType))
+    if isinstance(found, (DecimalType, DoubleType)):
+        return DoubleType()
+    return found if isinstance(found, (LongType, BooleanType)) else StringType()

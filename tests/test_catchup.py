@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
+
 from lakesync.jobs import lake
-from lakesync.plans.catchup import catch_up_event_time, catch_up_merge_on_read
+from lakesync.plans.catchup import catch_up_event_time, catch_up_keyed, catch_up_merge_on_read
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, event_time_run
 from lakesync.session import new_work_dir
@@ -81,3 +83,37 @@ def test_reprocess_resumed_after_a_stop(spark, data_root):
     a, b = straight.tables["shop.orders"], resumed.tables["shop.orders"]
     assert a.version().number == b.version().number
     assert rows_of(a.read().select(*cols).collect()) == rows_of(b.read().select(*cols).collect())
+
+
+def test_only_readable_versions_are_written(spark, data_root):
+    source = _source(spark, data_root)
+    runs = source.runs()
+    cols = ["order_id", "order_status", "change_seq"]
+    tags = [r.isoformat() for r in runs]
+    tables = []
+    for retain in (len(runs), 2):
+        table = VersionedTable(spark, new_work_dir(spark, "catchup-test"), "order_status")
+        catch_up_keyed(table, source.read_runs(runs), runs, replace(ORDERS, retain=retain), tags)
+        tables.append(table)
+    whole, short = tables
+    assert rows_of(whole.versions().collect()) == rows_of(short.versions().collect())
+    for n in (len(runs) - 2, len(runs) - 1):
+        assert rows_of(whole.read(n).select(*cols).collect()) == rows_of(short.read(n).select(*cols).collect())
+    with pytest.raises(ValueError, match="expired"):
+        short.read(0)
+    assert spark.read.parquet(short.data_path).count() < spark.read.parquet(whole.data_path).count()
+
+
+def test_compaction_keeps_commits_of_an_earlier_call(spark, data_root):
+    spec = replace(ORDERS, storage="MoR", compact_after=3)
+    source = _source(spark, data_root)
+    runs = source.runs()
+    cols = ["order_id", "order_status", "change_seq"]
+    states = []
+    for calls in ([runs], [runs[:3], runs[3:]]):
+        table = MergeOnReadTable(spark, new_work_dir(spark, "catchup-test"), spec)
+        for part in calls:
+            catch_up_merge_on_read(table, source.read_runs(part), part)
+        states.append((rows_of(table.realtime().select(*cols).collect()),
+                       rows_of(table.read_optimized().select(*cols).collect())))
+    assert states[0] == states[1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lakesync.plans.router import publish
 from lakesync.plans.storage import VersionedTable
 from lakesync.session import new_work_dir
 
@@ -85,3 +86,24 @@ def test_published_view_reads_every_partition(spark):
     publish(spark, t, "storage_test", "t")
     got = {r["id"]: r["p"] for r in spark.table("storage_test.t").collect()}
     assert got == {1: "o'brien", 7: "a=b", 3: None, 4: None, 5: "007", 6: "back\\slash"}
+
+
+def test_free_deletes_only_what_expired_versions_read(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "free-test"), "part")
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], "id int, part string"))
+    for i in (3, 4):
+        table.commit(spark.createDataFrame([(i, "a")], "id int, part string"), ["a"])
+    table.expire(keep=1)
+    assert table.free() == 2
+    assert {r["id"] for r in table.read().collect()} == {4, 2}
+    assert {tuple(r) for r in table.copies().collect()} == {("a", 2, 1, 1), ("b", 0, 1, 1)}
+
+
+def test_published_table_lists_its_partitions(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "publish-test"), "part")
+    table.commit(spark.createDataFrame([(1, "a"), (2, None)], "id int, part string"))
+    publish(spark, table, "published_test", "t")
+    table.commit(spark.createDataFrame([(3, "c d")], "id int, part string"), ["a", "c d"])
+    publish(spark, table, "published_test", "t")
+    assert spark.sql("SHOW PARTITIONS published_test.t").count() == 2
+    assert {tuple(r) for r in spark.table("published_test.t").collect()} == {(2, None), (3, "c d")}
