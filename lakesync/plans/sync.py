@@ -152,7 +152,7 @@ MOR_STATE_SCHEMA = ("kind string, commit_no int, run_at timestamp, n_entries big
 class MergeOnReadTable:
     """A base table plus a log of delta commits, folded in by :meth:`compact`.
 
-    ``base`` is a versioned table. Each delta commit is a folder ``deltas/commit_no=<k>``
+    ``base`` is a versioned table. Each delta commit is a folder ``commit_no=<k>``
     with one entry per touched identity (its row image and ``_is_delete``); a state log
     entry, written after the folder, publishes it. Readers of the real-time view merge
     the base with the published commits after the last compaction.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lakesync.jobs import appends, configs, lake, schemas
+from lakesync.session import new_work_dir
 from tests.conftest import rows_of
 
 EVENT_COLUMNS = ["file_id", "line_no", "event_id", "ts", "member_id", "event_type", "page", "value", "props"]
 
 
-def test_discover_and_crawl_equal_full_merge_when_under_sample_size(spark, sf001):
+def test_discover_equals_full_merge_when_under_sample_size(spark, sf001):
     full = {(r["dataset"], r["table_name"], r["column_name"]): r["data_type"]
             for r in schemas.evolve_schema(spark, sf001).collect()}
     sampled = schemas.discover_tables(spark, sf001).collect()
@@ -18,9 +19,6 @@ def test_discover_and_crawl_equal_full_merge_when_under_sample_size(spark, sf001
     files = spark.read.parquet(f"{sf001}/raw_files.parquet").where("format = 'parquet'")
     per_table = {(r[0], r[1]): r[2] for r in files.groupBy("dataset", "table_name").count().collect()}
     assert all(r["n_sampled"] == per_table[(r["dataset"], r["table_name"])] for r in sampled)
-    crawled = {(r["database"], r["table_name"], r["column_name"]): r["data_type"]
-               for r in schemas.crawl_raw_layer(spark, sf001).collect()}
-    assert crawled == {(f"{d}_raw", t, c): ty for (d, t, c), ty in full.items()}
 
 
 def test_appended_events_round_trip_the_valid_lines(spark, sf001):
@@ -78,3 +76,17 @@ def test_open_history_states_are_the_current_table(spark, sf001):
     current = lake.sync_orders(spark, sf001)
     cols = ["order_id", "order_status", "change_seq"]
     assert rows_of(history.select(*cols).collect()) == rows_of(current.select(*cols).collect())
+
+
+def test_crawl_merges_the_schemas_that_files_declare(spark):
+    root = new_work_dir(spark, "crawl-test")
+    spark.sql("SELECT 1 AS id, 'x' AS name").write.parquet(f"{root}/crawled/t/a")
+    spark.sql("SELECT 2L AS id, 1.5D AS extra").write.parquet(f"{root}/crawled/t/b")
+    paths = [r[0].split("/crawled/")[1] for r in spark.read.option("recursiveFileLookup", "true").parquet(root)
+             .select("_metadata.file_path").distinct().orderBy("file_path").collect()]
+    files = spark.createDataFrame([(i, "crawled", "t", f"crawled/{path}") for i, path in enumerate(paths)],
+                                  "file_id bigint, dataset string, table_name string, path string"
+                                  ).selectExpr("*", "timestamp_seconds(file_id) AS arrived_at")
+    found = {(r["column_name"], r["data_type"]) for r in schemas.crawl(spark, files, root).collect()}
+    assert found == {("id", "bigint"), ("name", "string"), ("extra", "double")}
+    assert spark.table("crawled_raw.t").count() == 2
