@@ -30,8 +30,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
+TOKEN = re.compile(r"(?<!\S)[^\s@0-9]*[@0-9]\S*")
 HAS_DIGIT = re.compile("[0-9]")
+HAS_LETTER = re.compile(r"[^\W\d_]")
+# Cards and phones inside a longer run of numbers. Cards written in groups start as issued ones do.
+CARD_PARTS = [re.compile(rf"(?<![0-9])(?=({form})(?![0-9]))") for form in (
+    "[0-9]{12,19}", r"(?=[3-6]|2[2-7])[0-9]{4}(?:[\x20-][0-9]{4}){3}",
+    r"6[0-9]{3}(?:[\x20-][0-9]{4}){3}[\x20-][0-9]{3}", r"3[0-9]{3}[\x20-][0-9]{6}[\x20-][0-9]{4,5}")]
+PHONE_PART = re.compile(r"\+[0-9](?:[\x20().-]*[0-9]){8,14}(?=[).-]*[\x20(])")
 
 # Token shapes are hashed to this many classes, so the model has a fixed size.
 SHAPES = 1 << 12
@@ -80,6 +86,17 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def parted_spans(text: str) -> list[Span]:
+    """Cards and phones that a pattern took together with their neighbours, and so for no number."""
+    if not HAS_DIGIT.search(text):
+        return []
+    spans = [(m.start() + part.start(1), 2, m.start() + part.end(1)) for m in CARD.finditer(text)
+             if len(d := digits_of(m[0])) > 12 and not (len(d) <= 19 and luhn(d))
+             for form in CARD_PARTS for part in form.finditer(m[0]) if luhn(digits_of(part[1]))]
+    return spans + [(m.start(), 3, m.start() + part.end()) for m in PHONE.finditer(text)
+                    if len(digits_of(m[0])) > 15 and (part := PHONE_PART.match(m[0]))]
+
+
 class Field(NamedTuple):
     """One document's tokens with their observed labels and the edges between them."""
 
@@ -91,11 +108,15 @@ class Field(NamedTuple):
 
 
 def shape(token: str) -> int:
-    """A token's form: lengths of digit runs, letters as one sign, and a card's check sum."""
+    """A token's form: lengths of digit runs, letters as one sign, and a card's check sum.
+
+    Tokens with letters (odd) never share a class with plain numbers (even).
+    """
     form = re.sub(r"[^\W\d_]+", "a", token)
     form = re.sub("[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", form)
     digits = digits_of(token)
-    return crc32(f"{form}{12 <= len(digits) <= 19 and luhn(digits)}".encode()) % SHAPES
+    hashed = crc32(f"{form}{12 <= len(digits) <= 19 and luhn(digits)}".encode())
+    return hashed % (SHAPES // 2) * 2 + bool(HAS_LETTER.search(token))
 
 
 def build_field(text: str, spans: list[Span]) -> Field:
@@ -141,7 +162,7 @@ def fit(documents: DataFrame) -> FieldModel:
         seen: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                field = build_field(text, pattern_spans(text))
+                field = build_field(text, sorted(pattern_spans(text) + parted_spans(text)))
                 seen.update(("shape", s, k) for s, k in zip(field.shapes.tolist(), field.labels.tolist()))
                 for name, edges in (("neighbours", field.neighbours), ("similar", field.similar)):
                     seen.update((name, int(field.labels[a]), int(field.labels[b])) for a, b in edges)
@@ -198,19 +219,19 @@ def marginals(field: Field, model: FieldModel) -> np.ndarray:
 
 
 def all_spans(text: str, model: FieldModel) -> tuple[list[Span], list[Span]]:
-    """The patterns' spans, and those with what the field adds."""
+    """The patterns' spans, and those with parted numbers and what the field adds."""
     found = pattern_spans(text)
-    if not found:
-        # Nothing certain that similar tokens could be like.
+    if "@" not in text and not HAS_DIGIT.search(text):
         return found, found
-    field = build_field(text, found)
+    known = sorted(found + parted_spans(text))
+    field = build_field(text, known)
     if (field.labels != OTHER).all():
-        return found, found
+        return found, known
     chance = marginals(field, model)
     added = [(start, int(chance[i, :OTHER].argmax()), end) for i, (start, end) in enumerate(field.places)
              if field.labels[i] == OTHER and chance[i, :OTHER].max() >= CERTAIN
              and (len(digits_of(text[start:end])) >= LEAST_DIGITS or "@" in text[start:end])]
-    return found, sorted(found + added)
+    return found, sorted(known + added)
 
 
 def listed(spans: list[Span]) -> str:

@@ -151,6 +151,26 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(table.where("false")).count() == 0
 
 
+def test_numbers_beside_other_numbers_are_found(spark):
+    # Made-up numbers; in each text no pattern finds anything.
+    texts = {"see 2353820953013749 4550997810720808 there": "see 2353820953013749 <card> there",
+             "2024 4111 1111 1111 1111 12/27": "2024 <card> 12/27",
+             "call +1 (988) 555-2485 2024-05-01 now": "call <phone> 2024-05-01 now",
+             "years 1990 1991 1992 1993 1994 2001 2002 2003 2004": None}
+    assert not any(map(personal_data.pattern_spans, texts))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(table).collect()}
+    assert clean == {i: expected or text for i, (text, expected) in enumerate(texts.items())}
+
+
+def test_the_field_also_reads_texts_without_any_pattern():
+    shapes = personal_data.np.full((personal_data.SHAPES, 5), -9.0)
+    shapes[:, personal_data.OTHER] = 0
+    shapes[personal_data.shape("988-555-2485")] = [-9, -9, -9, 0, -9]
+    model = personal_data.FieldModel(shapes, personal_data.np.zeros((5, 5)), personal_data.np.zeros((5, 5)))
+    assert personal_data.all_spans("call 988-555-2485 or 12", model) == ([], [(5, 3, 17)])
+
+
 def test_similar_tokens_share_a_label():
     model = personal_data.FieldModel(*(x for x in (
         personal_data.np.log(personal_data.np.full((personal_data.SHAPES, 5), 0.2)),
