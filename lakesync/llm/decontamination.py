@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.key_bitmap import key_bitmap, may_hold
@@ -16,7 +16,7 @@ from lakesync.sources.folder import read_table
 WINDOW_TOKENS = 8
 # Shorter questions are too common to be told from ordinary text.
 LEAST_TOKENS = 5
-# Part of a window's tokens that must be words of the text and no placeholders.
+# Part of a window's tokens that must be words of the text and no placeholders, to match with other values.
 LEAST_LITERAL = 0.5
 # Part of a question's windows that a document must hold.
 COVERAGE = 0.5
@@ -55,33 +55,39 @@ def template(data: bytes, words: np.ndarray, starts: np.ndarray, stops: np.ndarr
 def template_windows(table: DataFrame, key: str, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
     """Windows of each text: ``key`` (their hash), ``place`` and the values in their ``slots``.
 
+    A window with placeholders also comes with the hash of its own words, without slots. Where
+    placeholders prevail, that is its only one, and it is not ``free`` to have other values.
     With ``wanted``, only windows that may be in that bitmap.
     """
     shared = table.sparkSession.sparkContext.broadcast(wanted)
 
-    @F.pandas_udf("key array<long>, place array<long>, slots array<array<long>>")
+    @F.pandas_udf("key array<long>, place array<long>, slots array<array<long>>, free array<boolean>")
     def cut(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for _, data, words, starts, stops in hashed_words(texts.tolist(), TOKEN_BYTES):
             tokens, replaced = template(data, words, starts, stops)
-            keys, places, slots = [], [], []
+            keys, places, slots, frees = [], [], [], []
             literal = np.concatenate([[0], np.cumsum(~replaced)])
             for size in sizes:
                 if len(tokens) < size:
                     continue
-                found = windows(tokens, size)
-                ok = literal[size:] - literal[:-size] >= LEAST_LITERAL * size
-                if shared.value is not None:
-                    ok &= may_hold(shared.value, found)
-                at = np.flatnonzero(ok)
-                keys += found[at].view("int64").tolist()
-                places += at.tolist()
-                slots += [words[i:i + size][replaced[i:i + size]].view("int64").tolist() for i in at]
-            rows.append((keys, places, slots))
-        return pd.DataFrame(rows, columns=["key", "place", "slots"])
+                n_literal = literal[size:] - literal[:-size]
+                free = n_literal >= LEAST_LITERAL * size
+                for hashed, ok, valued in ((tokens, free, True), (words, n_literal < size, False)):
+                    found = windows(hashed, size)
+                    if shared.value is not None:
+                        ok = ok & may_hold(shared.value, found)
+                    at = np.flatnonzero(ok)
+                    keys += found[at].view("int64").tolist()
+                    places += at.tolist()
+                    slots += [words[i:i + size][replaced[i:i + size]].view("int64").tolist() if valued else [] for i in at]
+                    frees += free[at].tolist()
+            rows.append((keys, places, slots, frees))
+        return pd.DataFrame(rows, columns=["key", "place", "slots", "free"])
 
     return (table.select(key, cut("text").alias("cut"))
-            .select(key, F.inline(F.arrays_zip("cut.key", "cut.place", "cut.slots")).alias("key", "place", "slots")))
+            .select(key, F.inline(F.arrays_zip("cut.key", "cut.place", "cut.slots", "cut.free"))
+                    .alias("key", "place", "slots", "free")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -91,8 +97,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Windows of a question's template meet equal windows of documents in a hash join. Windows
     at one distance belong to one copy of the question; there, each value of a slot must
     always stand for the same value (``3`` may become ``7``, but then everywhere). A question
-    is leaked where such copies hold at least ``COVERAGE`` of its windows. ``coverage`` is that
-    part, and ``changed`` tells whether any slot has another value.
+    is leaked where such copies hold at least ``COVERAGE`` of its windows. Windows made mostly of
+    placeholders only match word for word; copies may hold that part of all windows or of the
+    others. ``coverage`` is the larger part, and ``changed`` tells whether any slot has another
+    value.
 
     NULL texts and questions under ``LEAST_TOKENS`` tokens match nothing. Rows that share a
     doc_id (or have none) count as one document, and repeated rows count once. Other columns
@@ -109,18 +117,25 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         if size < WINDOW_TOKENS:
             questions = questions.union(template_windows(items.where(F.col("size") == size), "item_id", [size], None))
     questions = questions.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    totals = questions.groupBy("item_id").agg(F.count_distinct("item_place").alias("n_windows"))
+    free_place = F.when(F.col("free"), F.col("item_place"))
+    totals = questions.groupBy("item_id").agg(F.count_distinct("item_place").alias("n_windows"),
+                                              F.count_distinct(free_place).alias("n_free"))
 
-    found = template_windows(documents, "doc_id", sizes, key_bitmap(questions)).join(questions, "key")
+    found = template_windows(documents, "doc_id", sizes, key_bitmap(questions)).drop("free").join(questions, "key")
     copies = (found.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("distance"))
-              .agg(F.collect_set("item_place").alias("places"),
+              .agg(F.collect_set("item_place").alias("places"), F.collect_set(free_place).alias("free_places"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values")))
     consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
+
+    def part(places: str, total: str) -> Column:
+        return F.try_divide(F.size(F.array_distinct(F.flatten(places))), F.col(total))
+
     return (copies.where(consistent).groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
+            .agg(F.collect_list("places").alias("places"), F.collect_list("free_places").alias("free_places"),
                  F.max(F.exists("values", lambda v: v["item_slots"] != v["slots"])).alias("changed"))
-            .join(totals, "item_id").where(F.col("n_found") >= COVERAGE * F.col("n_windows"))
-            .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("coverage"), "changed"))
+            .join(totals, "item_id")
+            .withColumn("coverage", F.greatest(part("places", "n_windows"), part("free_places", "n_free")))
+            .where(F.col("coverage") >= COVERAGE).select("doc_id", "item_id", "coverage", "changed"))
 
 
 def leaked_questions(spark: SparkSession, folder: str) -> DataFrame:

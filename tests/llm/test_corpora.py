@@ -62,6 +62,17 @@ def test_reworded_questions_are_found(spark):
     assert decontamination.find_leaks(table, benchmark.where("false")).count() == 0
 
 
+def test_questions_made_of_numbers_or_names_are_found_word_for_word(spark):
+    # Made-up questions and documents.
+    questions = ["What is 48 + 17 - 9 + 35?", "Who was older, Marie Curie, Albert Einstein, Niels Bohr or Paul Dirac?"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = spark.createDataFrame([(0, f"Easy. {questions[0]} Let us see."), (1, f"Some text\n{questions[1]}"),
+                                  (2, "What is 48 + 17 - 9 + 36?"), (3, "1 2 3 4 5 6 7 8 9 10 11 12"),
+                                  (4, "Ann Lee, Bob Ray, Cid Fox, Dan Orr or Eve Poe")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0, 1.0, False), (1, 1, 1.0, False)]
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     urls = [None, "", "no scheme", "http://", "http://a.net", "http://A.Net/x?y", "https://example.net/en/1", "http://xexample.net/en/",
             "https://www.example.com/de/x#y", "http://m.x.org/fr/", "http://m.x.org/fr", "http://x.org/?u=http://a.net/",
