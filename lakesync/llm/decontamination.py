@@ -52,12 +52,20 @@ def template(data: bytes, words: np.ndarray, starts: np.ndarray, stops: np.ndarr
     return tokens, number | unit | name
 
 
+def first_readings(data: bytes, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.uint64]:
+    """The placeholders that a text's first word may become where the text follows another."""
+    first = data[int(starts[0]):int(stops[0])]
+    name = len(first) > 1 and 65 <= first[0] <= 90 and first[1] >= 97
+    return [NAME] * name + [UNIT] * bool(np.isin(words[0], UNIT_HASHES))
+
+
 def template_windows(table: DataFrame, key: str, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
     """Windows of each text: ``key`` (their hash), ``place`` and the values in their ``slots``.
 
     A window with placeholders also comes with the hash of its own words, without slots. Where
     placeholders prevail, that is its only one, and it is not ``free`` to have other values.
-    With ``wanted``, only windows that may be in that bitmap.
+    With ``wanted``, only windows that may be in that bitmap; without, the first window also
+    comes as it reads after other text.
     """
     shared = table.sparkSession.sparkContext.broadcast(wanted)
 
@@ -82,6 +90,12 @@ def template_windows(table: DataFrame, key: str, sizes: list[int], wanted: np.nd
                     places += at.tolist()
                     slots += [words[i:i + size][replaced[i:i + size]].view("int64").tolist() if valued else [] for i in at]
                     frees += free[at].tolist()
+                if shared.value is None and not replaced[0] and n_literal[0] - 1 >= LEAST_LITERAL * size:
+                    for first in first_readings(data, words, starts, stops):
+                        keys += windows(np.concatenate([[first], tokens[1:size]]), size).view("int64").tolist()
+                        places.append(0)
+                        slots.append(words[:size][np.concatenate([[True], replaced[1:size]])].view("int64").tolist())
+                        frees.append(True)
             rows.append((keys, places, slots, frees))
         return pd.DataFrame(rows, columns=["key", "place", "slots", "free"])
 

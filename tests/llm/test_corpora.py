@@ -73,6 +73,17 @@ def test_questions_made_of_numbers_or_names_are_found_word_for_word(spark):
     assert sorted(tuple(r) for r in found) == [(0, 0, 1.0, False), (1, 1, 1.0, False)]
 
 
+def test_short_questions_are_found_after_other_text(spark):
+    # Made-up questions and documents.
+    items = spark.createDataFrame([(0, "What is the boiling point of water"), (1, "Who was the first mayor of Paris"),
+                                   (2, "In which year did the tower open")], "item_id long, text string")
+    docs = spark.createDataFrame([(0, "3) What is the boiling point of water"), (1, "3) Who was the first mayor of Rome"),
+                                  (2, "Who was the first mayor of Rome"), (3, "3) In which year did the tower open"),
+                                  (4, "3) What is the melting point of water")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0, 1.0, False), (1, 1, 1.0, True), (2, 1, 1.0, True), (3, 2, 1.0, False)]
+
+
 def test_url_rules_equal_a_scan_of_all_rules(spark):
     urls = [None, "", "no scheme", "http://", "http://a.net", "http://A.Net/x?y", "https://example.net/en/1", "http://xexample.net/en/",
             "https://www.example.com/de/x#y", "http://m.x.org/fr/", "http://m.x.org/fr", "http://x.org/?u=http://a.net/",
