@@ -41,9 +41,11 @@ PHONE_PART = re.compile(r"\+[0-9](?:[\x20().-]*[0-9]){8,14}(?=[).-]*[\x20(])")
 
 # Token shapes are hashed to this many classes, so the model has a fixed size.
 SHAPES = 1 << 12
-# Probability from which a token is reported, and digits it must have.
+# Probability from which a token is reported, and digits that its whole number must have.
 CERTAIN = 0.9
 LEAST_DIGITS = 6
+# Digits at the end of a number by which its repeats are known.
+END_DIGITS = 7
 ROUNDS = 30
 
 
@@ -122,7 +124,7 @@ def shape(token: str) -> int:
 def build_field(text: str, spans: list[Span]) -> Field:
     places, shapes, labels, neighbours, similar = [], [], [], [], []
     last: dict[str, int] = {}
-    at = 0
+    at, run = 0, ""
     for match in TOKEN.finditer(text):
         token = match[0].strip(".,;:!?()[]\"'") or match[0]
         start = match.start() + match[0].index(token)
@@ -131,13 +133,18 @@ def build_field(text: str, spans: list[Span]) -> Field:
             at += 1
         label = next((kind for first, kind, stop in spans[at:at + len(KINDS)] if first < end and stop > start), OTHER)
         node = len(places)
+        digits = digits_of(token)
         if places and not text[places[-1][1]:start].strip(" ()-."):
             neighbours.append((node - 1, node))
-        digits = digits_of(token)
-        key = digits[-7:] if len(digits) >= LEAST_DIGITS and "@" not in token else token.lower()
-        if key in last:
-            similar.append((last[key], node))
-        last[key] = node
+        else:
+            run = ""
+        # A number written with spaces ends like its repeats, though none of its tokens does.
+        run = (run + digits)[-END_DIGITS:]
+        keys = {digits[-END_DIGITS:] if len(digits) >= LEAST_DIGITS and "@" not in token else token.lower()}
+        if len(run) == END_DIGITS and digits and "@" not in token:
+            keys.add(run)
+        similar += [(other, node) for other in sorted({last[key] for key in keys if key in last})]
+        last.update(dict.fromkeys(keys, node))
         places.append((start, end))
         shapes.append(shape(token))
         labels.append(label)
@@ -218,6 +225,39 @@ def marginals(field: Field, model: FieldModel) -> np.ndarray:
     return np.exp(belief - np.logaddexp.reduce(belief, axis=1)[:, None])
 
 
+def added_spans(text: str, field: Field, chance: np.ndarray, known: list[Span]) -> list[Span]:
+    """What the field finds beside the ``known`` spans.
+
+    Neighbouring tokens are one number if together they repeat the end of a known one; short
+    tokens count only so, since their shape is that of any small number.
+    """
+    ends = {digits[-END_DIGITS:]: digits for start, kind, end in known
+            if kind in (2, 3) and (digits := digits_of(text[start:end]))}
+    joined = {b for _, b in field.neighbours}
+    sure = (field.labels == OTHER) & (chance[:, :OTHER].max(axis=1) >= CERTAIN)
+    kinds = np.where(sure, chance[:, :OTHER].argmax(axis=1), OTHER).tolist()
+    tokens = [digits_of(text[start:end]) for start, end in field.places]
+    spans: list[Span] = []
+    for i, (start, end) in enumerate(field.places):
+        if kinds[i] == OTHER:
+            continue
+        first, number, email = i, tokens[i], "@" in text[start:end]
+        while not email and first in joined and kinds[first - 1] == kinds[i]:
+            longer = tokens[first - 1] + number
+            # Past the common end, a token belongs to the number only if it goes on like the known one.
+            if len(number) >= END_DIGITS and not ends.get(number[-END_DIGITS:], "").endswith(longer[-len(number) - 1:]):
+                break
+            first, number = first - 1, longer
+        if not email and number[-END_DIGITS:] in ends:
+            start = field.places[first][0]
+        elif len(tokens[i]) < LEAST_DIGITS and not email:
+            continue
+        while spans and spans[-1][0] >= start:
+            spans.pop()
+        spans.append((start, kinds[i], end))
+    return spans
+
+
 def all_spans(text: str, model: FieldModel) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with parted numbers and what the field adds."""
     found = pattern_spans(text)
@@ -227,11 +267,7 @@ def all_spans(text: str, model: FieldModel) -> tuple[list[Span], list[Span]]:
     field = build_field(text, known)
     if (field.labels != OTHER).all():
         return found, known
-    chance = marginals(field, model)
-    added = [(start, int(chance[i, :OTHER].argmax()), end) for i, (start, end) in enumerate(field.places)
-             if field.labels[i] == OTHER and chance[i, :OTHER].max() >= CERTAIN
-             and (len(digits_of(text[start:end])) >= LEAST_DIGITS or "@" in text[start:end])]
-    return found, sorted(known + added)
+    return found, sorted(known + added_spans(text, field, marginals(field, model), known))
 
 
 def listed(spans: list[Span]) -> str:

@@ -171,6 +171,16 @@ def test_the_field_also_reads_texts_without_any_pattern():
     assert personal_data.all_spans("call 988-555-2485 or 12", model) == ([], [(5, 3, 17)])
 
 
+def test_repeats_written_with_spaces_are_one_span():
+    # Made-up numbers; three digits alone look like a part of a phone number here.
+    shapes = personal_data.np.log(personal_data.np.full((personal_data.SHAPES, 5), 0.2))
+    shapes[personal_data.shape("100")] = personal_data.np.log([0.01, 0.01, 0.01, 0.96, 0.01])
+    model = personal_data.FieldModel(shapes, 2 * personal_data.np.eye(5), 4 * personal_data.np.eye(5))
+    text = "call +1 (988) 555-2485 or later 988 555 2485 today, not rows 100 200 300"
+    base, spans = personal_data.all_spans(text, model)
+    assert [text[a:b] for a, _, b in spans if (a, _, b) not in base] == ["988 555 2485"]
+
+
 def test_similar_tokens_share_a_label():
     model = personal_data.FieldModel(*(x for x in (
         personal_data.np.log(personal_data.np.full((personal_data.SHAPES, 5), 0.2)),
