@@ -33,24 +33,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id.
+    """One document of each group of near duplicates: that with the smallest doc_id, if any has one.
 
-    Rows that repeat its doc_id go too. Documents without doc_id can't be told apart and stay.
+    Rows get a key of their own, so different texts that share a doc_id, or have none, all stay.
     """
-    groups = _stored(spark, near_duplicates(docs.select("doc_id", "text")).select("doc_id", "component_id"), "groups")
-    copies = _stored(spark, groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    repeated = _stored(spark, groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-                       .select("doc_id"), "repeated")
-    kept = docs.join(copies, "doc_id", "left_anti")
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
+    rows = _stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = _stored(spark, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+                     .join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = (groups.groupBy("_group").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+            .select("_group", F.col("first._row").alias("_kept")))
+    copies = _stored(spark, groups.join(kept, "_group").where("_row <> _kept").select("_row"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no question of the benchmark. Those without doc_id share one verdict."""
-    leaks = find_leaks(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark", "item_id", "text"))
+    """Documents that hold no question of the benchmark; each text is judged by itself."""
+    digest = F.sha2("text", 256)
+    leaks = find_leaks(docs.select(digest.alias("doc_id"), "text"),
+                       read_table(spark, sf_dir, "benchmark", "item_id", "text"))
     leaked = _stored(spark, leaks.select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    return docs.join(leaked, digest == F.col("leaked"), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

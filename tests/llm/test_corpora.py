@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import corpus_pipeline
 from lakesync.llm import chat, decontamination, similarity, url_rules, web_archive
 from lakesync.session import new_work_dir
 
@@ -134,3 +135,18 @@ def test_only_maximal_conversations_stay(spark):
     assert found[3]["rendered"] == ("<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
                                     "<|im_start|>user\nbye<|im_end|>\n")
     assert chat.render_maximal(table.where("false")).count() == 0
+
+
+def test_documents_that_share_an_id_are_judged_by_themselves(spark, tmp_path):
+    # Made-up question and documents.
+    question = "Which of these small animals can live both in water and on dry land?"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean, other = "The old mill by the river was sold last spring", "Nobody knew why the lights went out that night"
+    docs = spark.createDataFrame([(None, question), (None, clean), (7, other), (7, "A third text about bread and butter"),
+                                  (9, other), (3, clean), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()
+    assert len(kept) == 6 and question not in {r["text"] for r in kept}
+    kept = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, question), (3, clean), (7, other),
+                                        (7, "A third text about bread and butter"), (None, None)}
+    assert len(kept) == 5
