@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakesync.llm.byte_pairs import BytePairEncoder, token_bytes
-from lakesync.llm.segments import REMEMBERED, tokenizer_path
+from lakesync.llm.segments import BLOCK_CHARS, REMEMBERED, tokenizer_path
 from lakesync.session import new_work_dir
 from lakesync.sources.folder import read_table
 
@@ -68,57 +69,65 @@ class Aligner:
         self._cut = None if any(re.search("[^▁]▁", name) for name in names) else re.compile(r"(?<=\S)(?= )")
         self._spaces = re.compile(r"\s ")
         self._known: dict[str, tuple | None] = {}
+        self._last_space = self._pieces.encode("a ")[len(self._pieces.encode("a")):]
 
-    def _piece_ids(self, words: str) -> list[int]:
-        """Pieces of a part that starts with a space, which the model adds by itself."""
-        if words == " ":
-            return self._pieces.encode("a ")[len(self._pieces.encode("a")):]
-        return self._pieces.encode(words[1:])
+    def _parts(self, text: str) -> list[str]:
+        """Parts of ' ' and the text that both tokenizers treat apart; each starts with a space."""
+        if self._cut is None:
+            return [" " + text]
+        if text[0] == " " or self._spaces.search(text):
+            return self._cut.split(" " + text)
+        return [" " + word for word in text.split(" ")]
 
-    def _align(self, words: str) -> tuple[int, int, str, bytes] | None:
+    def _aligned(self, words: str, a: list[int], b: list[int]) -> tuple[int, int, str, bytes] | None:
         """Numbers of tokens and pieces, groups as text and pairs; None if bytes were changed."""
-        a, b = self._bytes.ids(words), self._piece_ids(words)
-        if b"".join(self._piece_bytes[i] for i in b) != words.encode():
+        sizes, pieces = self._sizes, [self._piece_bytes[i] for i in b]
+        if b"".join(pieces) != words.encode():
             return None
-        groups, pairs, i, j = [], array("Q"), 0, 0
+        groups, pairs, i, j = [], [], 0, 0
         while i < len(a):
             first, start = i, j
-            ahead = self._sizes[a[i]] - len(self._piece_bytes[b[j]])
+            ahead = sizes[a[i]] - len(pieces[j])
             i, j = i + 1, j + 1
             while ahead:
                 if ahead < 0:
-                    ahead += self._sizes[a[i]]
+                    ahead += sizes[a[i]]
                     i += 1
                 else:
-                    ahead -= len(self._piece_bytes[b[j]])
+                    ahead -= len(pieces[j])
                     j += 1
             groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[start:j])))
             pairs.append((b[j - 1] % PARTITIONS << ID_BITS | b[j - 1]) << ID_BITS | a[i - 1])
-        return len(a), len(b), ";".join(groups), pairs.tobytes()
-
-    def __call__(self, text: str) -> tuple[int, int, str, np.ndarray]:
-        """Numbers of tokens and pieces, groups and pairs of a text; none if it is empty or was changed."""
-        known, found = self._known, []
-        if text:
-            if self._cut is None:
-                parts = [" " + text]
-            elif text[0] == " " or self._spaces.search(text):
-                parts = self._cut.split(" " + text)
-            else:
-                parts = [" " + word for word in text.split(" ")]
-            for words in parts:
-                if words in known:
-                    aligned = known[words]
-                else:
-                    aligned = self._align(words)
-                    if len(known) < REMEMBERED:
-                        known[words] = aligned
-                if aligned is None:
-                    found = []
-                    break
-                found.append(aligned)
-        a, b, groups, pairs = zip(*found) if found else ((), (), (), ())
-        return sum(a), sum(b), ";".join(groups), np.frombuffer(b"".join(pairs), np.uint64)
+        return len(a), len(b), ";".join(groups), array("Q", pairs).tobytes()
+
+    def __call__(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
+        """Numbers of tokens and pieces, groups and pairs of each text; none if it is empty or was changed."""
+        split, known = [self._parts(text) if text else [] for text in texts], self._known
+        parts = list(set().union(*split).difference(known))
+        # The model adds the first space by itself, but not to an empty text.
+        pieces = self._pieces.encode([part[1:] for part in parts], num_threads=1)
+        new = {part: self._aligned(part, np.frombuffer(a, "<u4").tolist(), b if part != " " else self._last_space)
+               for part, a, b in zip(parts, self._bytes.encode_all(parts), pieces)}
+        if len(known) < REMEMBERED:
+            known.update(new)
+        else:
+            known = ChainMap(known, new)
+        for parts in split:
+            found = list(map(known.__getitem__, parts))
+            a, b, groups, pairs = zip(*found) if found and None not in found else ((), (), (), ())
+            yield sum(a), sum(b), ";".join(groups), np.frombuffer(b"".join(pairs), np.uint64)
+
+
+def in_groups(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Neighbouring texts in groups of about ``BLOCK_CHARS`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= BLOCK_CHARS:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 @lru_cache(maxsize=1)
@@ -209,8 +218,8 @@ def _collect(byte_tokenizer: str, piece_model: str):
 
         for batch in batches:
             rows, chars = [], 0
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                n_a, n_b, groups, pairs = align(text)
+            aligned = (found for group in in_groups(batch["text"].to_pylist()) for found in align(group))
+            for doc_id, (n_a, n_b, groups, pairs) in zip(batch["doc_id"].to_pylist(), aligned):
                 rows.append((len(links), doc_id, n_a, n_b, groups.count(";") + 1 if groups else 0, len(pairs), groups))
                 links.append(pairs)
                 size += len(pairs)

@@ -2,24 +2,34 @@
 
 A segment tree holds the rank of the merge that every pair of neighbouring symbols allows. Its
 root is the leftmost pair of lowest rank; merging that pair changes three leaves, each in
-logarithmic time, so that even a word of a million letters takes seconds.
+logarithmic time, so that even a word of a million letters takes seconds. Short words are merged
+together: their trees are rows of one array, and each step merges one pair in every word.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import ChainMap
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm.segments import SegmentEncoder, tokenizer_path
+from lakesync.llm.byte_tokens import PATTERN
+from lakesync.llm.segments import REMEMBERED, SegmentEncoder, tokenizer_path
 from lakesync.sources.folder import read_table
 
 NO_MERGE = 1 << 62
+# Words of up to so many bytes are merged together, in groups of about so many bytes.
+SHORT_BYTES = 32
+GROUP_BYTES = 1 << 20
+# Characters from here on may be letters for one Unicode version and unknown to another.
+FIRST_UNSURE = "\u0250"
 
 
 def byte_letters() -> list[str]:
@@ -37,6 +47,58 @@ class Merges:
         """``pairs`` are (left, right, joined), most preferred first."""
         self._ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(pairs)}
         self._joined = [joined for _, _, joined in pairs]
+        keys = np.array([*self._ranks, NO_MERGE], "int64")
+        self._order = np.argsort(keys)
+        self._keys, self._joined_ids = keys[self._order], np.array([*self._joined, 0], "int64")
+
+    def _found(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, leaves: int) -> np.ndarray:
+        """Leaves (rank * leaves + place) of pairs of ids; a negative id is no neighbour."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self._keys, pairs)
+        return np.where((self._keys[at] == pairs) & (right >= 0), self._order[at] * leaves + place, NO_MERGE)
+
+    def apply_to_all(self, symbols: np.ndarray) -> None:
+        """Merge every row of a matrix whose width is a power of two; -1 fills it up.
+
+        Merged symbols stay at the place of their first one; -1 takes the others' places.
+        """
+        n, leaves = symbols.shape
+        width = leaves + 1
+        ids = np.full((n, width), -1, "int64")  # with a last column that no word reaches
+        ids[:, :leaves] = symbols
+        after = np.tile(np.arange(1, width + 1), (n, 1))
+        before = np.tile(np.arange(-1, leaves), (n, 1))
+        tree = np.full((n, 2 * leaves), NO_MERGE, "int64")
+        tree[:, leaves:] = self._found(ids[:, :-1], ids[:, 1:], np.arange(leaves), leaves)
+        for node in range(leaves - 1, 0, -1):
+            tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
+        ids, after, before, tree = (x.reshape(-1) for x in (ids, after, before, tree))
+        rows = np.arange(n)
+        while True:
+            root = tree[rows * 2 * leaves + 1]
+            rows, root = rows[root != NO_MERGE], root[root != NO_MERGE]
+            if not len(rows):
+                break
+            rank, place = np.divmod(root, leaves)
+            word, top = rows * width, rows * 2 * leaves
+            gone = after[word + place]
+            following = after[word + gone]
+            ids[word + place] = joined = self._joined_ids[rank]
+            ids[word + gone] = -1
+            after[word + place] = following
+            before[word + np.minimum(following, leaves)] = place
+            former = before[word + place]
+            first = np.maximum(former, 0)
+            tree[top + leaves + gone] = NO_MERGE
+            tree[top + leaves + place] = self._found(joined, ids[word + np.minimum(following, leaves)], place, leaves)
+            changed = self._found(ids[word + first], joined, first, leaves)
+            tree[top + leaves + first] = np.where(former >= 0, changed, tree[top + leaves + first])
+            nodes = np.concatenate([gone, place, first]) + leaves
+            top = np.concatenate([top, top, top])
+            for _ in range(leaves.bit_length() - 1):
+                nodes >>= 1
+                tree[top + nodes] = np.minimum(tree[top + 2 * nodes], tree[top + 2 * nodes + 1])
+        symbols[:] = ids.reshape(n, width)[:, :leaves]
 
     def apply(self, symbols: list[int]) -> list[int]:
         """The symbols after all merges, the leftmost pair of lowest rank first."""
@@ -94,26 +156,62 @@ class BytePairEncoder(SegmentEncoder):
         super().__init__(path, len)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        self._ids = vocabulary = model["vocab"]
+        vocabulary = model["vocab"]
         rules = [rule if isinstance(rule, list) else rule.split(" ") for rule in model["merges"]]
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in rules])
-        self._special = {token.content: number for number, token in
-                         self._tokenizer.get_added_tokens_decoder().items()} if special else {}
-        self._parts = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
-
-    def ids(self, text: str) -> list[int]:
-        """Token ids of a text that is encoded as one segment."""
-        out: list[int] = []
-        for part in self._parts.split(text) if self._parts else (text,):
-            if part in self._special:
-                out.append(self._special[part])
-                continue
-            for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(part) if part else ():
-                out.extend(self._merges.apply([self._ids[letter] for letter in word]))
+        self._byte_ids = np.array([vocabulary[letter] for letter in byte_letters()], "int64")
+        special_ids = {token.content: np.array([number], "<u4").tobytes() for number, token in
+                       self._tokenizer.get_added_tokens_decoder().items()} if special else {}
+        self._special = re.compile("(" + "|".join(map(re.escape, special_ids)) + ")") if special_ids else None
+        self._split = regex.compile(PATTERN).findall
+        self._words: dict[str, bytes] = special_ids
+
+    def words(self, text: str) -> list[str]:
+        """What the tokenizer merges apart from each other: words, numbers, signs and blanks."""
+        if self._special and self._special.search(text):
+            parts = self._special.split(text)  # every second one is a special token
+            return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self.words(part))]
+        if text.isascii() or max(text) < FIRST_UNSURE:
+            return self._split(text)
+        return [text[start:stop] for _, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _merged(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each word."""
+        out, by_size = {}, {}
+        for word in words:
+            data = word.encode()
+            if len(data) > SHORT_BYTES:
+                ids = self._merges.apply(self._byte_ids[np.frombuffer(data, np.uint8)].tolist())
+                out[word] = np.array(ids, "<u4").tobytes()
+            else:
+                by_size.setdefault(1 << (len(data) - 1).bit_length(), []).append((word, data))
+        for size, group in by_size.items():
+            for start in range(0, len(group), GROUP_BYTES // size):
+                part = group[start:start + GROUP_BYTES // size]
+                lengths = np.array([len(data) for _, data in part])
+                symbols = np.full((len(part), size), -1, "int64")
+                symbols[np.arange(size) < lengths[:, None]] = self._byte_ids[
+                    np.frombuffer(b"".join(data for _, data in part), np.uint8)]
+                if size > 1:
+                    self._merges.apply_to_all(symbols)
+                kept = symbols >= 0
+                ids = symbols[kept].astype("<u4").tobytes()
+                stops = (4 * np.cumsum(kept.sum(1))).tolist()
+                for (word, _), first, stop in zip(part, [0, *stops], stops):
+                    out[word] = ids[first:stop]
         return out
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.ids(text), "<u4").tobytes() for text in texts]
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of texts, each different word being merged once."""
+        split, known = list(map(self.words, texts)), self._words
+        new = self._merged(set().union(*split).difference(known))
+        if len(known) < REMEMBERED:
+            known.update(new)
+        else:
+            known = ChainMap(known, new)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    _encode = encode_all
 
 
 @lru_cache(maxsize=2)

@@ -63,7 +63,12 @@ def test_merges_are_made_leftmost_lowest_rank_first():
                 break
             rank, i = min(ranks)
             expected[i:i + 2] = [rules[rank][2]]
-        assert byte_pairs.Merges(rules).apply(symbols) == expected
+        merges = byte_pairs.Merges(rules)
+        assert merges.apply(symbols) == expected
+        together = byte_pairs.np.full((3, 16), -1)
+        together[::2, :len(symbols)] = symbols
+        merges.apply_to_all(together)
+        assert [[i for i in row if i >= 0] for row in together.tolist()] == [expected, [], expected]
 
 
 def test_very_long_words_and_blanks_take_seconds(path):
