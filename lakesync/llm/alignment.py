@@ -21,8 +21,9 @@ import heapq
 import re
 from array import array
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -60,11 +61,16 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self._bytes = BytePairEncoder(byte_tokenizer, special=False)
-        self._sizes = [len(token) for token in token_bytes(byte_tokenizer)]
+        self._sizes = np.array([len(token) for token in token_bytes(byte_tokenizer)])
         self._pieces = SentencePieceProcessor(model_file=piece_model)
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
         self._piece_bytes = [bytes([int(name[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", name)
                              else name.replace("▁", " ").encode() for name in names]
+        self._piece_sizes = np.array(list(map(len, self._piece_bytes)))
+        ids = np.arange(len(names))
+        self._piece_keys = (ids % PARTITIONS << ID_BITS | ids) << ID_BITS
+        # Each id as text, followed by a comma, or by what ends its side of a group.
+        self._names = np.array([[f"{i}{end}" for i in range(max(len(names), len(self._sizes)))] for end in ",|;"], object)
         # A vocabulary with pieces over several words needs whole texts.
         self._cut = None if any(re.search("[^▁]▁", name) for name in names) else re.compile(r"(?<=\S)(?= )")
         self._spaces = re.compile(r"\s ")
@@ -79,26 +85,34 @@ class Aligner:
             return self._cut.split(" " + text)
         return [" " + word for word in text.split(" ")]
 
-    def _aligned(self, words: str, a: list[int], b: list[int]) -> tuple[int, int, str, bytes] | None:
-        """Numbers of tokens and pieces, groups as text and pairs; None if bytes were changed."""
-        sizes, pieces = self._sizes, [self._piece_bytes[i] for i in b]
-        if b"".join(pieces) != words.encode():
-            return None
-        groups, pairs, i, j = [], [], 0, 0
-        while i < len(a):
-            first, start = i, j
-            ahead = sizes[a[i]] - len(pieces[j])
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead += sizes[a[i]]
-                    i += 1
-                else:
-                    ahead -= len(pieces[j])
-                    j += 1
-            groups.append(",".join(map(str, a[first:i])) + "|" + ",".join(map(str, b[start:j])))
-            pairs.append((b[j - 1] % PARTITIONS << ID_BITS | b[j - 1]) << ID_BITS | a[i - 1])
-        return len(a), len(b), ";".join(groups), array("Q", pairs).tobytes()
+    def _aligned(self, parts: list[str], tokens: list[bytes], pieces: list[list[int]]
+                 ) -> Iterator[tuple[int, int, str, bytes] | None]:
+        """For each part the numbers of its tokens and pieces, its groups as text, each with a
+        semicolon, and its pairs; None if the pieces don't have its bytes."""
+        def changed(text: str, ids: Iterable[int]) -> bool:
+            return b"".join(map(self._piece_bytes.__getitem__, ids)) != text.encode()
+
+        if changed("".join(parts), chain.from_iterable(pieces)):
+            good = [not changed(part, ids) for part, ids in zip(parts, pieces)]
+            found = self._aligned(*(list(compress(x, good)) for x in (parts, tokens, pieces)))
+            yield from (next(found) if fits else None for fits in good)
+            return
+        a, b = np.frombuffer(b"".join(tokens), "<u4"), np.fromiter(chain.from_iterable(pieces), "int64")
+        ends_a, ends_b = np.cumsum(self._sizes[a]), np.cumsum(self._piece_sizes[b])
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        pairs = (self._piece_keys[b[last_b]] | a[last_a]).astype("uint64").tobytes()
+        # Texts of all ids with what follows them, ordered by group, tokens before pieces.
+        names = np.concatenate([self._names[0, a], self._names[0, b]])
+        names[last_a], names[len(a) + last_b] = self._names[1, a[last_a]], self._names[2, b[last_b]]
+        group = np.concatenate([2 * np.searchsorted(ends, ends_a), 2 * np.searchsorted(ends, ends_b) + 1])
+        names = names[np.argsort(group, kind="stable")].tolist()
+        n_a, n_b = [len(ids) // 4 for ids in tokens], [len(ids) for ids in pieces]
+        n_groups = np.searchsorted(ends, ends_a[np.cumsum(n_a) - 1], "right").tolist()
+        name = pair = 0
+        for in_a, in_b, groups in zip(n_a, n_b, n_groups):
+            yield in_a, in_b, "".join(names[name:name + in_a + in_b]), pairs[pair:8 * groups]
+            name, pair = name + in_a + in_b, 8 * groups
 
     def __call__(self, texts: list[str | None]) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """Numbers of tokens and pieces, groups and pairs of each text; none if it is empty or was changed."""
@@ -106,8 +120,8 @@ class Aligner:
         parts = list(set().union(*split).difference(known))
         # The model adds the first space by itself, but not to an empty text.
         pieces = self._pieces.encode([part[1:] for part in parts], num_threads=1)
-        new = {part: self._aligned(part, np.frombuffer(a, "<u4").tolist(), b if part != " " else self._last_space)
-               for part, a, b in zip(parts, self._bytes.encode_all(parts), pieces)}
+        pieces = [ids if part != " " else self._last_space for part, ids in zip(parts, pieces)]
+        new = dict(zip(parts, self._aligned(parts, self._bytes.encode_all(parts), pieces))) if parts else {}
         if len(known) < REMEMBERED:
             known.update(new)
         else:
@@ -115,7 +129,7 @@ class Aligner:
         for parts in split:
             found = list(map(known.__getitem__, parts))
             a, b, groups, pairs = zip(*found) if found and None not in found else ((), (), (), ())
-            yield sum(a), sum(b), ";".join(groups), np.frombuffer(b"".join(pairs), np.uint64)
+            yield sum(a), sum(b), "".join(groups)[:-1], np.frombuffer(b"".join(pairs), np.uint64)
 
 
 def in_groups(texts: list[str | None]) -> Iterator[list[str | None]]:

@@ -241,7 +241,8 @@ def encode(text: Column, tokenizer: str) -> Column:
     def ids(texts: pd.Series) -> pd.Series:
         return pd.Series([b"".join(found) for found in encoder(tokenizer)(texts)], dtype=object)
 
-    return ids(F.coalesce(text, F.lit("")))
+    # Spark would run a deterministic function again for each use of its column.
+    return ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, tokenizer: str) -> Column:
