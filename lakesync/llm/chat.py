@@ -29,9 +29,13 @@ def rolling_digests(turns: pd.Series) -> pd.Series:
 
 
 def render_turn(role: Column, text: Column) -> Column:
-    """A turn between its markers; markers inside the text lose their bar, so none is forged."""
+    """A turn between its markers; markers inside role or text lose their bar, so none is forged.
+
+    A role is one line: its line breaks become spaces.
+    """
     for marker in (TURN_START, TURN_END):
-        text = F.replace(text, F.lit(marker), F.lit(marker.replace("|", "")))
+        role, text = (F.replace(part, F.lit(marker), F.lit(marker.replace("|", ""))) for part in (role, text))
+    role = F.translate(role, "\r\n", "  ")
     return F.concat(F.lit(TURN_START), role, F.lit("\n"), text, F.lit(TURN_END + "\n"))
 
 
@@ -44,14 +48,15 @@ def render_maximal(turns: DataFrame) -> DataFrame:
     of any other, and of equal conversations the smallest ``conv_id`` stays.
 
     NULL role or text counts as empty, exact repeated rows count once, and turns with equal
-    numbers are ordered by role and text. Rows without ``conv_id`` or ``turn`` belong to no
-    conversation and are left out. Other columns are ignored; no turns give no rows.
+    numbers are ordered by role and text. Turns without a number follow the numbered ones, in the
+    same order. Rows without ``conv_id`` belong to no conversation and are left out. Other
+    columns are ignored; no turns give no rows.
     """
-    clean = (turns.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-             .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
+    clean = (turns.where("conv_id IS NOT NULL")
+             .select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                      F.coalesce("text", F.lit("")).alias("text")).distinct())
     path = new_work_dir(turns.sparkSession, "conversations")
-    (clean.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    (clean.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text"))).alias("turns"))
      .select("conv_id", F.transform("turns", lambda t: render_turn(t["role"], t["text"])).alias("turns"))
      .withColumn("digests", rolling_digests("turns")).write.parquet(path))
     logged = turns.sparkSession.read.parquet(path)

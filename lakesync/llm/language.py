@@ -62,20 +62,23 @@ def kernel(presence: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame) -> KernelModel:
-    """Fit on at most ``FITTED_PER_LANGUAGE`` rows of each ``lang``, taken in hash order.
+    """Fit on at most ``FITTED_PER_LANGUAGE`` different texts of each ``lang``, taken in hash order.
 
-    Only presence bits (4 kB a row) reach the driver. Rows without language or letters teach
-    nothing; with none left, the model knows no language.
+    The hashes alone are compared to find the last one taken; then only presence bits (4 kB a
+    text) are moved. Rows without language or letters teach nothing; with none left, the model
+    knows no language.
     """
     @F.pandas_udf("binary")
     def presence_bits(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: np.packbits(gram_presence(text)).tobytes() if has_letter(text) else None)
-
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= FITTED_PER_LANGUAGE)
-            .select("lang", "place", presence_bits("text").alias("bits")).where("bits IS NOT NULL")
-            .orderBy("lang", "place").collect())
+        return texts.map(lambda text: np.packbits(gram_presence(text)).tobytes())
+
+    texts = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+             .select("lang", F.xxhash64("text").alias("place"), "text"))
+    order = Window.partitionBy("lang").orderBy("place")
+    last = (texts.select("lang", "place").distinct().withColumn("n", F.row_number().over(order))
+            .where(F.col("n") <= FITTED_PER_LANGUAGE).groupBy("lang").agg(F.max("place").alias("last")))
+    taken = texts.join(last, "lang").where("place <= last").select("lang", "place", presence_bits("text").alias("bits"))
+    rows = taken.groupBy("lang", "place").agg(F.min("bits").alias("bits")).orderBy("lang", "place").collect()
     languages = sorted({row["lang"] for row in rows})
     if not rows:
         return KernelModel([], np.zeros((GRAM_BITS, 0), np.float32), np.zeros((0, 0), np.float32))
@@ -117,7 +120,8 @@ def predict_language(text: Column, model: KernelModel) -> Column:
                 out.loc[block, "score"] = scores[np.arange(len(block)), best].astype(float)
             yield out
 
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    # Spark would run a deterministic function again for each use of its column.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -126,7 +130,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def identify(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, learned from those not held out."""
+    """``documents`` with ``lang_pred`` and ``score``, learned from those not held out.
+
+    Columns of these names are replaced. NULL texts and those without letters are ``und``, repeated
+    rows repeat, and an empty table stays empty. See ``fit`` for ties and ``predict_language``.
+    """
     model = fit(documents.where(~held_out(F.col("doc_id"))))
     found = predict_language(F.col("text"), model)
     columns = [c for c in documents.columns if c not in ("lang_pred", "score", "_found")]

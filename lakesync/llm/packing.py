@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesync.llm.byte_pairs import encoder
 from lakesync.llm.byte_tokens import END_OF_TEXT, byte_encoding
 from lakesync.llm.packing_plan import plan_runs
 from lakesync.llm.segments import tokenizer_path
@@ -20,20 +21,26 @@ SEQUENCE_TOKENS = 2048
 PIECES_PER_BLOCK = 20_000
 
 
-def cut_pieces(documents: DataFrame, ranks: str, capacity: int = SEQUENCE_TOKENS,
+def cut_pieces(documents: DataFrame, ranks: str, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
                end_id: int = 0) -> DataFrame:
     """Token pieces of every document: its ids and ``end_id``, cut if over ``capacity``.
 
     A NULL text counts as empty and gives one piece with the end id alone. The first piece of
     a longer document takes the odd length, so all others fill a sequence. Repeated rows give
     repeated pieces.
+
+    ``ranks`` and ``tokenizer`` are the same vocabulary as ``.tiktoken`` and ``.json`` files; the
+    second serves texts that the first one's library refuses, such as a million blanks.
     """
     @F.pandas_udf("start array<long>, length array<long>, ids_crc32 array<long>")
     def cut(texts: pd.Series) -> pd.DataFrame:
         encoding, end = byte_encoding(ranks), np.array([end_id], "<u4")
         rows = []
         for text in texts:
-            ids = encoding.encode_to_numpy(text or "", allowed_special=set(END_OF_TEXT))
+            try:
+                ids = encoding.encode_to_numpy(text or "", allowed_special=set(END_OF_TEXT))
+            except ValueError:
+                ids = np.frombuffer(b"".join(next(encoder(tokenizer)([text]))), "<u4")
             ids = np.concatenate([ids.astype("<u4", copy=False), end])
             stops = np.arange(len(ids) % capacity or capacity, len(ids) + 1, capacity)
             starts = np.concatenate([[0], stops[:-1]])
@@ -107,7 +114,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     """Cut and pack documents with the byte-level vocabulary; pieces are tokenized once."""
     spark = documents.sparkSession
     path = new_work_dir(spark, "token-pieces")
-    cut_pieces(documents, tokenizer_path("byte_bpe_50k.tiktoken")).write.parquet(path)
+    cut_pieces(documents, tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("byte_bpe_50k.json")).write.parquet(path)
     return pack(spark.read.parquet(path))
 
 

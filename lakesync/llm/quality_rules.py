@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.sources.folder import read_table
 
-INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
+# Words of abuse; callers may give a list of their own.
+INSULTS = [
+    "arsehole", "asshole", "bastard", "bitch", "bullshit", "clown", "coward", "cretin", "cunt", "degenerate", "dickhead",
+    "disgusting", "douchebag", "dumb", "dumbass", "fool", "freak", "fuck", "fucker", "fucking", "idiot", "idiotic",
+    "idiots", "imbecile", "jackass", "jerk", "loser", "losers", "lowlife", "maggot", "moron", "moronic", "morons",
+    "motherfucker", "nitwit", "pathetic", "pervert", "prick", "psycho", "scum", "scumbag", "shit", "shithead", "slut",
+    "stupid", "trash", "twat", "vermin", "wanker", "whore", "worthless", "wretch"]
 
 # Each rule's condition for failing, over the measurements. A rule's bit is its place in this
 # list, so rules are only ever appended; a rule no policy uses any more keeps its place.
@@ -46,7 +55,7 @@ REPEATED_WORDS = let(
             " 0L, (total, n) -> total + n)")) + " END")
 
 
-def measure(documents: DataFrame) -> DataFrame:
+def measure(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """The measurements that rules use, one row per document; a NULL text has no words."""
     text = F.coalesce("text", F.lit(""))
     words = documents.select("doc_id", text.alias("text"), F.regexp_extract_all(
@@ -61,7 +70,7 @@ def measure(documents: DataFrame) -> DataFrame:
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     F.expr(REPEATED_WORDS).alias("n_repeat_words"),
                     F.regexp_count("text", F.lit(r"\p{Lu}{2,}")).cast("long").alias("n_capital_words"),
-                    F.regexp_count("text", F.lit(rf"(?i)\b(?:{'|'.join(INSULTS)})\b")).cast("long")
+                    F.regexp_count("text", F.lit(rf"(?i)\b(?:{'|'.join(map(re.escape, insults)) or '(?!)'})\b")).cast("long")
                     .alias("n_insults")))
 
 
@@ -69,7 +78,7 @@ def bits(rules: list[str]) -> int:
     return sum(1 << list(RULES).index(rule) for rule in rules)
 
 
-def ledger(documents: DataFrame) -> DataFrame:
+def ledger(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
     """Measurements and ``failed``, a bit for each rule the document fails.
 
     Every rule runs once; policies are changed and compared on this table alone. Repeated rows
@@ -78,7 +87,7 @@ def ledger(documents: DataFrame) -> DataFrame:
     failed = F.lit(0).cast("long")
     for i, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-    return measure(documents).withColumn("failed", failed)
+    return measure(documents, insults).withColumn("failed", failed)
 
 
 def passes(policy: str) -> Column:

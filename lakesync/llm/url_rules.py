@@ -36,16 +36,22 @@ def host_rule(verdict: str, rule: str) -> UrlRule:
                    re.findall(TOKEN, host + closed), 1000 + len(rule))
 
 
-def word_rule(verdict: str, words: str) -> UrlRule:
-    """A rule for hosts with these hyphenated words as a whole label, like ``free-bets``."""
-    return UrlRule(None, verdict, rf"^(?:[^/]*\.)?{re.escape(words)}\.", re.findall(TOKEN, words), len(words))
+def word_rule(verdict: str, word: str) -> UrlRule:
+    """A rule for hosts that have a word in a label, alone or between hyphens, like ``best-casino``."""
+    return UrlRule(None, verdict, rf"^(?:[^/]*[.-])?{re.escape(word)}[.-]", [word], len(word))
 
 
 LISTED = [host_rule("block", "net/"), host_rule("allow", "example.net/en/"),
           host_rule("block", "example.com/de/"), host_rule("allow", "org/fr/")]
-# Host labels of advertising, gambling, adult and spam sites.
-UNWANTED = [word_rule("block", words) for words in
-            ("ads-track", "adult-x", "casino-win", "free-bets", "spam-farm", "cheap-pills")]
+# Words in host names of sites without text worth training on, by subject.
+UNWANTED_WORDS = {
+    "adult": ["adult", "escort", "escorts", "porn", "porno", "sex", "xxx"],
+    "advertising": ["adserver", "ads", "adservice", "banner", "banners", "clicktrack", "popunder"],
+    "gambling": ["bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "slots"],
+    "medicine by mail": ["cialis", "pharma", "pills", "steroids", "viagra"],
+    "fraud": ["crack", "keygen", "malware", "phishing", "scam", "spam", "torrent", "warez"],
+}
+UNWANTED = [word_rule("block", word) for words in UNWANTED_WORDS.values() for word in words]
 
 
 def host_of(url: Column) -> Column:
@@ -96,6 +102,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's URL judged by the listed hosts, then by the unwanted host labels."""
+    """Every page's URL judged by the listed hosts, then by unwanted words in host names."""
     return judge_urls(read_table(spark, folder, "pages", "page_id", "url"),
                       rule_table(spark, LISTED + UNWANTED))

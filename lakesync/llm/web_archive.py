@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, date: datetime | None = None) -> None:
     """Write ``pages`` (page_id, url, html) under ``path`` as record headers and payloads.
 
     ``headers`` has each record's exact WARC header block and the SHA-256 address of its
@@ -31,7 +33,10 @@ def write_archive(pages: DataFrame, path: str) -> None:
     at least ``REVISIT_BYTES``, the one with the largest page_id is the response and the
     others revisit it. Fully equal rows with that page_id are all responses. A NULL html is an
     empty payload, a NULL url gives a record without target, and a NULL page_id ranks last.
+    ``date`` is when the pages were captured (now, if not given; UTC if without time zone).
     """
+    captured = date or datetime.now(timezone.utc)
+    captured = captured.astimezone(timezone.utc) if captured.tzinfo else captured
     records = (pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
                .withColumn("address", F.sha2("payload", 256)))
     small = F.octet_length("payload") < REVISIT_BYTES
@@ -44,6 +49,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.1\r\n"),
         header_line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header_line("WARC-Record-ID", record_id(F.col("page_id"))),
+        header_line("WARC-Date", F.lit(captured.strftime("%Y-%m-%dT%H:%M:%SZ"))),
         header_line("WARC-Target-URI", F.col("url")),
         header_line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         header_line("WARC-Refers-To", F.when(revisit, record_id(F.col("response_id")))),

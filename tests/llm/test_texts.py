@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakesync.llm import language, packing, personal_data, quality_rules, segments, token_counts
@@ -188,3 +190,21 @@ def test_similar_tokens_share_a_label():
     text = "call +1 988 5552485 and later 9885552485 but not 7771234567"
     base, spans = personal_data.all_spans(text, model)
     assert [text[a:b] for a, _, b in spans if (a, _, b) not in base] == ["9885552485"]
+
+
+def test_very_long_blanks_and_digits_take_seconds(spark):
+    start = time.perf_counter()
+    table = spark.createDataFrame([(0, " " * 1_000_000), (1, "7" * 1_000_000)], "doc_id long, text string")
+    whole = Tokenizer.from_file(segments.tokenizer_path("byte_bpe_50k.json"))
+    lengths = {r["doc_id"]: r["n"] for r in packing.packed_pieces(table).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    assert lengths[0] == 1 + len(whole.encode(" " * 1_000_000, add_special_tokens=False).ids)
+    assert {r["spans"] for r in personal_data.find_personal_data(table).collect()} == {""}
+    assert time.perf_counter() - start < 60
+
+
+def test_copies_take_one_place_among_the_texts_a_model_learns_from(spark, monkeypatch):
+    monkeypatch.setattr(language, "FITTED_PER_LANGUAGE", 3)
+    texts = ["same text"] * 50 + ["12 34"] * 50 + ["another one", "a third text"]
+    table = spark.createDataFrame([(t, "aa") for t in texts] + [("ein satz", "bb"), (None, "bb"), ("x", None)], "text string, lang string")
+    model = language.fit(table)
+    assert model.languages == ["aa", "bb"] and model.landmarks.shape[1] == 4
