@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.decontamination import find_leaks
-from lakesync.llm.language import UNDETERMINED, identify
+from lakesync.llm.language import UNDETERMINED, fit, held_out, predict_language
 from lakesync.llm.packing import packed_pieces
 from lakesync.llm.personal_data import redact
 from lakesync.llm.similarity import near_duplicates
@@ -26,10 +26,23 @@ def _stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _unused(frame: DataFrame, name: str) -> str:
+    """The name with as many underscores before it as make it new among the frame's columns."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without text or letters go. A missing ``lang`` is filled in."""
-    found = identify(docs).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents in a language; those without text or letters go. A missing ``lang`` is filled in.
+
+    Repeated rows stay, other columns too, and an empty table stays empty.
+    """
+    found = _unused(docs, "found")
+    model = fit(docs.where(~held_out(F.col("doc_id"))))
+    known = docs.withColumn(found, predict_language(F.col("text"), model)["lang_pred"]).where(F.col(found) != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,15 +50,18 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows get a key of their own, so different texts that share a doc_id, or have none, all stay.
     """
-    rows = _stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    row = _unused(docs, "row")
+    stored = _stored(spark, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    rows = stored.select(F.col(row).alias("_row"), "doc_id", "text")
     found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     groups = _stored(spark, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
                      .join(rows.select("_row", "doc_id"), "_row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
     kept = (groups.groupBy("_group").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
             .select("_group", F.col("first._row").alias("_kept")))
-    copies = _stored(spark, groups.join(kept, "_group").where("_row <> _kept").select("_row"), "copies")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copy = _unused(stored, "copy")
+    copies = _stored(spark, groups.join(kept, "_group").where("_row <> _kept").select(F.col("_row").alias(copy)), "copies")
+    return stored.join(copies, F.col(row) == F.col(copy), "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +69,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     digest = F.sha2("text", 256)
     leaks = find_leaks(docs.select(digest.alias("doc_id"), "text"),
                        read_table(spark, sf_dir, "benchmark", "item_id", "text"))
-    leaked = _stored(spark, leaks.select(F.col("doc_id").alias("leaked")).distinct(), "leaked")
-    return docs.join(leaked, digest == F.col("leaked"), "left_anti")
+    name = _unused(docs, "leaked")
+    leaked = _stored(spark, leaks.select(F.col("doc_id").alias(name)).distinct(), "leaked")
+    return docs.join(leaked, digest == F.col(name), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +80,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents, packed into training sequences."""
+    """Token pieces of all documents, packed into training sequences.
+
+    A NULL or empty text gives one piece, repeated rows give repeated pieces, and an empty table none.
+    """
     return packed_pieces(docs.select("doc_id", "text"))
 
 
