@@ -22,6 +22,7 @@ def trait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """
     changes = read_table(spark, folder, "rating_changes", "userid", "Op", "ts", "change_seq", "file_id",
                          "instrument", *TRAITS).where("userid IS NOT NULL")
+    changes = changes.join(read_table(spark, folder, "raw_files", "file_id", "arrived_at"), "file_id")
     users = top_per_key(changes, ["userid"], rating_order()).where("NOT Op <=> 'D'").select("userid", "instrument", *TRAITS)
     out = users
     for trait in TRAITS:
@@ -36,8 +37,8 @@ def trait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 TRAIT_PERCENTILES_SQL = f"""
 WITH users AS (
-  SELECT * FROM rating_changes WHERE userid IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY userid ORDER BY ts DESC NULLS LAST, change_seq DESC, file_id DESC) = 1)
+  SELECT * FROM rating_changes JOIN (SELECT file_id, arrived_at FROM raw_files) USING (file_id) WHERE userid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY userid ORDER BY ts DESC NULLS LAST, change_seq DESC, arrived_at, file_id) = 1)
 SELECT userid, instrument, {', '.join(
     f"CASE WHEN instrument IS NOT NULL AND {t} IS NOT NULL AND NOT isnan({t}) THEN cume_dist() OVER ("
     f"PARTITION BY instrument, {t} IS NULL OR isnan({t}) ORDER BY {t}) END AS {t}" for t in TRAITS)}

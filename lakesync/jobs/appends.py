@@ -63,7 +63,7 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     january = F.col("arrived_at") < F.lit(FEBRUARY)
     append_run(table, valid.where(january).drop("arrived_at"), spec, tag="january")
     append_run(table, valid.where(~january).drop("arrived_at"), spec, tag="later")
-    publish(spark, table, "web", "page_events")
+    publish(spark, table, "web", "page_events", appended=True)
     return _read_events(table).select("file_id", "line_no", *EVENT_COLUMNS)
 
 
@@ -86,7 +86,7 @@ def ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
         bad = invalid_lines(classified).select("file_id", "line_no", "reason", "line", "run_at")
         catch_up_append(quarantine, bad, runs, TableSpec("web", "page_events_quarantine", drop=()), tags)
         catch_up_append(table, _with_date(valid_lines(classified)), runs, spec, tags)
-        publish(spark, table, "web", "page_events")
+        publish(spark, table, "web", "page_events", appended=True)
     return _read_events(table).select(*EVENT_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def append_update_catalog(spark: SparkSession, folder: str) -> DataFrame:
         declared = merge_file_schemas(cols, listing.where(F.col("file_id").isin(files)))[("crm", "members")]
         typed = source.read(files).select(*[F.col(c).cast(merged.columns[c]).alias(c) for c in declared.columns])
         append_run(table, typed, spec, run_at, tag=run_at.isoformat())
-        publish(spark, table, "crm", "members")
+        publish(spark, table, "crm", "members", appended=True)
     return spark.createDataFrame(
         [(c.name, c.dataType, i + 1) for i, c in enumerate(spark.catalog.listColumns("crm.members"))],
         "column_name string, data_type string, ordinal int")

@@ -126,6 +126,12 @@ def drop_entry(spark: SparkSession, database: str, name: str) -> None:
 
 
 def replace_view(spark: SparkSession, database: str, view: str, select_sql: str) -> None:
-    """Point a view at a new definition in one catalog call (readers switch atomically)."""
+    """Point a view at a new definition in one catalog call (readers switch atomically).
+
+    A table of that name, as a keyed table leaves it, gives way first.
+    """
     ensure_databases(spark, [database])
+    if (spark.catalog.tableExists(f"{database}.{view}")
+            and spark.catalog.getTable(f"{database}.{view}").tableType != "VIEW"):
+        drop_entry(spark, database, view)
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {select_sql}")

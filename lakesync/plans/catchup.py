@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesync.functions import is_delete
-from lakesync.operators import DELETE_FLAG, strip_envelope, top_per_key
+from lakesync.operators import DELETE_FLAG, apply_net, strip_envelope, top_per_key
 from lakesync.plans.storage import COMMIT, LOG_SCHEMA, Pair, Version, VersionedTable
 from lakesync.plans.sync import MOR_STATE_SCHEMA, TableSpec, prepare
 
@@ -97,7 +97,7 @@ def _write_states(table: VersionedTable, states: DataFrame, schema: StructType,
     """
     first = table.next_commit()
     oldest = max(1, len(runs) - spec.retain + 1)
-    part = F.col(spec.partition).cast("string") if spec.partition else F.lit(None).cast("string")
+    part = F.col(table.partition).cast("string") if table.partition else F.lit(None).cast("string")
     ends = F.array(F.struct(F.col(RUN).alias("run"), F.lit(1).alias("n")),
                    F.struct(F.col(NEXT).alias("run"), F.lit(-1).alias("n")))
     steps = (states.select(part.alias("part"), F.inline(ends)).where("run IS NOT NULL")
@@ -114,7 +114,7 @@ def _write_states(table: VersionedTable, states: DataFrame, schema: StructType,
             if following > oldest:
                 wanted.setdefault(value, []).append(run)
     if wanted:
-        if spec.partition:
+        if table.partition:
             copies = table.spark.createDataFrame(list(wanted.items()), "__part string, __copies array<int>")
             states = states.join(copies, part.eqNullSafe(F.col("__part")))
         else:
@@ -155,12 +155,12 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
     net = top_per_key(rows, [*spec.identity, RUN], order).withColumn(DELETE_FLAG, is_delete("Op"))
     # The pending runs' net changes feed both the touched-partition list and the write;
     # kept once (recomputed from the raw files if an executor is lost).
-    net = strip_envelope(net, spec.drop).persist(StorageLevel.MEMORY_AND_DISK)
+    net = table.with_bucket(strip_envelope(net, spec.drop)).persist(StorageLevel.MEMORY_AND_DISK)
     payload = StructType([f for f in net.schema.fields if f.name not in (DELETE_FLAG, RUN)])
     schema = _table_schema(table, base, payload)
 
-    if spec.partition:
-        got = net.select(RUN, F.col(spec.partition).cast("string")).distinct().collect()
+    if table.partition:
+        got = net.select(RUN, F.col(table.partition).cast("string")).distinct().collect()
         touched: dict[int, set] = {}
         for r in got:
             touched.setdefault(r[0], set()).add(r[1])
@@ -170,7 +170,7 @@ def catch_up_keyed(table: VersionedTable, changes: DataFrame, runs: list[datetim
 
     events = net
     if base is not None and all_touched:
-        stored = table.read(partitions=list(all_touched) if spec.partition else None)
+        stored = table.with_bucket(table.read(partitions=list(all_touched) if table.partition else None))
         events = stored.withColumn(RUN, F.lit(0)).withColumn(DELETE_FLAG, F.lit(False)).unionByName(
             net, allowMissingColumns=True)
     # A state lasts until the first later run that touches its identity (a range frame, so
@@ -247,10 +247,8 @@ def catch_up_merge_on_read(mor, changes: DataFrame, runs: list[datetime]) -> Non
         if k - pending_from < spec.compact_after:
             continue
         since = net.where((F.col(RUN) > merged) & (F.col(RUN) <= i + 1))
-        events = stored.withColumn(RUN, F.lit(0)).withColumn(DELETE_FLAG, F.lit(False)).unionByName(
-            since, allowMissingColumns=True)
-        state = top_per_key(events, spec.identity, [F.col(RUN).desc()]).where(~F.col(DELETE_FLAG))
-        version = mor.base.commit(state.drop(RUN, DELETE_FLAG), None, runs[i], tag=f"compaction-{k}")
+        newest = top_per_key(since, spec.identity, [F.col(RUN).desc()]).drop(RUN)
+        version = mor.base.commit(apply_net(stored, newest, spec.identity), None, runs[i], tag=f"compaction-{k}")
         entries.append(("compaction", k, runs[i], version.n_rows, version.number, k, None))
         pending_from, merged, stored = k, i + 1, mor.base.read(version.number)
     net.unpersist()

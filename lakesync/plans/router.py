@@ -43,7 +43,7 @@ from lakesync.sources.changes import ChangeSource, RawLayer
 from lakesync.sources.configs import router_configs
 
 
-def table_specs(configs: DataFrame, storage: str = "CoW") -> dict[tuple[str, str], TableSpec | str]:
+def table_specs(configs: DataFrame, storage: str = "CoW", buckets: int = 0) -> dict[tuple[str, str], TableSpec | str]:
     """Router config per (schema, table); 'error' for an entry that cannot be used."""
     specs: dict[tuple[str, str], TableSpec | str] = {}
     for r in router_configs(configs).collect():
@@ -52,14 +52,14 @@ def table_specs(configs: DataFrame, storage: str = "CoW") -> dict[tuple[str, str
         else:
             specs[(r["schema_name"], r["table_name"])] = TableSpec(
                 r["schema_name"], r["table_name"], key=r["primary_key"],
-                partition=r["partition_key"], storage=storage if r["primary_key"] else "CoW")
+                partition=r["partition_key"], storage=storage if r["primary_key"] else "CoW", buckets=buckets)
     return specs
 
 
 def data_table_sql(table: VersionedTable, database: str, name: str) -> str:
     """The SELECT behind a published view: the version's live (commit, partition) pairs."""
     v = table.version()
-    cols = ", ".join(f"`{f.name}`" for f in v.schema.fields)
+    cols = ", ".join(f"`{name}`" for name in table.columns(v.schema))
     if not v.pairs:
         return f"SELECT {cols} FROM `{database}`.`{name}__data` WHERE false"
     conds = []
@@ -88,17 +88,18 @@ def publish_partitions(spark: SparkSession, table: VersionedTable, database: str
     spark.sql(f"ALTER TABLE {qualified(database, new)} RENAME TO {qualified(database, name)}")
 
 
-def publish(spark: SparkSession, table: VersionedTable, database: str, name: str) -> None:
+def publish(spark: SparkSession, table: VersionedTable, database: str, name: str, appended: bool = False) -> None:
     """Make the current version readable as ``database.name``.
 
     A table whose partitions each lie in one folder becomes a catalog table with partitions.
-    Others, like append-only ones, become a view over the registered data folder. Older files
-    read NULL for columns that came later.
+    Others, and all ``appended`` ones, become a view over ``<name>__data``, the registered data
+    folder: an appended table's partitions have more folders after each run, and its entry stays of
+    one kind. Older files read NULL for columns that came later.
     """
     v = table.version()
     if v is None:
         return
-    if table.partition and len(set(v.partitions)) == len(v.pairs):
+    if table.partition and not table.buckets and not appended and len(set(v.partitions)) == len(v.pairs):
         publish_partitions(spark, table, database, name)
         return
     fields = [f for f in v.schema.fields if f.name != table.partition]
@@ -123,6 +124,10 @@ class Router:
     ``first_load="rules"`` applies a keyed table's first batch like any other (to an
     empty table); ``"verbatim"`` writes it as given, deletes and repeated keys included,
     after which upserts replace every stored row of a key they touch.
+
+    ``buckets`` keeps new copy-on-write tables that have a key but no partition column in so many
+    hash buckets of the key. A run then rewrites the buckets that it touches, not the whole
+    table; choose it so that a bucket is about as large as a file should be.
     """
 
     spark: SparkSession
@@ -134,12 +139,14 @@ class Router:
     first_load: str = "rules"
     publish_tables: bool = True
     only: set | None = None
+    buckets: int = 0
     specs: dict = field(init=False)
     tables: dict = field(default_factory=dict, init=False)
     report: list = field(default_factory=list, init=False)
 
     def __post_init__(self):
-        self.specs = table_specs(self.configs, self.storage)
+        in_buckets = not self.reprocess and self.first_load == "rules"
+        self.specs = table_specs(self.configs, self.storage, self.buckets if in_buckets else 0)
 
     def spec(self, schema: str, table: str) -> TableSpec | str:
         got = self.specs.get((schema, table))
@@ -153,7 +160,8 @@ class Router:
             if spec.keyed and spec.storage == "MoR":
                 self.tables[spec.name] = MergeOnReadTable(self.spark, location, spec)
             else:
-                self.tables[spec.name] = VersionedTable(self.spark, location, spec.partition)
+                buckets = (spec.key, spec.buckets) if spec.keyed and spec.buckets and not spec.partition else None
+                self.tables[spec.name] = VersionedTable(self.spark, location, spec.partition, buckets)
         return self.tables[spec.name]
 
     def published(self, spec: TableSpec, run_at: datetime) -> bool:
@@ -214,7 +222,7 @@ class Router:
             publish(self.spark, target.base, spec.database, f"{spec.table}_ro")
             replace_view_df(self.spark, spec.database, f"{spec.table}_rt", target)
         else:
-            publish(self.spark, target, spec.database, spec.table)
+            publish(self.spark, target, spec.database, spec.table, appended=not spec.keyed)
 
     def _bookmark(self) -> VersionedTable | None:
         """The last run that every table took: its files need not be looked at again."""
@@ -364,9 +372,10 @@ def replace_view_df(spark: SparkSession, database: str, view: str, target: Merge
     folders = {k: at for k, at in target.delta_folders().items() if k in pending}
     add_partitions(spark, database, deltas, [{"commit_no": k} for k in folders], list(folders.values()))
     ident = ", ".join(f"`{c}`" for c in target.spec.identity)
-    select = (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {ident} "
-              f"ORDER BY commit_no DESC) AS _rn FROM ("
-              f"SELECT {base_cols}, 0 AS commit_no, false AS _is_delete FROM {base_view} "
-              f"UNION ALL SELECT {cols}, commit_no, _is_delete FROM `{database}`.`{deltas}` "
-              f"WHERE commit_no BETWEEN {pending[0]} AND {pending[-1]})) WHERE _rn = 1 AND NOT _is_delete")
+    same = " AND ".join(f"base.`{c}` <=> newest.`{c}`" for c in target.spec.identity)
+    select = (f"WITH newest AS (SELECT * FROM (SELECT {cols}, _is_delete, row_number() OVER (PARTITION BY {ident} "
+              f"ORDER BY commit_no DESC) AS _rn FROM `{database}`.`{deltas}` "
+              f"WHERE commit_no BETWEEN {pending[0]} AND {pending[-1]}) WHERE _rn = 1) "
+              f"SELECT {base_cols} FROM {base_view} AS base LEFT ANTI JOIN newest ON {same} "
+              f"UNION ALL SELECT {cols} FROM newest WHERE NOT _is_delete")
     replace_view(spark, database, view, select)

@@ -11,7 +11,9 @@ A version exists once its log folder is committed (Spark's output committer move
 files into place at job commit, and folders starting with '_' stay invisible until
 then), so a crash mid-write leaves the previous version as the current one. A commit
 rewrites only the partitions a batch touches; the other partitions of the new version
-point at the commits that last wrote them. Reading a version lists only the commit
+point at the commits that last wrote them. A keyed table without partitions may be kept in
+hash buckets of its key, a partition column of its own that readers do not see, so that a
+small batch rewrites few files. Reading a version lists only the commit
 folders it uses and filters to its (commit, partition) pairs, which Spark turns into
 partition pruning.
 """
@@ -32,6 +34,8 @@ from lakesync.functions import blank_to_null
 from lakesync.sources.schemas import merge_types
 
 COMMIT = "_commit"
+BUCKET = "_bucket"
+
 
 def is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because its folder does not exist (any other failure is real)."""
@@ -83,12 +87,18 @@ class VersionedTable:
     spark: SparkSession
     location: str
     partition: str | None = None
+    # Key and number of hash buckets; a table that exists already keeps its own.
+    buckets: tuple[str, int] | None = None
     _latest: Version | None = field(default=None, init=False, repr=False)
     _loaded: bool = field(default=False, init=False, repr=False)
     _oldest: int | None = field(default=None, init=False, repr=False)
     _tags: set | None = field(default=None, init=False, repr=False)
     _made: set = field(default_factory=set, init=False, repr=False)
 
+    def __post_init__(self):
+        if self.buckets:
+            self.partition = BUCKET
+
     @property
     def data_path(self) -> str:
         return f"{self.location}/data"
@@ -114,6 +124,10 @@ class VersionedTable:
         first = rows[0]
         pairs = [Pair(r["commit"], r["part"], r["n_rows"]) for r in rows if r["commit"] is not None]
         schema = StructType.fromJson(json.loads(first["schema_json"]))
+        kept = schema[BUCKET].metadata if BUCKET in schema.fieldNames() else None
+        if kept or self.buckets:
+            self.buckets = (kept["key"], kept["buckets"]) if kept else None
+            self.partition = BUCKET if kept else None
         return Version(first["version"], pairs, schema, first["run_at"], first["tag"], first["stored"] is not False)
 
     def version(self, number: int | None = None) -> Version | None:
@@ -177,6 +191,19 @@ class VersionedTable:
 
     # ---- reading data ----------------------------------------------------------------
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """The rows with the bucket of their key, if the table is kept in buckets."""
+        self.version()
+        if not self.buckets:
+            return rows
+        key, number = self.buckets
+        # As text, a key has one bucket whichever integer type a file declares for it.
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(number)).cast("string"))
+
+    def columns(self, schema: StructType) -> list[str]:
+        """The columns that readers see."""
+        return [name for name in schema.fieldNames() if name != BUCKET or not self.buckets]
+
     def _file_schema(self, schema: StructType) -> StructType:
         fields = [f for f in schema.fields if f.name != self.partition]
         fields.append(StructField(COMMIT, IntegerType()))
@@ -204,9 +231,9 @@ class VersionedTable:
         return self._read_pairs(v.schema, pairs)
 
     def _read_pairs(self, schema: StructType, pairs: list[Pair]) -> DataFrame:
-        cols = [f.name for f in schema.fields]
+        cols = self.columns(schema)
         if not pairs:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).select(*cols)
         paths = [f"{self.data_path}/{COMMIT}={c}" for c in sorted({p.commit for p in pairs})]
         df = (self.spark.read.schema(self._file_schema(schema))
               .option("basePath", self.data_path).parquet(*paths))
@@ -242,7 +269,9 @@ class VersionedTable:
         current = self.version()
         number = 0 if current is None else current.number + 1
         commit_no = self.next_commit()
-        if self.partition:
+        if self.buckets:
+            rows = self.with_bucket(rows)
+        elif self.partition:
             rows = rows.withColumn(self.partition, blank_to_null(F.col(self.partition).cast("string")))
         schema = self._merged_schema(current.schema if current else None, rows.schema)
         out = f"{self.data_path}/{COMMIT}={commit_no}"
@@ -300,7 +329,8 @@ class VersionedTable:
             known = {f.name for f in old.fields}
             fields += [f for f in new.fields if f.name not in known]
         if self.partition:
-            fields = [StructField(f.name, StringType()) if f.name == self.partition else f for f in fields]
+            about = {"key": self.buckets[0], "buckets": self.buckets[1]} if self.buckets else None
+            fields = [StructField(f.name, StringType(), metadata=about) if f.name == self.partition else f for f in fields]
         return StructType(fields)
 
     def _count_written(self, schema: StructType, commit_no: int) -> list[Pair]:

@@ -43,6 +43,7 @@ class TableSpec:
     skipped) or 'ranked' (the top row's own Op decides). ``storage`` is 'CoW' or 'MoR'.
     ``arrival`` names columns ordering files by arrival, used only to choose between
     copies of one change in a batch: the last to arrive stays, or with ``first_copy`` the first.
+    ``buckets`` keeps a keyed copy-on-write table without partitions in that many hash buckets.
     """
 
     database: str
@@ -59,6 +60,7 @@ class TableSpec:
     compact_after: int = 20
     arrival: tuple = (ARRIVAL, "file_id")
     first_copy: bool = False
+    buckets: int = 0
 
     @property
     def keyed(self) -> bool:
@@ -112,11 +114,12 @@ def keyed_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
               run_at: datetime | None = None, tag: str | None = None) -> Version:
     """Apply a batch to a keyed copy-on-write table and publish one version.
 
-    The first run applies the same rules to an empty table. Only partitions that the
-    batch touches are read and rewritten; a touched partition left empty disappears.
+    The first run applies the same rules to an empty table. Only partitions (or hash buckets)
+    that the batch touches are read and rewritten; a touched partition left empty disappears.
     """
     net = batch_net(batch, spec)
-    touched = touched_values(net, spec.partition) if spec.partition else None
+    keyed = table.with_bucket(net)
+    touched = touched_values(keyed, table.partition) if table.partition else None
     payload = StructType([f for f in net.schema.fields if f.name != DELETE_FLAG])
     if table.exists():
         stored = table.read(partitions=touched)
@@ -264,16 +267,16 @@ class MergeOnReadTable:
     def realtime(self) -> DataFrame:
         """The base merged with every pending delta commit, newest commit first.
 
+        The deltas are reduced to one row per identity, which the base is compared with: few
+        deltas are broadcast, and the base stays where it is.
         Columns that first came with a delta commit are kept, NULL in older rows."""
         base = self.read_optimized()
         delta = self.deltas(self.pending())
         if delta is None:
             return base
         cols = base.columns + [c for c in delta.columns if c not in {*base.columns, "commit_no", DELETE_FLAG}]
-        tagged = (base.withColumn("commit_no", F.lit(0)).withColumn(DELETE_FLAG, F.lit(False))
-                  .unionByName(delta, allowMissingColumns=True))
-        top = top_per_key(tagged, self.spec.identity, [F.col("commit_no").desc()])
-        return top.where(~F.col(DELETE_FLAG)).select(*cols)
+        newest = top_per_key(delta, self.spec.identity, [F.col("commit_no").desc()]).drop("commit_no")
+        return apply_net(base, newest, self.spec.identity).select(*cols)
 
     def compact(self, run_at: datetime | None = None, force: bool = False) -> dict | None:
         """Write the real-time state as a new base once ``compact_after`` commits are pending.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,8 @@ class RawLayer:
         arrived = F.col("_metadata.file_modification_time")
         rows = rows.where(arrived <= F.lit(max(runs)))
         if min(runs).timestamp() > self.schedule.first_run.timestamp():
-            rows = rows.where(arrived > F.lit(min(runs) - self.schedule.every))
+            # In UTC: a day before a run is another instant where clocks change.
+            rows = rows.where(arrived > F.lit(min(runs).astimezone(timezone.utc) - self.schedule.every))
         return (rows.select("*", self.schedule.run_at(arrived).alias("run_at"), arrived.alias(ARRIVAL),
                             F.col("_metadata.file_path").alias("__path"))
                 .where(F.col("run_at").isin(list(runs))))

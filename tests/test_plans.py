@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lakesync.operators import apply_changes, rank_order, top_per_key
 from lakesync.plans.storage import VersionedTable
+from lakesync.plans.sync import MergeOnReadTable, TableSpec
 from lakesync.session import new_work_dir
 
 
@@ -49,3 +50,19 @@ def test_run_reads_push_the_file_filter_into_the_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
+
+
+def test_realtime_view_leaves_the_base_where_it_is(spark):
+    spec = TableSpec("d", "t", key="id", rank="seq", rank_is_text=False, tiebreak=("seq",), storage="MoR")
+    table = MergeOnReadTable(spark, new_work_dir(spark, "plan-test"), spec)
+    table.write_run(spark.range(1000).selectExpr("id", "1L AS seq", "'I' AS Op"))
+    table.write_run(spark.createDataFrame([(1, 2, "U"), (2, 2, "D"), (5000, 2, "I")], "id long, seq long, Op string"))
+    table.write_run(spark.createDataFrame([(1, 3, "D"), (2, 3, "I")], "id long, seq long, Op string"))
+    view = table.realtime()
+    found = {r["id"]: r["seq"] for r in view.collect()}
+    assert len(found) == 1000 and 1 not in found and found[2] == 3 and found[5000] == 2
+    lines = _plan(view).split("Final Plan")[-1].split("Initial Plan")[0].splitlines()
+    base = next(i for i, line in enumerate(lines) if "_commit=" in line or "/base/" in line)
+    join = max(i for i, line in enumerate(lines[:base]) if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in lines[join]
+    assert not any("Exchange hashpartitioning" in line for line in lines[join:base])

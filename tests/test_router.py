@@ -75,3 +75,18 @@ def test_catch_up_publishes_the_same_versions_as_sequential_runs(spark, data_roo
         cols = ["order_id", "order_status", "change_seq"]
         assert rows_of(a.read(n).select(*cols).collect()) == rows_of(b.read(n).select(*cols).collect())
     assert sequential.report == together.report
+
+
+def test_buckets_do_not_change_the_rows(spark, sf001):
+    def members(buckets, catch_up):
+        source = lake.change_source(spark, sf001, "member_changes", ("shop", "members"))
+        router = lake.Router(spark, source, spark.read.parquet(f"{sf001}/table_configs.parquet"),
+                             new_work_dir(spark, "router-test"), only={("shop", "members")}, buckets=buckets)
+        runs = [run_at for run_at, _ in source.plan()][:6]
+        router.run_all(until=runs[len(runs) // 2 - 1], catch_up=catch_up)
+        router.run_all(until=runs[-1], catch_up=catch_up)
+        return router.tables["shop.members"]
+    plain, together, single = members(0, True), members(8, True), members(8, False)
+    assert together.buckets == single.buckets == ("member_id", 8)
+    assert rows_of(plain.read().collect()) == rows_of(together.read().collect()) == rows_of(single.read().collect())
+    assert plain.version().n_rows == together.version().n_rows == single.version().n_rows

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import tempfile
+import time
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakesync.plans.router import publish
 from lakesync.plans.storage import VersionedTable
+from lakesync.plans.sync import TableSpec, keyed_run
+from lakesync.plans.runs import Schedule
 from lakesync.session import new_work_dir
+from lakesync.sources.changes import RawLayer
 
 # Partition values that do not survive a naive round trip: leading zeros, the empty
 # string (one value with NULL), NULL and a value holding '='.
@@ -107,3 +116,57 @@ def test_published_table_lists_its_partitions(spark):
     publish(spark, table, "published_test", "t")
     assert spark.sql("SHOW PARTITIONS published_test.t").count() == 2
     assert {tuple(r) for r in spark.table("published_test.t").collect()} == {(2, None), (3, "c d")}
+
+
+def test_appended_table_stays_readable_by_name(spark):
+    table = VersionedTable(spark, new_work_dir(spark, "publish-test"), "day")
+    for i in range(3):  # each run adds to the same partition
+        table.commit(spark.createDataFrame([(i, "monday"), (10 + i, f"day {i}")], "id int, day string"), [])
+        publish(spark, table, "published_test", "appended", appended=True)
+        assert spark.table("published_test.appended").where("day = 'monday'").count() == i + 1
+    # An entry of the other kind gives way.
+    publish(spark, VersionedTable(spark, table.location, "day"), "published_test", "t", appended=True)
+    assert spark.table("published_test.t").count() == 6
+
+
+def files_of(table, version):
+    return {row[0] for row in table.read(version).select(F.input_file_name()).distinct().collect()}
+
+
+def test_a_small_batch_rewrites_few_buckets(spark):
+    rows = spark.range(2000).selectExpr("CAST(id AS int) AS id", "'old' AS value")
+    table = VersionedTable(spark, new_work_dir(spark, "bucket-test"), buckets=("id", 100))
+    spec = TableSpec("d", "t", key="id", rank="value", rank_is_text=False, tiebreak=(), buckets=100)
+    table.commit(rows)
+    batch = spark.createDataFrame([(7, "new", "U"), (8, None, "D")], "id long, value string, Op string")
+    keyed_run(VersionedTable(spark, table.location), batch, spec)  # the table knows its buckets
+    again = VersionedTable(spark, table.location)
+    before, after = files_of(again, 0), files_of(again, 1)
+    assert len(before) == 100 and len(after - before) == 2 and len(before - after) == 2
+    state = {r["id"]: r["value"] for r in again.read().collect()}
+    assert again.read().columns == ["id", "value"]
+    assert len(state) == 1999 and state[7] == "new" and 8 not in state
+    publish(spark, again, "published_test", "bucketed")
+    assert spark.table("published_test.bucketed").columns == ["id", "value"]
+    assert spark.table("published_test.bucketed").count() == 1999
+
+
+def test_runs_take_their_files_where_clocks_change(spark, monkeypatch):
+    """A file that arrived a few minutes after the last run belongs to the next, also in spring."""
+    first = datetime(2026, 3, 1, 7, 35, tzinfo=timezone.utc)
+    folder = tempfile.mkdtemp(prefix="raw-layer-")
+    rows = spark.createDataFrame([("I", "shop", "t", 1)], "Op string, schema_name string, table_name string, id long")
+    rows.coalesce(1).write.parquet(f"{folder}/shop/t")
+    arrived = datetime(2026, 3, 28, 7, 50, tzinfo=timezone.utc).timestamp()
+    for path in glob.glob(f"{folder}/shop/t/*.parquet"):
+        os.utime(path, (arrived, arrived))
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        layer = RawLayer(spark, folder, Schedule(first), {("shop", "t"): rows.schema})
+        runs = layer.runs()
+        assert [r.timestamp() for r in runs] == [datetime(2026, 3, 29, 7, 35, tzinfo=timezone.utc).timestamp()]
+        assert layer.table_rows("shop", "t", runs).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
