@@ -77,7 +77,9 @@ def fit(labelled: DataFrame) -> KernelModel:
     order = Window.partitionBy("lang").orderBy("place")
     last = (texts.select("lang", "place").distinct().withColumn("n", F.row_number().over(order))
             .where(F.col("n") <= FITTED_PER_LANGUAGE).groupBy("lang").agg(F.max("place").alias("last")))
-    taken = texts.join(last, "lang").where("place <= last").select("lang", "place", presence_bits("text").alias("bits"))
+    # One row per language, a small part of what the model holds of it, so that no text is moved.
+    taken = (texts.join(F.broadcast(last), "lang").where("place <= last")
+             .select("lang", "place", presence_bits("text").alias("bits")))
     rows = taken.groupBy("lang", "place").agg(F.min("bits").alias("bits")).orderBy("lang", "place").collect()
     languages = sorted({row["lang"] for row in rows})
     if not rows:
