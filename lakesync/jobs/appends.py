@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakesync.functions import utc_date
 from lakesync.jobs.common import DAILY, FEBRUARY, change_time_sql
@@ -11,13 +14,14 @@ from lakesync.jobs.configs import classified_event_lines
 from lakesync.jobs.lake import MEMBER_COLUMNS, change_source
 from lakesync.plans.catchup import catch_up_append
 from lakesync.plans.router import Router, publish
-from lakesync.plans.runs import is_due
+from lakesync.plans.runs import Schedule, assign_runs, is_due, runs_of
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec, append_run
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import ARRIVAL, ChangeSource
 from lakesync.sources.folder import read_table
 from lakesync.sources.json_lines import classify_lines, invalid_lines, valid_lines
+from lakesync.sources.raw import misfits, read_as_declared
 from lakesync.sources.schemas import conflicting_files, merge_file_schemas
 
 EVENT_COLUMNS = ["event_id", "ts", "member_id", "event_type", "page", "value", "props", "event_date"]
@@ -121,3 +125,37 @@ def append_update_catalog(spark: SparkSession, folder: str) -> DataFrame:
         [(c.name, c.dataType, i + 1) for i, c in enumerate(spark.catalog.listColumns("crm.members"))],
         "column_name string, data_type string, ordinal int")
 
+
+
+def append_files(table: VersionedTable, spec: TableSpec, root: str, files: DataFrame, declared: DataFrame,
+                 schema: StructType, schedule: Schedule = DAILY, now: datetime | None = None) -> VersionedTable:
+    """Append the raw files of every pending run, whatever types they declare; return the misfits.
+
+    ``files`` lists the table's files (file_id, path under ``root``, arrived_at) and ``declared``
+    their columns (file_id, column_name, data_type, ordinal). A file with a column that doesn't fit
+    ``schema`` is set aside whole: it is listed in the returned table with the column at fault, and
+    counts as taken. Other files of its run are appended.
+    """
+    aside = VersionedTable(table.spark, f"{table.location}/_set_aside")
+    faults = misfits(declared, schema)
+    listed = assign_runs(files.select("file_id", "path", "arrived_at"), schedule)
+    runs = [run_at for run_at in runs_of(listed) if is_due(run_at, now)]
+
+    def pending(target: VersionedTable) -> list:
+        last = target.last_run()
+        return [run_at for run_at in runs if last is None or run_at > last]
+
+    # The table comes last: its latest run is the one that is done.
+    if new := pending(aside):
+        found = (listed.where(F.col("run_at").isin(new)).join(faults, "file_id")
+                 .select("run_at", "path", "column_name", "data_type"))
+        catch_up_append(aside, found, new, TableSpec(spec.database, "set_aside", drop=(), rank_is_text=False),
+                        [run_at.isoformat() for run_at in new])
+    if new := pending(table):
+        columns = declared.groupBy("file_id").agg(
+            F.sort_array(F.collect_list(F.struct("ordinal", "column_name", "data_type"))).alias("columns"))
+        fitting = (listed.where(F.col("run_at").isin(new)).join(faults, "file_id", "left_anti").join(columns, "file_id")
+                   .withColumn("columns", F.transform("columns", lambda c: F.struct(c["column_name"], c["data_type"]))))
+        rows = read_as_declared(table.spark, root, fitting, schema).join(fitting.select("path", "run_at"), "path").drop("path")
+        catch_up_append(table, rows, new, spec, [run_at.isoformat() for run_at in new])
+    return aside

@@ -52,9 +52,15 @@ def _write_commits(table: VersionedTable, rows: DataFrame, schema: StructType) -
 
 def _count_commits(table: VersionedTable, schema: StructType,
                    commits: list[int]) -> dict[tuple[int, str | None], int]:
-    """Rows per (commit, partition), from the footers of the written files."""
+    """Rows per (commit, partition), from the footers of the written files.
+
+    A commit without rows has left no folder."""
+    folders = [f"{table.data_path}/{COMMIT}={c}" for c in commits]
+    folders = [folder for folder in folders if (found := table._folder(folder))[1].exists(found[0])]
+    if not folders:
+        return {}
     written = (table.spark.read.schema(table._file_schema(schema)).option("basePath", table.data_path)
-               .parquet(*[f"{table.data_path}/{COMMIT}={c}" for c in commits]))
+               .parquet(*folders))
     keys = [COMMIT] + ([table.partition] if table.partition else [])
     counts = written.groupBy(*keys).count().collect()
     return {(r[0], r[1] if table.partition else None): r[-1] for r in counts}

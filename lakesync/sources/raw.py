@@ -27,6 +27,32 @@ def read_changes(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
+def misfits(declared: DataFrame, schema: StructType) -> DataFrame:
+    """Columns that keep a file out of a table: ``declared`` rows (``column_name``, ``data_type`` and
+    others) whose type is neither the table's nor an int where the table has a bigint."""
+    known = [F.lit(part) for f in schema.fields for part in (f.name, f.dataType.simpleString())]
+    expected = F.try_element_at(F.create_map(*known), F.col("column_name"))
+    return declared.where(~(expected.eqNullSafe(F.col("data_type")) | (
+        (F.col("data_type") == "int") & expected.eqNullSafe(F.lit("bigint")))))
+
+
+def read_as_declared(spark: SparkSession, root: str, files: DataFrame, schema: StructType) -> DataFrame:
+    """Rows of files whose schemas differ, in the table's ``schema``, with their file's ``path``.
+
+    ``files`` has a ``path`` under ``root`` and ``columns``, the declared (name, type) pairs in
+    order. Files that declare the same columns are read together; a column that a file lacks is NULL.
+    """
+    out = spark.createDataFrame([], schema).withColumn("path", F.lit(""))
+    for row in files.groupBy("columns").agg(F.collect_list("path").alias("paths")).collect():
+        names = [name for name, _ in row["columns"]]
+        found = spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in row["columns"])).parquet(
+            *[f"{root}/{path}" for path in row["paths"]])
+        out = out.union(found.select(
+            *[(F.col(f"`{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields],
+            relative_path("_metadata.file_path", root)))
+    return out
+
+
 def scan_envelope(spark: SparkSession, root: str) -> DataFrame:
     """The routing columns of every Parquet file under ``root`` plus the file path."""
     rows = (spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")

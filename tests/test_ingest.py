@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from lakesync.jobs.appends import append_files
 from lakesync.plans.ingest import FolderIngest
 from lakesync.plans.runs import Schedule
+from lakesync.plans.storage import VersionedTable
+from lakesync.plans.sync import TableSpec
 from lakesync.session import new_work_dir
 
 FIRST = datetime(2026, 1, 1, 7, 35, tzinfo=timezone.utc)
@@ -45,3 +48,27 @@ def test_every_file_is_taken_once_however_late(spark):
     ingest().run_all(now=NOW)
     ingest().run_all(now=NOW)
     assert taken() == {"a": (1, 1, 3), "b": (3, 1, 4), "late": (4, 1, 5)}
+
+
+def test_files_of_other_types_are_set_aside_whole(spark):
+    root, location = new_work_dir(spark, "raw"), new_work_dir(spark, "append-test")
+    schema = spark.createDataFrame([], "id long, points long, note string").schema
+    contents = {  # the first file to arrive has a column of another type
+        "a": ("id string, note string", [("x", "n")]), "b": ("id long, points int", [(1, 2), (1, 2)]),
+        "c": ("note string, id long, points long", [("n", 3, 2**40)])}
+    files, declared = [], []
+    for i, (name, (kind, rows)) in enumerate(contents.items()):
+        frame = spark.createDataFrame(rows, kind)
+        frame.coalesce(1).write.parquet(f"{root}/{name}")
+        file = spark.read.parquet(f"{root}/{name}").selectExpr("_metadata.file_name").first()[0]
+        files.append((i, f"{name}/{file}", FIRST + timedelta(days=i // 2)))
+        declared += [(i, f.name, f.dataType.simpleString(), n) for n, f in enumerate(frame.schema.fields, 1)]
+    files = spark.createDataFrame(files, "file_id long, path string, arrived_at timestamp")
+    declared = spark.createDataFrame(declared, "file_id long, column_name string, data_type string, ordinal int")
+    table = VersionedTable(spark, location)
+    for _ in range(2):  # the second call finds nothing new
+        aside = append_files(table, TableSpec("d", "t", rank_is_text=False, drop=()), root, files, declared, schema,
+                             Schedule(FIRST), NOW)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2, None), (1, 2, None), (3, 2**40, "n")]
+    assert [(r["path"][0], r["column_name"], r["data_type"]) for r in aside.read().collect()] == [("a", "id", "string")]
+    assert table.version().number == aside.version().number == 1
