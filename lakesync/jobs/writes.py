@@ -66,8 +66,8 @@ def first_load_state(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def _store(spark: SparkSession, purpose: str, state: DataFrame, partition: str | None,
-           drop=("db", "table_name", "Op", "file_id")) -> VersionedTable:
-    table = VersionedTable(spark, new_work_dir(spark, purpose), partition)
+           drop=("db", "table_name", "Op", "file_id"), buckets: tuple[str, int] | None = None) -> VersionedTable:
+    table = VersionedTable(spark, new_work_dir(spark, purpose), partition, buckets)
     table.commit(strip_envelope(state, drop), None, tag="first load")
     return table
 
@@ -108,11 +108,15 @@ FROM order_changes WHERE file_id IN {_JANUARY_SQL}
 
 # ---- upserts and deletes ---------------------------------------------------------------
 
+# Hash buckets of the unpartitioned members table: a batch reads and rewrites those it touches.
+BUCKETS = 16
+
+
 def _members_stored(spark, folder):
     jan = typed(rows_between(spark, folder, "member_changes", None, FEBRUARY).where(F.col("schema_name") == "shop"))
     batch = typed(rows_between(spark, folder, "member_changes", FEBRUARY, FEBRUARY_8)
                   .where(F.col("schema_name") == "shop"))
-    table = _store(spark, "shop-members", first_load_state(jan, ["member_id"]), None)
+    table = _store(spark, "shop-members", first_load_state(jan, ["member_id"]), None, buckets=("member_id", BUCKETS))
     return table, batch
 
 
@@ -129,8 +133,9 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     table, batch = _members_stored(spark, folder)
     winners = strip_envelope(top_per_key(upserts_of(batch), ["member_id"], routed_order()),
                              ("db", "table_name", "Op", "file_id"))
-    stored = table.read()
-    table.commit(union_rows(anti_join(stored, winners, ["member_id"]), winners), None, tag="upsert")
+    touched = touched_values(table.with_bucket(winners), table.partition)
+    stored = table.read(partitions=touched)
+    table.commit(union_rows(anti_join(stored, winners, ["member_id"]), winners), touched, tag="upsert")
     return table.read().select(*MEMBER_COLUMNS)
 
 
@@ -190,7 +195,9 @@ UNION ALL SELECT {', '.join(ORDER_COLUMNS)} FROM ups
 def delete_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Remove shop.members rows whose key a February batch deletes."""
     table, batch = _members_stored(spark, folder)
-    table.commit(remove_keys(table.read(), deletes_of(batch), ["member_id"]), None, tag="delete")
+    deletes = deletes_of(batch)
+    touched = touched_values(table.with_bucket(deletes), table.partition)
+    table.commit(remove_keys(table.read(partitions=touched), deletes, ["member_id"]), touched, tag="delete")
     return table.read().select(*MEMBER_COLUMNS)
 
 
