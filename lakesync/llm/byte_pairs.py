@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.byte_tokens import PATTERN
-from lakesync.llm.segments import REMEMBERED, SegmentEncoder, tokenizer_path
+from lakesync.llm.segments import SegmentEncoder, tokenizer_path
 from lakesync.sources.folder import read_table
 
 NO_MERGE = 1 << 62
 # Words of up to so many bytes are merged together, in groups of about so many bytes.
 SHORT_BYTES = 32
 GROUP_BYTES = 1 << 20
+# Segments, and words, that a worker remembers (about 25 MB each).
+REMEMBERED = 150_000
 # Characters from here on may be letters for one Unicode version and unknown to another.
 FIRST_UNSURE = "\u0250"
 
@@ -153,7 +155,7 @@ class BytePairEncoder(SegmentEncoder):
     """
 
     def __init__(self, path: str, special: bool = True):
-        super().__init__(path, len)
+        super().__init__(path, len, REMEMBERED)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         vocabulary = model["vocab"]

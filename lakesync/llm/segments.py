@@ -27,7 +27,7 @@ def tokenizer_path(name: str) -> str:
 class SegmentEncoder:
     """Maps texts to lists of per-segment results of ``measure``, a function of a segment's token ids."""
 
-    def __init__(self, path: str, measure: Callable):
+    def __init__(self, path: str, measure: Callable, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ class SegmentEncoder:
         self._tokenizer.no_padding()
         self._measure = measure
         self._known: dict = {}
+        self._remembered = remembered
         # A special string ("<|...|>") takes the text before it as a unit: no cut there.
         added = self._tokenizer.get_added_tokens_decoder().values()
         first = "".join(sorted({re.escape(token.content[0]) for token in added}))
@@ -74,7 +75,7 @@ class SegmentEncoder:
         out = []
         for head, segments in zip(heads, split):
             out.append([head, *map(known.__getitem__, segments[1:])])
-        if len(known) > REMEMBERED:
+        if len(known) > self._remembered:
             for segment in new:
                 del known[segment]
         return out
