@@ -247,18 +247,36 @@ def encode(text: Column, tokenizer: str) -> Column:
     return ids.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def decoded(ids: Iterable[bytes | None], tokenizer: str) -> list[str | None]:
+    """The text of each list of ids; bytes that are no UTF-8 become U+FFFD, None stays."""
+    tokens = token_bytes(tokenizer)
+    return [None if data is None else
+            b"".join(map(tokens.__getitem__, np.frombuffer(data, "<u4").tolist())).decode("utf-8", "replace")
+            for data in ids]
+
+
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text of each row of ``encode``; bytes that are no UTF-8 become U+FFFD, NULL stays."""
     @F.pandas_udf("string")
     def texts(batch: pd.Series) -> pd.Series:
-        tokens = token_bytes(tokenizer)
-        return pd.Series([None if data is None else
-                          b"".join(map(tokens.__getitem__, np.frombuffer(data, "<u4").tolist())).decode("utf-8", "replace")
-                          for data in batch], dtype=object)
+        return pd.Series(decoded(batch, tokenizer), dtype=object)
 
     return texts(ids)
 
 
+def round_trip(text: Column, tokenizer: str) -> Column:
+    """A struct of each text's ``ids``, as ``encode`` gives them, and of the text ``decoded`` from them.
+
+    One Python worker does both, which takes half the memory of ``decode(encode(...))``.
+    """
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = [b"".join(found) for found in encoder(tokenizer)(texts)]
+        return pd.DataFrame({"ids": ids, "decoded": decoded(ids, tokenizer)}, dtype=object)
+
+    return both.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row; repeated rows repeat, other columns are left out."""
     return documents.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
@@ -267,7 +285,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_path("byte_bpe_50k.json")
-    encoded = encode_documents(read_table(spark, folder, "documents", "doc_id", "text"), tokenizer)
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"))
+    trips = read_table(spark, folder, "documents", "doc_id", "text").select(
+        "doc_id", round_trip(F.col("text"), tokenizer).alias("trip"))
+    return trips.select("doc_id", (F.octet_length("trip.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("trip.ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -37,6 +37,9 @@ def test_ids_and_texts_equal_the_library(spark, path):
         assert bytes(row["ids"]) == b"".join(n.to_bytes(4, "little") for n in ids)
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False) == text
     assert byte_pairs.encode_documents(table.where("false"), path).count() == 0
+    trips = table.select("doc_id", byte_pairs.round_trip(table["text"], path).alias("trip")).select("doc_id", "trip.*")
+    assert sorted(map(str, trips.collect())) == sorted(map(str, (
+        encoded.select("*", byte_pairs.decode(encoded["ids"], path).alias("decoded")).collect())))
 
 
 def test_cut_characters_decode_like_the_library(spark, path):
