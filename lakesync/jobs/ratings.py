@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from lakesync.jobs.writes import MARCH, rows_between
 from lakesync.operators import apply_changes, rank_order, replay, top_per_key
 from lakesync.plans.runs import changes_with_runs
 from lakesync.plans.storage import VersionedTable
-from lakesync.plans.table_job import TableJob, TableJobEntry
+from lakesync.plans.table_job import TableJob, TableJobEntry, side_by_side
 from lakesync.session import new_work_dir
 from lakesync.sources.changes import RawFileSource
 from lakesync.sources.configs import table_job_entries
@@ -142,10 +144,10 @@ def promote_tables(spark: SparkSession, configs: DataFrame, processed_root: str)
     """Run the table job for every entry of the parameter store and report each outcome.
 
     Entries are validated first; a source table that is not in the catalog is reported
-    as missing; one failing entry does not stop the others.
+    as missing; one failing entry does not stop the others. Targets are written side by side,
+    entries that share one in turn.
     """
-    out = []
-    for row in job_entries(configs):
+    def outcome(row) -> tuple:
         status, live = None, None
         target_db, target_path = row["target_database"], row["target_path"]
         if row["problem"] == "invalid_config":
@@ -163,7 +165,41 @@ def promote_tables(spark: SparkSession, configs: DataFrame, processed_root: str)
                 status = "written"
             except Exception as exc:
                 status = f"failed: {type(exc).__name__}"
-        out.append((row["config_name"], row["source_database"], row["source_table"], target_db,
-                    target_path, status, live))
+        return (row["config_name"], row["source_database"], row["source_table"], target_db,
+                target_path, status, live)
+
+    targets: dict = {}
+    for row in job_entries(configs):
+        targets.setdefault(row["target_path"], []).append(row)
+    found = side_by_side(spark, [lambda rows=rows: list(map(outcome, rows)) for rows in targets.values()])
+    for error in found:
+        if isinstance(error, Exception):
+            raise error
+    out = [row for rows in found for row in rows]
     return spark.createDataFrame(out, "config_name string, source_database string, source_table string, "
                                       "target_database string, target_path string, status string, live_rows bigint")
+
+
+def rebuild_tables(jobs: list[TableJob]) -> DataFrame:
+    """Run table jobs over their whole raw tables, side by side; return the key and change_seq of every stored row.
+
+    A job that fails leaves its target as it was and adds no row. ``_outcomes`` under its
+    processed root has one row for each job of the latest rebuilds: how it went and why it failed.
+    """
+    spark = jobs[0].spark
+    results = side_by_side(spark, [job.run_whole for job in jobs])
+    stored, outcomes = [], []
+    for job, result in zip(jobs, results):
+        target = (job.entry.target_database, job.entry.source_table)
+        if isinstance(result, Exception):
+            outcomes.append((*target, "failed", f"{type(result).__name__}: {result}"[:1000], None))
+            continue
+        outcomes.append((*target, "written", None, result.n_rows))
+        stored.append(job.live().select(
+            F.lit(target[0]).alias("target_database"), F.lit(target[1]).alias("table_name"),
+            F.col(job.entry.key).cast("string").alias("record_key"), F.col("change_seq").cast("long").alias("change_seq")))
+    schema = "target_database string, table_name string, status string, reason string, n_rows bigint"
+    (spark.createDataFrame(outcomes, schema).withColumn("at", F.current_timestamp()).coalesce(1)
+     .write.mode("append").parquet(f"{jobs[0].processed_root}/_outcomes"))
+    nothing = spark.createDataFrame([], "target_database string, table_name string, record_key string, change_seq long")
+    return reduce(DataFrame.unionByName, stored, nothing)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,7 @@ def _count_commits(table: VersionedTable, schema: StructType,
 
 def _publish_versions(table: VersionedTable, versions: list[Version]) -> None:
     """Write the log entries of several versions in one job (all become visible together)."""
-    rows = [row for v in versions for row in v.log_rows()]
+    rows = [row for v in versions for row in table.log_rows(v)]
     (table.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append")
      .partitionBy("version").parquet(table.log_path))
     table._latest, table._loaded = versions[-1], True
@@ -77,7 +77,8 @@ def _publish_versions(table: VersionedTable, versions: list[Version]) -> None:
 
 
 def _next_versions(table: VersionedTable, schema: StructType, runs: list[datetime], touched: dict,
-                   counts: dict, base: Version | None, tags: list[str], first_commit: int) -> list[Version]:
+                   counts: dict, base: Version | None, tags: list[str], first_commit: int,
+                   dead: dict | None = None) -> list[Version]:
     pairs = list(base.pairs) if base else []
     first = (base.number + 1) if base else 0
     versions = []
@@ -88,14 +89,16 @@ def _next_versions(table: VersionedTable, schema: StructType, runs: list[datetim
             kept = pairs
         else:
             kept = [p for p in pairs if p.part not in replaced]
-        new = [Pair(c, part, n) for (c, part), n in counts.items() if c == first_commit + i and n > 0]
+        new = [Pair(c, part, n, (dead or {}).get((c, part), 0))
+               for (c, part), n in counts.items() if c == first_commit + i and n > 0]
         pairs = sorted(kept + new, key=lambda p: (p.part is None, p.part or "", p.commit))
         versions.append(Version(number, pairs, schema, run_at, tags[i]))
     return versions
 
 
 def _write_states(table: VersionedTable, states: DataFrame, schema: StructType, touched: dict[int, set],
-                  runs: list[datetime], spec: TableSpec, base: Version | None, tags: list[str]) -> list[Version]:
+                  runs: list[datetime], spec: TableSpec, base: Version | None, tags: list[str],
+                  dead: Column | None = None) -> list[Version]:
     """Publish one version per run from states that last from ``RUN`` until before ``NEXT``.
 
     Each run makes a new copy of the partitions it touches. A copy is written only if one of
@@ -106,17 +109,19 @@ def _write_states(table: VersionedTable, states: DataFrame, schema: StructType,
     part = F.col(table.partition).cast("string") if table.partition else F.lit(None).cast("string")
     ends = F.array(F.struct(F.col(RUN).alias("run"), F.lit(1).alias("n")),
                    F.struct(F.col(NEXT).alias("run"), F.lit(-1).alias("n")))
-    steps = (states.select(part.alias("part"), F.inline(ends)).where("run IS NOT NULL")
-             .groupBy("part", "run").agg(F.sum("n").alias("n")).collect())
+    steps = (states.select(part.alias("part"), (F.lit(False) if dead is None else dead).cast("int").alias("dead"),
+                           F.inline(ends)).where("run IS NOT NULL")
+             .groupBy("part", "run").agg(F.sum("n"), F.sum(F.col("n") * F.col("dead"))).collect())
     growth: dict = {}
-    for part_value, run, n in steps:
+    for part_value, run, *n in steps:
         growth.setdefault(part_value, {})[run] = n
 
-    counts, wanted = {}, {}
+    counts, marks, wanted = {}, {}, {}
     for value in set().union(*touched.values()):
         making = sorted(run for run, parts in touched.items() if value in parts)
         for run, following in zip(making, [*making[1:], len(runs) + 1]):
-            counts[(first + run - 1, value)] = sum(n for at, n in growth.get(value, {}).items() if at <= run)
+            for total, i in ((counts, 0), (marks, 1)):
+                total[(first + run - 1, value)] = sum(n[i] for at, n in growth.get(value, {}).items() if at <= run)
             if following > oldest:
                 wanted.setdefault(value, []).append(run)
     if wanted:
@@ -128,11 +133,11 @@ def _write_states(table: VersionedTable, states: DataFrame, schema: StructType,
         lasting = F.filter("__copies", lambda at: (at >= F.col(RUN)) & (F.col(NEXT).isNull() | (at < F.col(NEXT))))
         _write_commits(table, states.withColumn("__at", F.explode(lasting)).withColumn(
             COMMIT, F.col("__at") + F.lit(first - 1)), schema)
-    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first)
+    versions = _next_versions(table, schema, runs, touched, counts, base, tags, first, marks)
     for i, version in enumerate(versions[:oldest - 1]):
         version.stored, version.commit = False, first + i
     _publish_versions(table, versions)
-    table._made.update(Pair(first + run - 1, value, counts[(first + run - 1, value)])
+    table._made.update(Pair(first + run - 1, value, counts[(first + run - 1, value)], marks[(first + run - 1, value)])
                        for value, making in wanted.items() for run in making)
     return versions
 
@@ -318,7 +323,7 @@ def catch_up_event_time(table: VersionedTable, changes: DataFrame, runs: list[da
     later = Window.partitionBy(*spec.identity).orderBy(RUN).rangeBetween(1, Window.unboundedFollowing)
     states = changes_of_state.withColumn(NEXT, F.min(RUN).over(later))
 
-    versions = _write_states(table, states, schema, touched, runs, spec, base, tags)
+    versions = _write_states(table, states, schema, touched, runs, spec, base, tags, is_delete("Op"))
     net.unpersist()
     return versions
 

@@ -3,7 +3,7 @@
 Layout under a table's location::
 
     data/_commit=<n>/[<p>=<v>/]part-*.parquet   rows written by commit n (touched partitions only)
-    _log/version=<n>/part-*.parquet             one row per live (commit, partition) pair, written last
+    _log/version=<n>/part-*.parquet             the (commit, partition) pairs that came and went, written last
                                                 (one row in all for a version that expired unwritten)
     _retention/part-*.parquet                   oldest readable version, appended by expiry
 
@@ -16,6 +16,10 @@ hash buckets of its key, a partition column of its own that readers do not see,
 small batch rewrites few files. Reading a version lists only the commit
 folders it uses and filters to its (commit, partition) pairs, which Spark turns into
 partition pruning.
+
+The log entry of version n tells what changed since version n & (n - 1), which is n without its
+lowest set bit. Any version is thus put together from a few entries, and the log of a table that
+grows by one pair a version holds about n * log2(n) / 2 rows after n versions.
 """
 
 from __future__ import annotations
@@ -43,7 +47,8 @@ def is_missing(error: AnalysisException) -> bool:
 
 
 LOG_SCHEMA = ("version int, commit int, part string, n_rows bigint, run_at timestamp, "
-              "schema_json string, tag string, stored boolean")
+              "schema_json string, tag string, stored boolean, since int, gone boolean, n_dead bigint, "
+              "live_rows bigint, n_files bigint")
 
 
 @dataclass(frozen=True)
@@ -51,6 +56,8 @@ class Pair:
     commit: int
     part: str | None
     n_rows: int
+    # Rows that only mark deleted keys.
+    n_dead: int = 0
 
 
 @dataclass
@@ -63,23 +70,30 @@ class Version:
     # A version that expired as it was made has one log entry: its own commit and all its rows.
     stored: bool = True
     commit: int | None = None
-
-    def log_rows(self) -> list[tuple]:
-        """Log entries, in the order of ``LOG_SCHEMA``."""
-        about = (self.run_at, json.dumps(self.schema.jsonValue()), self.tag, self.stored)
-        if self.pairs and self.stored:
-            return [(self.number, p.commit, p.part, p.n_rows, *about) for p in self.pairs]
-        return [(self.number, self.commit, None, self.n_rows, *about)]
+    n_files: int | None = None
 
     @property
     def n_rows(self) -> int:
         return sum(p.n_rows for p in self.pairs)
 
+    @property
+    def live_rows(self) -> int:
+        return sum(p.n_rows - p.n_dead for p in self.pairs)
+
     @property
     def partitions(self) -> list[str | None]:
         return [p.part for p in self.pairs]
 
 
+def chain(number: int) -> list[int]:
+    """The versions whose log entries make up a version, from the first to itself."""
+    found = [number]
+    while number:
+        number &= number - 1
+        found.append(number)
+    return found[::-1]
+
+
 @dataclass
 class VersionedTable:
     """A table whose every write publishes a new, immutable version."""
@@ -89,11 +103,15 @@ class VersionedTable:
     partition: str | None = None
     # Key and number of hash buckets; a table that exists already keeps its own.
     buckets: tuple[str, int] | None = None
+    # Tasks that write a version (each writes a file per partition it has rows of); Spark chooses if None.
+    width: int | None = None
     _latest: Version | None = field(default=None, init=False, repr=False)
     _loaded: bool = field(default=False, init=False, repr=False)
     _oldest: int | None = field(default=None, init=False, repr=False)
     _tags: set | None = field(default=None, init=False, repr=False)
     _made: set = field(default_factory=set, init=False, repr=False)
+    # Pairs of the versions that later log entries build on, by version and (commit, partition).
+    _pairs: dict = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
         if self.buckets:
@@ -110,7 +128,7 @@ class VersionedTable:
     # ---- reading the log -------------------------------------------------------------
 
     def history(self) -> DataFrame:
-        """The version log: one row per live (commit, partition) pair of every version."""
+        """The version log: at least one row per version, for each pair that came or went."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException as error:
@@ -118,17 +136,53 @@ class VersionedTable:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _version_from_rows(self, rows) -> Version | None:
-        if not rows:
-            return None
-        first = rows[0]
-        pairs = [Pair(r["commit"], r["part"], r["n_rows"]) for r in rows if r["commit"] is not None]
+    def log_rows(self, version: Version) -> list[tuple]:
+        """Log entries of a version that follows the latest one, in the order of ``LOG_SCHEMA``."""
+        about = (version.run_at, json.dumps(version.schema.jsonValue()), version.tag, version.stored)
+        totals = (version.live_rows, version.n_files)
+        if not version.stored:
+            self._pairs.pop(version.number, None)
+            return [(version.number, version.commit, None, version.n_rows, *about, None, False, 0, *totals)]
+        now = {(p.commit, p.part): p for p in version.pairs}
+        since = next((n for n in chain(version.number)[-2:-1] if n in self._pairs), None)
+        before = {} if since is None else self._pairs[since]
+        changes = [(p, False) for at, p in now.items() if at not in before]
+        changes += [(p, True) for at, p in before.items() if at not in now]
+        self._pairs = {n: self._pairs[n] for n in chain(version.number)[:-1] if n in self._pairs} | {version.number: now}
+        return [(version.number, p.commit, p.part, p.n_rows, *about, since, gone, p.n_dead, *totals)
+                for p, gone in changes or [(Pair(None, None, 0), False)]]
+
+    def _from_log(self, log: DataFrame, number: int) -> tuple[Version | None, dict]:
+        """A version, and the pairs of all versions that its log entry builds on."""
+        entries: dict[int, list] = {}
+        for row in log.where(F.col("version").isin(chain(number))).collect():
+            entries.setdefault(row["version"], []).append(row)
+        found: dict[int, dict] = {}
+        for n in chain(number):
+            rows = entries.get(n)
+            if not rows or rows[0]["stored"] is False:
+                continue
+            pairs = {} if rows[0]["since"] is None else dict(found[rows[0]["since"]])
+            for r in rows:
+                if r["gone"]:
+                    del pairs[(r["commit"], r["part"])]
+                elif r["commit"] is not None:
+                    pairs[(r["commit"], r["part"])] = Pair(r["commit"], r["part"], r["n_rows"], r["n_dead"] or 0)
+            found[n] = pairs
+        if number not in entries:
+            return None, found
+        return self._version(entries[number][0], list(found.get(number, {}).values())), found
+
+    def _version(self, first, pairs: list[Pair]) -> Version:
+        """A version from any of its log rows and its pairs."""
+        pairs.sort(key=lambda p: (p.part is None, p.part or "", p.commit))
         schema = StructType.fromJson(json.loads(first["schema_json"]))
         kept = schema[BUCKET].metadata if BUCKET in schema.fieldNames() else None
         if kept or self.buckets:
             self.buckets = (kept["key"], kept["buckets"]) if kept else None
             self.partition = BUCKET if kept else None
-        return Version(first["version"], pairs, schema, first["run_at"], first["tag"], first["stored"] is not False)
+        return Version(first["version"], pairs, schema, first["run_at"], first["tag"], first["stored"] is not False,
+                       n_files=first["n_files"])
 
     def version(self, number: int | None = None) -> Version | None:
         """A version's pairs and schema (the latest when ``number`` is None)."""
@@ -141,11 +195,10 @@ class VersionedTable:
             if top is None:
                 self._latest = None
                 return None
-            number = top
-            self._latest = self._version_from_rows(log.where(F.col("version") == number).collect())
+            self._latest, self._pairs = self._from_log(log, top)
             return self._latest
         self._check_readable(number)
-        found = self._version_from_rows(log.where(F.col("version") == number).collect())
+        found, _ = self._from_log(log, number)
         if found is None:
             raise ValueError(f"{self.location} has no version {number}")
         if not found.stored:
@@ -161,10 +214,9 @@ class VersionedTable:
         return None if v is None else v.run_at
 
     def versions(self) -> DataFrame:
-        """One row per version: number, run time, live rows and tag."""
+        """One row per version: number, run time, live rows, tag and the files it took, if counted."""
         return (self.history().groupBy("version")
-                .agg(F.first("run_at").alias("run_at"), F.sum("n_rows").alias("live_rows"),
-                     F.first("tag").alias("tag")))
+                .agg(*[F.first(name).alias(name) for name in ("run_at", "live_rows", "tag", "n_files")]))
 
     def oldest_readable(self) -> int:
         """Oldest version still readable (this writer's own expiries are remembered)."""
@@ -257,14 +309,15 @@ class VersionedTable:
         return max((int(n.partition("=")[2]) + 1 for n in names if n.startswith(f"{COMMIT}=")), default=0)
 
     def commit(self, rows: DataFrame, touched: list | None = None, run_at: datetime | None = None,
-               tag: str | None = None) -> Version:
+               tag: str | None = None, dead: Column | None = None, n_files: int | None = None) -> Version:
         """Publish a new version.
 
         New columns are appended to the table schema and integer columns widen (int to
         bigint); older files read NULL for columns they lack. ``touched=None`` replaces the whole table with ``rows``. Otherwise ``rows`` holds
         the complete new content of the ``touched`` partition values; partitions not
         listed keep their current files, and a touched partition left with no rows
-        disappears from the new version.
+        disappears from the new version. ``dead`` tells rows that only mark deleted keys, which
+        don't count as live; ``n_files`` is kept with the version.
         """
         current = self.version()
         number = 0 if current is None else current.number + 1
@@ -285,9 +338,17 @@ class VersionedTable:
             metrics = [F.count(F.lit(1)).alias("rows")]
             metrics += [F.count_if(F.col(self.partition).eqNullSafe(F.lit(v))).alias(f"p{i}")
                         for i, v in enumerate(known)]
+            if dead is not None:
+                metrics.append(F.count_if(dead).alias("dead"))
+                metrics += [F.count_if(F.col(self.partition).eqNullSafe(F.lit(v)) & dead).alias(f"d{i}")
+                            for i, v in enumerate(known)]
             writer = writer.observe(observation, *metrics)
+        if self.width:
+            writer = writer.repartition(self.width)
+        elif self.partition:
+            writer = writer.hint("rebalance", self.partition)
         if self.partition:
-            writer.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(out)
+            writer.write.partitionBy(self.partition).parquet(out)
         else:
             writer.write.parquet(out)
         got = None
@@ -299,17 +360,18 @@ class VersionedTable:
                 got = None
         if got:
             if self.partition:
-                written = [Pair(commit_no, v, got[f"p{i}"]) for i, v in enumerate(known) if got[f"p{i}"] > 0]
+                written = [Pair(commit_no, v, got[f"p{i}"], got.get(f"d{i}", 0))
+                           for i, v in enumerate(known) if got[f"p{i}"] > 0]
             else:
-                written = [Pair(commit_no, None, got["rows"])] if got["rows"] > 0 else []
+                written = [Pair(commit_no, None, got["rows"], got.get("dead", 0))] if got["rows"] > 0 else []
         else:
-            written = self._count_written(schema, commit_no)
+            written = self._count_written(schema, commit_no, dead)
         kept: list[Pair] = []
         if current is not None and touched is not None:
             replaced = set(touched)
             kept = [p for p in current.pairs if p.part not in replaced]
         pairs = sorted(kept + written, key=lambda p: (p.part is None, p.part or "", p.commit))
-        version = Version(number, pairs, schema, run_at, tag)
+        version = Version(number, pairs, schema, run_at, tag, n_files=n_files)
         self._write_log(version)
         self._made.update(written)
         self._latest, self._loaded = version, True
@@ -333,19 +395,17 @@ class VersionedTable:
             fields = [StructField(f.name, StringType(), metadata=about) if f.name == self.partition else f for f in fields]
         return StructType(fields)
 
-    def _count_written(self, schema: StructType, commit_no: int) -> list[Pair]:
-        """Rows per partition of a finished commit, from Parquet footers (no column data)."""
+    def _count_written(self, schema: StructType, commit_no: int, dead: Column | None = None) -> list[Pair]:
+        """Rows per partition of a finished commit, from Parquet footers (no column data but that of ``dead``)."""
         out = f"{self.data_path}/{COMMIT}={commit_no}"
         file_schema = StructType([f for f in self._file_schema(schema).fields if f.name != COMMIT])
         df = self.spark.read.schema(file_schema).parquet(out)
-        if self.partition:
-            rows = df.groupBy(self.partition).count().collect()
-            return [Pair(commit_no, r[0], r[1]) for r in rows if r[1] > 0]
-        n = df.count()
-        return [Pair(commit_no, None, n)] if n > 0 else []
+        part = F.col(self.partition) if self.partition else F.lit(None).cast("string")
+        rows = df.groupBy(part).agg(F.count(F.lit(1)), F.lit(0) if dead is None else F.count_if(dead)).collect()
+        return [Pair(commit_no, *r) for r in rows]
 
     def _write_log(self, version: Version) -> None:
-        (self.spark.createDataFrame(version.log_rows(), LOG_SCHEMA).drop("version").coalesce(1)
+        (self.spark.createDataFrame(self.log_rows(version), LOG_SCHEMA).drop("version").coalesce(1)
          # A stopped attempt may have left the folder without a committed file.
          .write.mode("append").parquet(f"{self.log_path}/version={version.number}"))
 

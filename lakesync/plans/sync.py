@@ -302,7 +302,7 @@ def deletes_dropped(df: DataFrame, op: str = "Op") -> DataFrame:
 
 
 def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
-                   run_at: datetime | None = None, tag: str | None = None) -> Version:
+                   run_at: datetime | None = None, tag: str | None = None, n_files: int | None = None) -> Version:
     """Merge a batch into event-time state and publish one version.
 
     The state keeps one row per identity including deletes (tombstones, with their Op),
@@ -326,4 +326,4 @@ def event_time_run(table: VersionedTable, batch: DataFrame, spec: TableSpec,
     # no file and sort first.
     order = spec.order() + spec.copies(rows.columns, first=True)
     state = event_time_state(stored, rows, spec.identity, order, skip_null_op=skip_null_op)
-    return table.commit(state.drop(*arrival), touched, run_at, tag)
+    return table.commit(state.drop(*arrival), touched, run_at, tag, is_delete("Op"), n_files)

@@ -11,9 +11,13 @@ and keeps the latest versions readable.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -27,6 +31,25 @@ from lakesync.plans.sync import TableSpec, event_time_run, keyed_run
 from lakesync.sources.changes import ARRIVAL, ChangeSource
 
 
+def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Any]], at_once: int = 16) -> list:
+    """Run functions that start Spark jobs in threads; return what each returned, or its exception.
+
+    Each has a scheduler pool of its own, so that under fair scheduling a long one leaves the
+    others their share of the cluster.
+    """
+    def run(task: Callable[[], Any], pool: str) -> Any:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", pool)
+        try:
+            return task()
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(at_once) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(run), task, f"side-by-side-{i}")
+                   for i, task in enumerate(tasks)]
+        return [each.result() for each in started]
+
+
 @dataclass(frozen=True)
 class TableJobEntry:
     """One parsed table-job entry (see :func:`lakesync.sources.configs.table_job_entries`)."""
@@ -74,10 +97,11 @@ class TableJob:
     entry: TableJobEntry
     processed_root: str
     retain: int = 10
+    width: int | None = None
     table: VersionedTable = field(init=False)
 
     def __post_init__(self):
-        self.table = VersionedTable(self.spark, f"{self.processed_root}/{self.entry.target_path}")
+        self.table = VersionedTable(self.spark, f"{self.processed_root}/{self.entry.target_path}", width=self.width)
 
     def spec(self, batch: DataFrame, ordering: str = "arrival") -> TableSpec:
         rank_is_text = isinstance(batch.schema[self.entry.rank].dataType, StringType)

@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC instants, AQE for runtime re-planning (broadcast
-# of small sides after measuring them, coalescing and skew splitting), and no UI.
+# of small sides after measuring them, coalescing and skew splitting), table jobs that
+# share the cluster evenly, and no UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
 }
 
