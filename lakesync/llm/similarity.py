@@ -8,7 +8,9 @@ The join works on different sets of shingles, so copies of a text count once.
 3. Sets that share a prefix shingle are first compared with the one that holds it earliest,
    the likely original. That joins a group of near copies without looking at all its pairs.
 4. Pairs that share a prefix shingle and are still in different components are compared too,
-   so no link that would join components is missed.
+   so no link that would join components is missed. The length and positional filters depend on
+   set size and place alone, so they are first settled between the sizes and places of a shingle.
+   Pages that share boilerplate, but too little of it, then never meet.
 
 Pairs must pass length and positional filters on their way, then a suffix filter on the sizes
 of fixed parts of both sets; what is left is compared once on the whole texts.
@@ -128,6 +130,32 @@ def may_reach(percent: int, a: str, b: str) -> str:
             f" AND {a}.size - {a}.place >= {least} AND {b}.size - {b}.place >= {least}")
 
 
+def open_classes(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes whose sets may reach the threshold and lie in different components.
+
+    A class is the sets of one size that hold a shingle at one place of their prefix. Only sets
+    that consist largely of a shingle's frequent surroundings have it in their prefix, so a
+    shingle's number of classes depends on the length of that passage, not on how many share it.
+    """
+    classes = rows.groupBy("shingle", "size", "place").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    left, right = classes.alias("l"), classes.alias("r")
+    return (left.join(right, F.expr("l.shingle = r.shingle AND (l.size, l.place) <= (r.size, r.place) AND "
+                                    "least(l.low, r.low) < greatest(l.high, r.high) AND " + may_reach(percent, "l", "r")))
+            .selectExpr("l.shingle", "l.size", "l.place", "r.size AS other_size", "r.place AS other_place"))
+
+
+def pairs_across(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a prefix shingle and pass both filters.
+
+    ``rows`` hold ``shingle``, ``key``, ``size``, ``place`` and ``root``, the set's component.
+    """
+    others = rows.selectExpr("shingle", "size AS other_size", "place AS other_place", "key AS b", "root AS other_root")
+    return (rows.join(open_classes(rows, percent), ["shingle", "size", "place"])
+            .join(others, ["shingle", "other_size", "other_place"])
+            .where("root <> other_root AND (size <> other_size OR place <> other_place OR key < b)")
+            .selectExpr("key AS a", "b"))
+
+
 def parts_may_reach(percent: int):
     """The suffix filter: the overlap is at most the sum of the smaller size of each part."""
     @F.pandas_udf("boolean")
@@ -237,11 +265,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, per_task: int
               .withColumn("root", F.coalesce("root", "key")))
     apart = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     open_rows = kept(placed.join(apart.select("shingle"), "shingle", "left_semi"), "open")
-    left, right = open_rows.alias("l"), open_rows.alias("r")
-    across = (left.join(right, F.expr("l.shingle = r.shingle AND l.key < r.key AND l.root <> r.root AND "
-                                      + may_reach(percent, "l", "r")))
-              .selectExpr("l.key AS a", "r.key AS b"))
-    remaining = kept(screened(across).join(compared.select("a", "b"), ["a", "b"], "left_anti"), "remaining")
+    remaining = kept(screened(pairs_across(open_rows, percent)).join(compared.select("a", "b"), ["a", "b"], "left_anti"), "remaining")
     late = kept(compare_texts(remaining, documents, percent), "compared-late")
     # Stars of the first components and the late links span everything.
     spanning = roots.selectExpr("node AS a", "root AS b").union(late.where("similar").select("a", "b"))

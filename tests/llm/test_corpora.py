@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import corpus_pipeline
 from lakesync.llm import chat, decontamination, similarity, url_rules, web_archive
@@ -46,6 +47,26 @@ def test_near_duplicates_equal_brute_force(spark):
     assert similarity.near_duplicates(table.where("false")).count() == 0
 
 
+def test_open_pairs_equal_brute_force(spark):
+    pick = random.Random(5)
+    rows = [(shingle, key, size := pick.randint(8, 14), pick.randint(0, size // 5), pick.randint(0, 3))
+            for shingle in range(4) for key in range(25)]
+    expected = set()
+    for (s, a, m, i, x), (t, b, n, j, y) in combinations(rows, 2):
+        least = -(-80 * (m + n) // 180)
+        if s == t and x != y and 100 * min(m, n) >= 80 * max(m, n) and m - i >= least and n - j >= least:
+            expected.add((min(a, b), max(a, b)))
+    table = spark.createDataFrame(rows, "shingle long, key long, size int, place int, root long")
+    found = {(min(row), max(row)) for row in similarity.pairs_across(table, 80).collect()}
+    assert found == expected and found
+
+
+def test_pages_that_share_too_little_never_meet(spark):
+    # 30 shingles, of which 4 are a page's own and come first: 26 of 34 in common.
+    pages = spark.range(5000).selectExpr("1L AS shingle", "id AS key", "30 AS size", "4 AS place", "id AS root")
+    assert similarity.open_classes(pages, 80).count() == 0
+
+
 def test_reworded_questions_are_found(spark):
     # Made-up questions.
     items = [(1, "A train leaves Paris at 9 and drives 120 km in 3 hours. How far does the train drive in 9 hours?"),
