@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 from dataclasses import replace
+from datetime import datetime, timezone
 
 import pytest
 
 from lakesync.jobs import lake
+from lakesync.plans import catchup
 from lakesync.plans.catchup import catch_up_event_time, catch_up_keyed, catch_up_merge_on_read
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import MergeOnReadTable, TableSpec, event_time_run
@@ -117,3 +120,26 @@ def test_compaction_keeps_commits_of_an_earlier_call(spark, data_root):
         states.append((rows_of(table.realtime().select(*cols).collect()),
                        rows_of(table.read_optimized().select(*cols).collect())))
     assert states[0] == states[1]
+
+
+def test_copies_come_from_stored_states(spark, monkeypatch):
+    """Rows are moved once, not once for each version that keeps them."""
+    plans = []
+
+    def written(table, rows, schema, write=catchup._written):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, schema)
+
+    monkeypatch.setattr(catchup, "_written", written)
+    runs = [datetime(2026, 1, day, tzinfo=timezone.utc) for day in (1, 2, 3)]
+    changes = spark.createDataFrame(
+        [(1, "I", 1, "paid", "2026-01-01 00:00:00", runs[0]), (2, "I", 2, "paid", "2026-01-01 00:00:00", runs[0]),
+         (3, "I", 3, None, "2026-01-02 00:00:00", runs[1]), (4, "D", 1, "paid", "2026-01-02 00:00:00", runs[1]),
+         (5, "U", 2, "paid", "2026-01-03 00:00:00", runs[2])],
+        "change_seq long, Op string, order_id long, order_status string, update_ts_dms string, run_at timestamp")
+    table = VersionedTable(spark, new_work_dir(spark, "catchup-test"), "order_status")
+    catch_up_keyed(table, changes, runs, ORDERS, ["1", "2", "3"])
+    found = [sorted(r[0] for r in table.read(n).select("change_seq").collect()) for n in range(3)]
+    assert found == [[1, 2], [2, 3], [3, 5]]
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert not glob.glob(f"{table.location.removeprefix('file:')}/_staging/*")
