@@ -91,7 +91,8 @@ def crawl_json(spark: SparkSession, path: str, database: str, table: str) -> Dat
     """
     text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
             .option("lineSep", "\n").text(path))
-    objects = text.select(json_object(F.col("value")).alias("object")).where("object IS NOT NULL")
+    # A line without an object has no fields. A filter would parse every line once more.
+    objects = text.select(json_object(F.col("value")).alias("object"))
     fields = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer()))
     found = fields.groupBy("key").agg(F.count(F.lit(1)).alias("n_lines"),
                                       F.schema_of_variant_agg("value").alias("type")).orderBy("key").collect()
