@@ -10,6 +10,7 @@ from lakesync.plans.runs import Schedule
 from lakesync.plans.storage import VersionedTable
 from lakesync.plans.sync import TableSpec
 from lakesync.session import new_work_dir
+from lakesync.sources.raw import file_row_counts
 
 FIRST = datetime(2026, 1, 1, 7, 35, tzinfo=timezone.utc)
 NOW = FIRST + timedelta(days=30)
@@ -72,3 +73,19 @@ def test_files_of_other_types_are_set_aside_whole(spark):
     assert sorted(map(tuple, table.read().collect())) == [(1, 2, None), (1, 2, None), (3, 2**40, "n")]
     assert [(r["path"][0], r["column_name"], r["data_type"]) for r in aside.read().collect()] == [("a", "id", "string")]
     assert table.version().number == aside.version().number == 1
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark):
+    most, raw = 4 * spark.sparkContext.defaultParallelism, new_work_dir(spark, "many")
+    spark.range(2 * most + 40).repartitionByRange(2 * most + 40, "id").write.parquet(raw)
+    paths = [row[0] for row in spark.read.parquet(raw).select("_metadata.file_name").distinct().collect()]
+    assert len(paths) > most
+    spark.sparkContext.setJobGroup("many-files", "")
+    try:
+        counts = file_row_counts(spark, raw, paths)
+        status = spark.sparkContext.statusTracker()
+        stages = [stage for job in status.getJobIdsForGroup("many-files") for stage in status.getJobInfo(job).stageIds]
+        assert stages and max(status.getStageInfo(stage).numTasks for stage in stages) <= most
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {row["path"]: row["n_rows"] for row in counts.collect()} == {path: 1 for path in paths}
