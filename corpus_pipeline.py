@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm.decontamination import find_leaks
+from lakesync.llm.key_bitmap import without_keys
 from lakesync.llm.language import UNDETERMINED, fit, held_out, predict_language
 from lakesync.llm.packing import packed_pieces
 from lakesync.llm.personal_data import redact
@@ -61,7 +62,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
             .select("_group", F.col("first._row").alias("_kept")))
     copy = _unused(stored, "copy")
     copies = _stored(spark, groups.join(kept, "_group").where("_row <> _kept").select(F.col("_row").alias(copy)), "copies")
-    return stored.join(copies, F.col(row) == F.col(copy), "left_anti").select(*docs.columns)
+    return without_keys(stored, F.col(row), copies).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
                        read_table(spark, sf_dir, "benchmark", "item_id", "text"))
     name = _unused(docs, "leaked")
     leaked = _stored(spark, leaks.select(F.col("doc_id").alias(name)).distinct(), "leaked")
-    return docs.join(leaked, digest == F.col(name), "left_anti")
+    return without_keys(docs, digest, leaked)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

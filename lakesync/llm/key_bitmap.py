@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 23
@@ -27,3 +28,26 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each (unsigned) key may be in the set."""
     cells = (keys >> np.uint64(64 - BITS)).astype("int64")
     return (bitmap[cells >> 3] >> (7 - (cells & 7)).astype("u1") & 1).astype(bool)
+
+
+def split_by_keys(rows: DataFrame, column: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` is surely not in the only column of ``keys``, and all others."""
+    column = column.cast(keys.schema[0].dataType)  # a number's hash depends on its type
+    shared = rows.sparkSession.sparkContext.broadcast(key_bitmap(keys.select(F.xxhash64(keys.columns[0]).alias("key"))))
+
+    @F.pandas_udf("boolean")
+    def found(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, hashes.to_numpy("int64").view("uint64")))
+
+    maybe = found(F.xxhash64(column))
+    return rows.where(~maybe), rows.where(maybe)
+
+
+def without_keys(rows: DataFrame, column: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is not in the only column of ``keys``; NULL is in none.
+
+    Only rows that may be among the keys are moved to meet them, however many keys there are. The
+    name of the keys' column must be new to the rows, which are read twice.
+    """
+    others, candidates = split_by_keys(rows, column, keys)
+    return others.union(candidates.join(keys, column == F.col(keys.columns[0]), "left_anti"))

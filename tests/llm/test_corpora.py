@@ -7,8 +7,10 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from lakesync.llm import chat, decontamination, similarity, url_rules, web_archive
+from lakesync.llm import chat, decontamination, key_bitmap, similarity, url_rules, web_archive
 from lakesync.session import new_work_dir
 
 
@@ -208,3 +210,14 @@ def test_documents_that_share_an_id_are_judged_by_themselves(spark, tmp_path):
     assert {tuple(r) for r in kept} == {(None, question), (3, clean), (7, other),
                                         (7, "A third text about bread and butter"), (None, None)}
     assert len(kept) == 5
+
+
+def test_few_rows_meet_the_keys_that_drop_them(spark):
+    rows = spark.range(20000).selectExpr("IF(id % 1000 = 1, NULL, CAST(id AS INT)) AS id")
+    keys = spark.range(0, 20000, 400).withColumnRenamed("id", "gone")
+    others, candidates = key_bitmap.split_by_keys(rows, F.col("id"), keys)
+    assert 50 <= candidates.count() < 100
+    assert others.count() + candidates.count() == 20000
+    kept = [r[0] for r in key_bitmap.without_keys(rows, F.col("id"), keys).collect()]
+    assert kept.count(None) == 20
+    assert {i for i in kept if i is not None} == {i for i in range(20000) if i % 400 and i % 1000 != 1}
