@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,9 +88,13 @@ def ingest_web_events(spark: SparkSession, folder: str) -> DataFrame:
         # version per run in the events table and in the quarantine.
         tags = [r.isoformat() for r in runs]
         classified = classify_lines(source.read_runs(runs).drop(ARRIVAL))
+        # Kept for both tables; only the quarantine needs the text.
+        classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist(
+            StorageLevel.MEMORY_AND_DISK)
         bad = invalid_lines(classified).select("file_id", "line_no", "reason", "line", "run_at")
         catch_up_append(quarantine, bad, runs, TableSpec("web", "page_events_quarantine", drop=()), tags)
         catch_up_append(table, _with_date(valid_lines(classified)), runs, spec, tags)
+        classified.unpersist()
         publish(spark, table, "web", "page_events", appended=True)
     return _read_events(table).select(*EVENT_COLUMNS)
 
