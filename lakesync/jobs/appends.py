@@ -63,11 +63,14 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Valid event lines appended in two writes (January files, then the rest), partitioned
     by event_date; the second write adds rows and partitions without rewriting the first."""
     files = read_table(spark, folder, "raw_files", "file_id", "arrived_at")
-    valid = _with_date(valid_lines(classified_event_lines(spark, folder))).join(files, "file_id")
+    # Kept for both writes, so that each line is parsed once.
+    valid = _with_date(valid_lines(classified_event_lines(spark, folder))).join(files, "file_id").persist(
+        StorageLevel.MEMORY_AND_DISK)
     table, spec = _events_table(spark, "page-events")
     january = F.col("arrived_at") < F.lit(FEBRUARY)
     append_run(table, valid.where(january).drop("arrived_at"), spec, tag="january")
     append_run(table, valid.where(~january).drop("arrived_at"), spec, tag="later")
+    valid.unpersist()
     publish(spark, table, "web", "page_events", appended=True)
     return _read_events(table).select("file_id", "line_no", *EVENT_COLUMNS)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from lakesync.jobs import appends
 from lakesync.jobs.appends import append_files
 from lakesync.plans.ingest import FolderIngest
 from lakesync.plans.runs import Schedule
@@ -89,3 +90,26 @@ def test_many_files_are_looked_up_by_few_tasks(spark):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert {row["path"]: row["n_rows"] for row in counts.collect()} == {path: 1 for path in paths}
+
+
+def test_event_lines_are_parsed_once_for_all_writes(spark, tmp_path, monkeypatch):
+    # Made-up events and files.
+    line = '{"event_id": "e%d", "ts": "2026-0%d-03T10:00:00Z", "event_type": "view", "page": "/"}'
+    spark.createDataFrame([(1, 1, line % (1, 1)), (1, 2, "{broken"), (2, 1, line % (2, 2))],
+                          "file_id bigint, line_no int, line string").write.parquet(f"{tmp_path}/web_event_lines.parquet")
+    (spark.createDataFrame([(1, "2026-01-03 11:00:00"), (2, "2026-02-03 11:00:00")], "file_id bigint, at string")
+     .selectExpr("file_id", "'web' AS dataset", "'page_events' AS table_name", "concat(file_id, '.json') AS path",
+                 "'json' AS format", "CAST(at AS TIMESTAMP) AS arrived_at").write.parquet(f"{tmp_path}/raw_files.parquet"))
+    written = []
+
+    def watched(write, place):
+        def call(*args, **options):
+            written.append(args[place]._jdf.queryExecution().optimizedPlan().toString())
+            return write(*args, **options)
+        return call
+
+    monkeypatch.setattr(appends, "append_run", watched(appends.append_run, 1))
+    monkeypatch.setattr(appends, "catch_up_append", watched(appends.catch_up_append, 1))
+    for job in (appends.append_partitioned, appends.ingest_web_events):
+        assert sorted(r["event_id"] for r in job(spark, str(tmp_path)).collect()) == ["e1", "e2"]
+    assert len(written) == 4 and all("InMemoryRelation" in plan for plan in written)
